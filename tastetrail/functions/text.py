@@ -28,6 +28,11 @@ def after_last(text: Column, marker: str) -> Column:
     return F.call_function("substring_index", text, F.lit(marker), pieces)
 
 
+def last_bytes(text: Column, count: int) -> Column:
+    """The last ``count`` bytes of a text, for comparing with a suffix of that size; null if it is shorter."""
+    return F.when(F.octet_length(text) >= count, F.substring(text.cast("binary"), -count, count).cast("string"))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches a regular expression."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -7,6 +7,7 @@ Regularisation is per rating, so shares of that size have all but the same optim
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -17,9 +18,11 @@ from tastetrail.functions.ratings import is_usable
 from tastetrail.models.factors import DEFAULT_SEED, FactorModel
 from tastetrail.operators.draws import with_draw
 from tastetrail.operators.joins import lookup
-from tastetrail.session import checkpoint
+from tastetrail.session import checkpoint, run_concurrently
 
-MAX_RATINGS_PER_SLOT = 2_000_000
+# An id is not split below so many ratings. A movie needs more, as the differences between its
+# slots carry over to users who rated little else.
+UNSPLIT_RATINGS = {"user_id": 100_000, "item_id": 2_000_000}
 RATINGS_PER_BLOCK_PAIR = 25_000
 # Slots are numbered in this many interleaved lanes. It is prime, so that an id's slots fall into different blocks.
 SLOT_LANES = 1021
@@ -51,14 +54,17 @@ class TrainingSet:
     gives the same model everywhere.
     """
 
-    def __init__(self, ratings: DataFrame, ratings_per_slot: int = MAX_RATINGS_PER_SLOT):
+    def __init__(self, ratings: DataFrame, unsplit_ratings: Mapping[str, int] = UNSPLIT_RATINGS):
         rows = ratings.where(is_usable()).select("user_id", "item_id", "rating")
-        self._users = _Slots(rows, "user_id", ratings_per_slot)
-        self._movies = _Slots(rows, "item_id", ratings_per_slot)
-        self.n_ratings = self._movies.n_ratings
-        self.mean_rating = self._movies.mean_rating
+        self.n_ratings, self.mean_rating = rows.agg(F.count("*"), F.avg("rating")).first()
         # Every user block exchanges vectors with every movie block, so their number grows as a root.
         self._blocks = max(1, math.ceil(math.sqrt(self.n_ratings / RATINGS_PER_BLOCK_PAIR)))
+        half_a_block = self.n_ratings // (2 * self._blocks)
+        self._users, self._movies = run_concurrently(
+            rows.sparkSession,
+            lambda key: _Slots(rows, key, max(unsplit_ratings[key], half_a_block)),
+            ["user_id", "item_id"],
+        ).values()
 
         is_split = self._users.is_split or self._movies.is_split
         rows = with_draw(rows, DEFAULT_SEED) if is_split else rows.withColumn("draw", F.lit(0))
@@ -96,19 +102,13 @@ class _Slots:
 
     def __init__(self, rows: DataFrame, key: str, ratings_per_slot: int):
         self._key = key
-        ids = rows.groupBy(key).agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+        ids = rows.groupBy(key).agg(F.count("*").alias("n_ratings"))
         lane = F.pmod(F.xxhash64(key), F.lit(SLOT_LANES))
         taken = F.sum("n_slots").over(Window.partitionBy(lane).orderBy(key)) - F.col("n_slots")
         ids = ids.withColumn("n_slots", F.ceil(F.col("n_ratings") / ratings_per_slot))
         self._ids = checkpoint(ids.withColumn("first_slot", taken * SLOT_LANES + lane))
-
-        self.n_ratings, self.mean_rating, self.is_split, last_slot = self._ids.agg(
-            F.coalesce(F.sum("n_ratings"), F.lit(0)),
-            F.sum("rating_sum") / F.sum("n_ratings"),
-            F.max("n_slots") > 1,
-            F.max(_slot(F.col("n_slots") - 1)),
-        ).first()
-        if self.n_ratings and last_slot >= 2**31:
+        self.is_split, last_slot = self._ids.agg(F.max("n_slots") > 1, F.max(_slot(F.col("n_slots") - 1))).first()
+        if (last_slot or 0) >= 2**31:
             raise ValueError(f"MLlib's ALS takes about two billion distinct values of {key} at most.")
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ class _Slots:
         return vectors.groupBy(self._key, "n_ratings").agg(mean.alias("features"))
 
     def no_vectors(self) -> DataFrame:
-        return self._ids.select(self._key, "n_ratings", F.array().cast("array<float>").alias("features"))
+        return self._ids.select(self._key, "n_ratings", F.lit(None).cast("array<float>").alias("features"))
 
 
 def _slot(share: Column) -> Column:

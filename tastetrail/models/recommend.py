@@ -6,7 +6,6 @@ never leave the task, and neither table has to fit in memory.
 """
 
 import math
-from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -28,6 +27,8 @@ MOVIES_PER_TILE = 50_000
 MIN_USERS_PER_TILE = 500
 # Scores are computed in slices that stay within the processor's cache.
 SCORES_PER_SLICE = 250_000
+GROUPS_PER_PLACE = 16
+ROUNDING_MARGIN = 1e-12
 
 _LIST_SCHEMA = "user_id bigint, pos int, item_id bigint, score double"
 _NO_LISTS = pa.schema({"user_id": pa.int64(), "pos": pa.int32(), "item_id": pa.int64(), "score": pa.float64()})
@@ -56,7 +57,8 @@ def top_movies(
         movies = movies.repartition(cores, "item_id")
     movies = movies.select("*", _all_blocks(user_blocks, "user_block"))
 
-    lists = best_in_tiles(users, movies, ["user_block", "movie_block"], user_blocks * movie_blocks, n)
+    tile = F.col("user_block") * movie_blocks + F.col("movie_block")
+    lists = best_in_tiles(users.withColumn("tile", tile), movies.withColumn("tile", tile), user_blocks * movie_blocks, n)
     return lists if movie_blocks == 1 else top_k(lists, n, [F.desc("score"), "item_id"], ["user_id"])
 
 
@@ -72,10 +74,13 @@ def with_seen(users: DataFrame, seen: DataFrame | None, catalogue: DataFrame) ->
     return users.join(pairs.groupBy(*keys).agg(F.collect_set("item_id").alias("seen")), keys, "left")
 
 
-def best_in_tiles(users: DataFrame, movies: DataFrame, tile: Sequence[str], n_tiles: int, n: int) -> DataFrame:
-    """The ``n`` best unseen movies of each user among the movies in the same ``tile``."""
-    # A tile is small but costly, so the number of tasks is fixed here and not by bytes shuffled.
-    user_tiles, movie_tiles = (side.repartition(n_tiles, *tile).groupBy(*tile) for side in (users, movies))
+def best_in_tiles(users: DataFrame, movies: DataFrame, n_tasks: int, n: int) -> DataFrame:
+    """The ``n`` best unseen movies of each user among the movies with the same ``tile`` number."""
+    # A tile is small but costly, so tiles are dealt out evenly and not by hash or by bytes.
+    user_tiles, movie_tiles = (
+        side.select("tile", *columns).repartitionById(n_tasks, "tile").groupBy("tile")
+        for side, columns in ((users, ["user_id", "features", "seen"]), (movies, ["item_id", "features"]))
+    )
     return user_tiles.cogroup(movie_tiles).applyInArrow(lambda left, right: _score_tile(left, right, n), _LIST_SCHEMA)
 
 
@@ -119,19 +124,18 @@ def _score_tile(users: pa.Table, movies: pa.Table, n: int) -> pa.Table:
         return _NO_LISTS.empty_table()
     movies = movies.sort_by("item_id")
     item_ids, catalogue = movies["item_id"].to_numpy(), to_matrix(movies["features"])
-    # Scoring equal vectors once makes them tie exactly, in whatever order BLAS adds up the terms.
-    distinct, distinct_no = np.unique(catalogue, axis=0, return_inverse=True)
     lists = []
     for batch in users.to_batches(max(1, SCORES_PER_SLICE // len(movies))):
         tastes = to_matrix(batch["features"])
-        scores = (tastes @ distinct.T).take(distinct_no, axis=1)
+        scores = tastes @ catalogue.T
         scores[_seen_cells(batch["seen"], item_ids)] = -np.inf
-        rows, columns = _best_cells(scores, n)
+        rows, columns = _contenders(scores, n)
+        # BLAS may add up terms in any order. Scored again in one fixed order, equal vectors tie exactly.
         exact = (tastes[rows] * catalogue[columns]).sum(axis=1)
-        order = np.lexsort((columns, -exact, rows))
         positions = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        user_ids = batch["user_id"].to_numpy()[rows]
-        lists.append(pa.table([user_ids, positions, item_ids[columns[order]], exact[order]], schema=_NO_LISTS))
+        best = np.lexsort((columns, -exact, rows))[positions <= n]
+        fields = [batch["user_id"].take(rows[best]), positions[positions <= n], item_ids[columns[best]], exact[best]]
+        lists.append(pa.table(fields, schema=_NO_LISTS))
     return pa.concat_tables(lists)
 
 
@@ -144,12 +148,17 @@ def _seen_cells(seen: pa.Array, item_ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return rows[present], columns[present]
 
 
-def _best_cells(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``n`` highest finite scores, the first columns on a tie."""
-    nth = -min(n, scores.shape[1])
-    bar = np.maximum(np.partition(scores, nth, axis=1)[:, [nth]], np.finfo(scores.dtype).min)
-    chosen = scores >= bar
-    surplus = np.count_nonzero(chosen, axis=1) - n
-    for row in np.flatnonzero(surplus > 0):
-        chosen[row, np.flatnonzero(scores[row] == bar[row])[-surplus[row] :]] = False
-    return np.divmod(np.flatnonzero(chosen), scores.shape[1])
+def _contenders(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a few finite scores per row, among which are its ``n`` best.
+
+    The maxima of ``n`` disjoint groups of columns are ``n`` different scores, so none below them
+    all can be among the best. Of the scores that tie with that bar, only the first ``n`` can be.
+    """
+    n_rows, n_columns = scores.shape
+    n_groups = min(GROUPS_PER_PLACE * n, n_columns)
+    maxima = scores[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
+    bar = np.sort(maxima, axis=1)[:, [-min(n, n_groups)]]
+    contends = scores > bar - ROUNDING_MARGIN * (1 + np.abs(bar))
+    for row in np.flatnonzero(np.count_nonzero(maxima == bar, axis=1) > n):
+        contends[row, np.flatnonzero(scores[row] == bar[row])[n:]] = False
+    return np.divmod(np.flatnonzero(contends), n_columns)

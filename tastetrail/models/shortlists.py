@@ -90,12 +90,15 @@ def _score_shortlists(
 ) -> DataFrame:
     """Score each anchor's followers against its shortlist, in several parts where they are many."""
     parts = checkpoint(users.groupBy("anchor").agg(F.ceil(F.count("*") / USERS_PER_TILE).alias("n_parts")))
-    followers = lookup(users, parts, "anchor").withColumn("part", F.pmod(F.xxhash64("user_id"), "n_parts"))
-    followers = with_seen(followers, seen, model.movies.select("item_id"))
-    offers = lookup(lookup(shortlists, model.movies.select("item_id", "features"), "item_id"), parts, "anchor")
-    offers = offers.select("anchor", "item_id", "features", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"))
-    tasks = max(users.sparkSession.sparkContext.defaultParallelism, n_users // USERS_PER_TILE)
-    return best_in_tiles(followers.drop("n_parts"), offers, ["anchor", "part"], tasks, n)
+    # One row per anchor, of which there are at most MAX_ANCHORS.
+    parts = F.broadcast(parts)
+    tile = (F.col("part") * (MAX_ANCHORS + 1) + F.col("anchor")).cast("int")
+    followers = users.join(parts, "anchor").withColumn("part", F.pmod(F.xxhash64("user_id"), "n_parts"))
+    followers = with_seen(followers.withColumn("tile", tile), seen, model.movies.select("item_id"))
+    offers = lookup(shortlists, model.movies.select("item_id", "features"), "item_id").join(parts, "anchor")
+    offers = offers.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).withColumn("tile", tile)
+    n_tasks = max(users.sparkSession.sparkContext.defaultParallelism, n_users // USERS_PER_TILE)
+    return best_in_tiles(followers, offers, n_tasks, n)
 
 
 def _fill_short_lists(lists: DataFrame, users: DataFrame, model: FactorModel, seen: DataFrame, n: int) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from tastetrail.functions.text import last_bytes
+
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SIGHTINGS_PER_HOT_KEY = 100
@@ -18,10 +20,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     after shuffling the large side of the join.
     """
     limit = _broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return False
-    size = table.agg(F.sum(sum(_field_bytes(field) for field in table.schema))).first()[0]
-    return (size or 0) <= limit
+    return limit >= 0 and table.agg(_total_bytes(table)).first()[0] <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -37,15 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot_
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = _hot_keys(rows, key, hot_rows)
-    if not hot:
-        return rows.join(table, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(F.col(key).isin(hot), partitions).otherwise(1)
-    # Salting by source partition also parts identical rows, which a hash of their values would not.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return _salted_join(rows, table, key, how, hot_rows)
 
 
 def join_on_suffix(rows: DataFrame, text: Column, rules: DataFrame, suffix: Column) -> DataFrame:
@@ -55,15 +46,24 @@ def join_on_suffix(rows: DataFrame, text: Column, rules: DataFrame, suffix: Colu
     Its cost does not grow with the number of rules.
     """
     rules = rules.withColumn("_ending", suffix)
-    lengths = sorted(rules.agg(F.collect_set(F.length("_ending"))).first()[0])
-    endings = (
-        rows.withColumn("_text", text)
-        .withColumn("_length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(F.length("_text") >= F.col("_length"))
-        .withColumn("_ending", F.right("_text", "_length"))
-        .drop("_text", "_length")
-    )
-    return lookup(endings, rules, "_ending").drop("_ending")
+    size, lengths = rules.agg(_total_bytes(rules), F.collect_set(F.octet_length("_ending"))).first()
+    endings = F.array(*[last_bytes(F.col("_text"), length) for length in sorted(lengths)]).cast("array<string>")
+    offers = rows.withColumn("_text", text).select(*rows.columns, F.explode(endings).alias("_ending"))
+    if size <= _broadcast_limit(rows.sparkSession):
+        return offers.join(F.broadcast(rules), "_ending").drop("_ending")
+    return _salted_join(offers, rules, "_ending", "inner", HOT_KEY_ROWS).drop("_ending")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot_rows: int) -> DataFrame:
+    hot = _hot_keys(rows, key, hot_rows)
+    if not hot:
+        return rows.join(table, key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(F.col(key).isin(hot), partitions).otherwise(1)
+    # Salting by source partition also parts identical rows, which a hash of their values would not.
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key: str, hot_rows: int) -> list:
@@ -80,6 +80,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    return F.coalesce(F.sum(sum(_field_bytes(field) for field in table.schema)), F.lit(0))
+
+
 def _field_bytes(field: StructField) -> Column:
     """A field's size in Spark's row format: one word, plus its text or its numbers."""
     if isinstance(field.dataType, StringType | BinaryType):

@@ -3,3 +3,22 @@
 Each is a function of ``(spark, data_dir)``. Where plain SQL can state its result, a DuckDB query
 stands beside it in a constant named after it with ``_SQL``, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tastetrail.plans import log_inspection, ratings, recommender, segments, traffic
+
+QUERY_MODULES = (traffic, log_inspection, ratings, recommender, segments)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in QUERY_MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

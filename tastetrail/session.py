@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task can keep a sketch for a few thousand groups before it has to sort its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording the Python call site of every column expression takes longer than many of the queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _checkpoint_lock = threading.Lock()

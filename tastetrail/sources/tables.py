@@ -9,7 +9,7 @@ time. ``superseded_folders`` lists what a retention job may clear away.
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     input_lists: list[str] = field(default_factory=list)
     last_batch: int = -1
+    has_pending_rows: bool = False
 
 
 class StoredTable:
@@ -44,11 +45,14 @@ class StoredTable:
         self._known = Commit(schema=schema)
 
     def read(self) -> DataFrame:
-        return self._scan(self._head().folders)
+        head = self._head()
+        if head.has_pending_rows:
+            raise ValueError(f"{self._root.path} has pending updates. Read it through its job, or compact it first.")
+        return self._scan(head.folders)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         head = self._head()
-        self._commit(head, rows.schema, [self._write(rows, partition_by)])
+        self._commit(head, rows, [self._write(rows, partition_by)])
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's batch is already part of the table, as after a restart."""
@@ -90,17 +94,10 @@ class StoredTable:
         rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=list(partition_by))
         return folder
 
-    def _commit(
-        self,
-        head: Commit,
-        schema: StructType,
-        folders: list[str],
-        batch_id: int | None = None,
-        inputs: DataFrame | None = None,
-    ) -> None:
-        input_lists = head.input_lists + ([] if inputs is None else [self._write(inputs.toDF("name"))])
-        last_batch = head.last_batch if batch_id is None else batch_id
-        commit = Commit(head.number + 1, schema.toNullable().toDDL(), folders, input_lists, last_batch)
+    def _commit(self, head: Commit, rows: DataFrame, folders: list[str], batch_id: int | None = None, **state) -> None:
+        """Follow ``head`` with a state in which ``folders`` hold the table, with the schema of ``rows``."""
+        state = {"has_pending_rows": False, "last_batch": head.last_batch if batch_id is None else batch_id, **state}
+        commit = replace(head, number=head.number + 1, schema=rows.schema.toNullable().toDDL(), folders=folders, **state)
         self._root.create_text(_commit_file(commit.number), json.dumps(asdict(commit), indent=1))
         self._known = commit
 
@@ -119,11 +116,11 @@ class KeyedTable(StoredTable):
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the given keys."""
-        folders = self._head().folders
-        rows = self._scan(folders)
+        head = self._head()
+        rows = self._scan(head.folders)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        return self._combine(rows) if len(folders) > 1 else rows
+        return self._combine(rows) if head.has_pending_rows else rows
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert new keys and update known ones. A batch that was merged before is skipped."""
@@ -134,7 +131,12 @@ class KeyedTable(StoredTable):
         if self._is_due_for_rewrite(kept):
             rows, kept = self._scan(kept).unionByName(rows), []
         merged = self._combine(rows)
-        self._commit(head, merged.schema, [*kept, self._write(merged)], batch_id)
+        self._commit(head, merged, [*kept, self._write(merged)], batch_id, has_pending_rows=bool(kept))
+
+    def compact(self) -> None:
+        """Fold in the pending rows now, which leaves plain Parquet files with one row per key."""
+        if self._head().has_pending_rows:
+            self.replace(self.read())
 
     def _is_due_for_rewrite(self, folders: Sequence[str]) -> bool:
         if len(folders) < 2:
@@ -179,7 +181,8 @@ class DatedTable(StoredTable):
         # Rebalancing packs quiet dates into few files and splits a busy date over many tasks.
         folder = self._write(merged.withColumn("date", self._date()).hint("rebalance", "date"), ["date"])
         written = [f"{folder}/{name}" for name in self._root.names(folder)]
-        self._commit(head, merged.schema, kept + written, batch_id, inputs)
+        input_lists = head.input_lists + ([] if inputs is None else [self._write(inputs.toDF("name"))])
+        self._commit(head, merged, kept + written, batch_id, input_lists=input_lists)
 
     def _date(self) -> Column:
         return F.col(self._dated_by).cast("date").cast("string")

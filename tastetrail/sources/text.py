@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tastetrail.sources.catalog import batch_limit
 from tastetrail.sources.filesystem import Folder
 
+FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class TextInbox:
     """A folder, file or pattern of deliveries, read as ``raw_line`` and a column naming the delivery."""
@@ -27,7 +29,7 @@ class TextInbox:
 
     def read_except(self, known: DataFrame) -> DataFrame:
         """The lines of the deliveries that ``known`` does not name. The others are not opened."""
-        listing = self.spark.read.format("binaryFile").load(self.path)
+        listing = self.spark.read.load(self.path, "binaryFile", self._schema(FILE_LISTING_SCHEMA))
         files = listing.select("path", self._delivery_name()).join(known, self.name_column, "left_anti")
         # One path per new file: no more than Spark itself holds to plan the scan.
         paths = [row[0] for row in files.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")).collect()]
@@ -39,8 +41,12 @@ class TextInbox:
         return self._lines(self.spark.readStream.options(**batch_limit(files_per_batch)), self.path)
 
     def _lines(self, reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str]) -> DataFrame:
-        schema = f"value string, {self.name_column} string" if self._in_folders else "value string"
-        return reader.schema(schema).text(paths).select(F.col("value").alias("raw_line"), self._delivery_name())
+        lines = reader.schema(self._schema("value string")).text(paths)
+        return lines.select(F.col("value").alias("raw_line"), self._delivery_name())
+
+    def _schema(self, columns: str) -> str:
+        """Declaring the folders' column keeps Spark from reading a name such as ``007`` as a number."""
+        return f"{columns}, {self.name_column} string" if self._in_folders else columns
 
     def _delivery_name(self) -> Column:
         if self._in_folders:

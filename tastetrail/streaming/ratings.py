@@ -13,7 +13,7 @@ from tastetrail.models.segments import liked_genre_counts
 from tastetrail.operators.joins import broadcast_if_small
 from tastetrail.operators.ranking import top_k
 from tastetrail.ratings.genres import top_genres
-from tastetrail.session import checkpoint
+from tastetrail.session import cached, checkpoint
 from tastetrail.sources.catalog import RATING_COLUMNS, SCHEMAS
 from tastetrail.sources.tables import KeyedTable, StoredTable, adding_up
 from tastetrail.streaming.job import MergingStreamJob
@@ -89,10 +89,10 @@ class UserVectors(MergingStreamJob):
         self.vectors = KeyedTable(spark, f"{output}/vectors", self.SCHEMA, _most_informed)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(user_equations(pair_totals(batch), self.movie_vectors, self.rank))
-        stored = self.vectors.read(broadcast_if_small(arrived.select("user_id"))).drop("features")
-        equations = add_equations(stored.unionByName(arrived), "user_id", self.rank)
-        self.vectors.merge(solve(equations, self.reg), batch_id)
+        with cached(user_equations(pair_totals(batch), self.movie_vectors, self.rank)) as arrived:
+            stored = self.vectors.read(broadcast_if_small(arrived.select("user_id"))).drop("features")
+            equations = add_equations(stored.unionByName(arrived), "user_id", self.rank)
+            self.vectors.merge(solve(equations, self.reg), batch_id)
 
     def result(self) -> DataFrame:
         return self.vectors.read().select("user_id", "n_ratings", "features")

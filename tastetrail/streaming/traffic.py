@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tastetrail.functions.times import hour_start, iso_dates
 from tastetrail.operators.frames import small_frame
 from tastetrail.operators.sessions import event_spans, join_spans
-from tastetrail.session import checkpoint
+from tastetrail.session import cached
 from tastetrail.sources.filesystem import Folder
 from tastetrail.sources.tables import DatedTable, KeyedTable, StoredTable, adding_up
 from tastetrail.streaming.job import MergingStreamJob, StreamJob
@@ -114,8 +114,8 @@ class HostSessions(MergingStreamJob):
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = dated(with_host(parse_lines(batch))).withColumn("requests", F.lit(1))
-        spans = checkpoint(event_spans(events, "host", self.gap_seconds, ["requests"]))
-        self.sessions.merge(spans, self._affected_dates(spans), batch_id)
+        with cached(event_spans(events, "host", self.gap_seconds, ["requests"])) as spans:
+            self.sessions.merge(spans, self._affected_dates(spans), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

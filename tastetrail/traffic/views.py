@@ -10,10 +10,9 @@ WITH replies AS (
     GROUP BY host, status
 ),
 endings AS (
-    SELECT right(host, suffix_length) AS rank_suffix, status, requests, total_bytes
+    SELECT explode(array_distinct(transform(suffix_lengths, n -> right(host, n)))) AS rank_suffix,
+           status, requests, total_bytes
     FROM (SELECT *, (SELECT collect_set(length(rank_suffix)) FROM log_groups) AS suffix_lengths FROM replies)
-    LATERAL VIEW explode(suffix_lengths) AS suffix_length
-    WHERE length(host) >= suffix_length
 )
 SELECT grp, status, sum(requests) AS requests, count(*) AS hosts,
        CASE WHEN every(total_bytes IS NOT NULL) THEN try_sum(total_bytes) END AS total_bytes
