@@ -7,7 +7,7 @@ still yields whatever it holds. Missing text is empty; missing numbers and times
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastetrail.functions.text import after_last, before_last
+from tastetrail.functions.text import after_last, before_last, byte_slice
 
 # Month names as the log format spells them, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -64,7 +64,7 @@ def is_within_domain(host_name: Column, domain_name: Column) -> Column:
 def month_number(ts_text: Column) -> Column:
     """The month of a timestamp as 1 to 12; null for an unknown name."""
     numbers = F.map_from_arrays(F.lit(MONTHS), F.sequence(F.lit(1), F.lit(len(MONTHS))))
-    return F.try_element_at(numbers, F.substring(ts_text, 4, 3))
+    return F.try_element_at(numbers, byte_slice(ts_text, 4, 3))
 
 
 def wall_clock_time(ts_text: Column) -> Column:
@@ -73,7 +73,7 @@ def wall_clock_time(ts_text: Column) -> Column:
     The zone offset is ignored and the result has no zone, so hours that daylight saving skips in
     the session's zone are kept.
     """
-    day, year, clock = F.substring(ts_text, 1, 2), F.substring(ts_text, 8, 4), F.substring(ts_text, 13, 8)
+    day, year, clock = byte_slice(ts_text, 1, 2), byte_slice(ts_text, 8, 4), byte_slice(ts_text, 13, 8)
     iso_text = F.concat(year, F.lit("-"), month_number(ts_text).cast("string"), F.lit("-"), day, F.lit(" "), clock)
     return F.when(ts_text.rlike(TIMESTAMP_PATTERN), iso_text.try_cast("timestamp_ntz"))
 

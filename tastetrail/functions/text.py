@@ -11,6 +11,11 @@ DECIMAL = INTEGER + r"(?:\.[0-9]+)?"
 SCIENTIFIC = DECIMAL + r"(?:[eE][+-]?[0-9]+)?"
 
 
+def byte_slice(text: Column, start: int, count: Column | int) -> Column:
+    """Like ``substring``, but counting bytes, which spares a walk over the characters."""
+    return F.substring(text.cast("binary"), start, count).cast("string")
+
+
 def before_last(text: Column, marker: str) -> Column:
     """The text before the last ``marker``, or empty text without one.
 
@@ -18,7 +23,7 @@ def before_last(text: Column, marker: str) -> Column:
     """
     tail = F.substring_index(text, marker, -1)
     kept_bytes = F.octet_length(text) - F.octet_length(tail) - len(marker.encode())
-    return F.substring(text.cast("binary"), 1, kept_bytes).cast("string")
+    return byte_slice(text, 1, kept_bytes)
 
 
 def after_last(text: Column, marker: str) -> Column:
@@ -30,7 +35,7 @@ def after_last(text: Column, marker: str) -> Column:
 
 def last_bytes(text: Column, count: int) -> Column:
     """The last ``count`` bytes of a text, for comparing with a suffix of that size; null if it is shorter."""
-    return F.when(F.octet_length(text) >= count, F.substring(text.cast("binary"), -count, count).cast("string"))
+    return F.when(F.octet_length(text) >= count, byte_slice(text, -count, count))
 
 
 def matches(text: Column, pattern: str) -> Column:

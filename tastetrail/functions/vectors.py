@@ -1,11 +1,18 @@
 """Fixed-length vectors, as Spark arrays and as the rows of a NumPy matrix."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_array(numbers: Iterable[float], data_type: str) -> Column:
+    """A constant array. It reaches the JVM as one text, where ``lit`` would make a call per number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{data_type}>")
+
+
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product of two array columns in double precision.
 

@@ -29,8 +29,8 @@ def load_access_log(spark: SparkSession, inbox: str, output: str) -> DataFrame:
 
     A log file holds few dates, so rows are written where they are parsed, without a shuffle.
     """
-    requests = parse_lines(log_inbox(spark, inbox).read())
-    return publish(requests.select(*REQUEST_COLUMNS, F.col("time").cast("date").alias("log_date")), output, ["log_date"])
+    requests = parse_lines(log_inbox(spark, inbox).read()).select(REQUEST_COLUMNS)
+    return publish(requests.withColumn("log_date", F.col("time").cast("date")), output, ["log_date"])
 
 
 def load_csv(spark: SparkSession, inbox: str, output: str, layout: CsvLayout) -> CsvLoad:

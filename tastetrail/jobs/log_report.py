@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetrail.operators.frames import union_all
-from tastetrail.session import cached, run_concurrently
+from tastetrail.session import checkpoint, run_concurrently
 from tastetrail.sources.tables import publish
 from tastetrail.sources.text import log_inbox
 from tastetrail.traffic.groups import group_totals, host_counts, top_hosts_with_others, university_groups
@@ -35,11 +35,11 @@ def run_log_report(spark: SparkSession, inbox: str, output: str, groups: DataFra
     """
     groups = university_groups(spark) if groups is None else groups
     requests = with_day_and_hour(parse_lines(log_inbox(spark, inbox).read()))
-    with cached(requests.groupBy("host", "day", "hour").agg(request_count(requests))) as rollup:
-        hosts = host_counts(rollup, groups)
-        tables = {
-            "totals": group_totals(rollup, groups),
-            "shares": top_hosts_with_others(hosts, groups),
-            "grids": day_hour_grid(leader_requests(rollup, leading_domains(hosts))),
-        }
-        return LogReport(**run_concurrently(spark, lambda name: publish(tables[name], f"{output}/{name}"), tables))
+    rollup = checkpoint(requests.groupBy("host", "day", "hour").agg(request_count(requests)))
+    hosts = checkpoint(host_counts(rollup, groups))
+    tables = {
+        "totals": group_totals(rollup, groups),
+        "shares": top_hosts_with_others(hosts, groups),
+        "grids": day_hour_grid(leader_requests(rollup, leading_domains(hosts))),
+    }
+    return LogReport(**run_concurrently(spark, lambda name: publish(tables[name], f"{output}/{name}"), tables))

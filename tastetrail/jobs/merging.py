@@ -11,7 +11,7 @@ from tastetrail.sources.catalog import RATING_COLUMNS, SCHEMAS
 from tastetrail.sources.csv import RATINGS_CSV, parse_records
 from tastetrail.sources.tables import DatedTable, KeyedTable
 from tastetrail.sources.text import log_inbox
-from tastetrail.traffic.parsing import parse_lines
+from tastetrail.traffic.parsing import parse_lines, request_count, time_span
 
 
 class HostDays:
@@ -26,7 +26,7 @@ class HostDays:
         return self.table.read()
 
     def applied_files(self) -> DataFrame:
-        return self.table.inputs("log_file")
+        return self.table.inputs().toDF("log_file")
 
     def merge_inbox(self, inbox: str) -> None:
         """Merge the files of an inbox that were not applied before, without opening the others."""
@@ -35,11 +35,8 @@ class HostDays:
     def merge_lines(self, lines: DataFrame) -> None:
         """Merge the lines of whole files. Their counts and their names are committed together."""
         fresh = parse_lines(lookup(lines, self.applied_files(), "log_file", "left_anti"))
-        per_file = checkpoint(
-            fresh.groupBy("log_file", "host", F.col("time").cast("date").alias("log_date")).agg(
-                F.count("*").alias("requests"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
-            )
-        )
+        host_days = fresh.groupBy("log_file", "host", F.col("time").cast("date").alias("log_date"))
+        per_file = checkpoint(host_days.agg(request_count(fresh), *time_span()))
         if not per_file.isEmpty():
             readable = per_file.where((F.col("host") != "") & F.col("log_date").isNotNull())
             self.table.merge(readable.drop("log_file"), inputs=per_file.select("log_file").distinct())
@@ -55,7 +52,7 @@ class CurrentRatings:
     SCHEMA = f"{SCHEMAS['ratings']}, origin string"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, self.SCHEMA, _latest_records)
+        self.table = KeyedTable(spark, path, self.SCHEMA, ["user_id", "item_id"], _latest_records)
 
     def read(self) -> DataFrame:
         return self.table.read()

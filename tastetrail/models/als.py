@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tastetrail.functions.ratings import is_usable
 from tastetrail.models.factors import DEFAULT_SEED, FactorModel
 from tastetrail.operators.draws import with_draw
-from tastetrail.operators.joins import lookup
+from tastetrail.operators.joins import lookup_each
 from tastetrail.session import checkpoint, run_concurrently
 
 # An id is not split below so many ratings. A movie needs more, as the differences between its
@@ -27,6 +27,8 @@ RATINGS_PER_BLOCK_PAIR = 25_000
 # Slots are numbered in this many interleaved lanes. It is prime, so that an id's slots fall into different blocks.
 SLOT_LANES = 1021
 
+_SLOT_COLUMNS = ("first_slot", "n_slots")
+
 
 @dataclass(frozen=True, order=True)
 class AlsConfig:
@@ -67,8 +69,9 @@ class TrainingSet:
         ).values()
 
         is_split = self._users.is_split or self._movies.is_split
-        rows = with_draw(rows, DEFAULT_SEED) if is_split else rows.withColumn("draw", F.lit(0))
-        encoded = self._movies.encode(self._users.encode(rows)).select("user_id", "item_id", "rating")
+        rows = checkpoint(with_draw(rows, DEFAULT_SEED)) if is_split else rows.withColumn("draw", F.lit(0))
+        slotted = lookup_each(rows, {"user_id": self._users.table(), "item_id": self._movies.table()})
+        encoded = slotted.select(self._users.drawn_slot(), self._movies.drawn_slot(), "rating")
         spread = encoded.repartition(self._blocks, "user_id").sortWithinPartitions(encoded.columns)
         self._encoded = checkpoint(spread)
 
@@ -107,20 +110,25 @@ class _Slots:
         taken = F.sum("n_slots").over(Window.partitionBy(lane).orderBy(key)) - F.col("n_slots")
         ids = ids.withColumn("n_slots", F.ceil(F.col("n_ratings") / ratings_per_slot))
         self._ids = checkpoint(ids.withColumn("first_slot", taken * SLOT_LANES + lane))
-        self.is_split, last_slot = self._ids.agg(F.max("n_slots") > 1, F.max(_slot(F.col("n_slots") - 1))).first()
+        last_slots = _slot(F.col("first_slot"), F.col("n_slots") - 1)
+        self.is_split, last_slot = self._ids.agg(F.max("n_slots") > 1, F.max(last_slots)).first()
         if (last_slot or 0) >= 2**31:
             raise ValueError(f"MLlib's ALS takes about two billion distinct values of {key} at most.")
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace each row's id by one of its slots, chosen by the row's ``draw``."""
-        slotted = lookup(rows, self._ids.select(self._key, "first_slot", "n_slots"), self._key)
-        share = F.pmod(F.xxhash64("draw", F.lit(self._key)), "n_slots")
-        return slotted.withColumn(self._key, _slot(share).cast("int")).select(rows.columns)
+    def table(self) -> DataFrame:
+        """What a rating needs to know about its id's slots."""
+        return self._ids.select(self._key, *[F.col(name).alias(f"{self._key}_{name}") for name in _SLOT_COLUMNS])
+
+    def drawn_slot(self) -> Column:
+        """For a rating joined with ``table``, the one of its id's slots that its ``draw`` picks."""
+        first_slot, n_slots = (F.col(f"{self._key}_{name}") for name in _SLOT_COLUMNS)
+        share = F.pmod(F.xxhash64("draw", F.lit(self._key)), n_slots)
+        return _slot(first_slot, share).cast("int").alias(self._key)
 
     def decode(self, factors: DataFrame, rank: int) -> DataFrame:
         """Turn MLlib's vectors by slot into one vector per id."""
         shares = self._ids.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)))
-        vectors = shares.withColumn("id", _slot(F.col("share")).cast("int")).join(factors, "id")
+        vectors = shares.withColumn("id", _slot(F.col("first_slot"), F.col("share")).cast("int")).join(factors, "id")
         if not self.is_split:
             return vectors.select(self._key, "n_ratings", "features")
         mean = F.array(*[F.avg(F.col("features")[i]).cast("float") for i in range(rank)])
@@ -130,5 +138,5 @@ class _Slots:
         return self._ids.select(self._key, "n_ratings", F.lit(None).cast("array<float>").alias("features"))
 
 
-def _slot(share: Column) -> Column:
-    return F.col("first_slot") + share * SLOT_LANES
+def _slot(first_slot: Column, share: Column) -> Column:
+    return first_slot + share * SLOT_LANES

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.models.factors import stack_kinds
 from tastetrail.models.pairs import held_by_user, pair_totals
-from tastetrail.operators.joins import lookup
+from tastetrail.operators.joins import Lookup
 from tastetrail.session import checkpoint
 
 
@@ -19,11 +19,13 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, reg: float = 0.1) -> Da
         raise ValueError("At least one iteration is needed.")
     with held_by_user(pair_totals(ratings)) as pairs:
         mean = F.lit(pairs.agg(F.sum("rating_sum") / F.sum("n_ratings")).first()[0]).cast("double")
-        with_user_offsets = pairs.withColumn("bias", F.lit(0.0))
-        for _ in range(iterations):
-            movies = checkpoint(_offsets(with_user_offsets, "item_id", mean, reg))
-            users = _offsets(lookup(pairs, movies.select("item_id", "bias"), "item_id"), "user_id", mean, reg)
-            with_user_offsets = pairs.join(users.select("user_id", "bias").hint("merge"), "user_id")
+        movies = checkpoint(_offsets(pairs.withColumn("bias", F.lit(0.0)), "item_id", mean, reg))
+        to_movies = Lookup.measure(pairs, movies, "item_id")
+        for remaining in reversed(range(iterations)):
+            users = _offsets(to_movies.join(pairs, movies.select("item_id", "bias")), "user_id", mean, reg)
+            if remaining:
+                rated = pairs.join(users.select("user_id", "bias").hint("merge"), "user_id")
+                movies = checkpoint(_offsets(rated, "item_id", mean, reg))
         return stack_kinds(checkpoint(users), movies).withColumn("global_mean", mean)
 
 

@@ -1,7 +1,7 @@
-"""Euclidean k-means on user vectors: fitting centers, assigning users and judging the result."""
+"""Euclidean k-means on user vectors: fitting centers, assigning users and assessing the result."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ CANDIDATE_CLUSTER_COUNTS = (5, 10, 20, 40)
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 # Every task holds all centers, here as in MLlib.
-MAX_CENTERS = 10_000
+MAX_CENTERS = 100_000
 
 
 @dataclass(frozen=True)
@@ -53,9 +53,11 @@ class Centers:
 
         @F.arrow_udf("cluster_id bigint, sq_distance double")
         def nearest(features: pa.Array) -> pa.Array:
-            distances = _sq_distances(to_matrix(features), vectors)
-            fields = [ids[distances.argmin(axis=0)], distances.min(axis=0)]
-            return pa.StructArray.from_arrays(fields, ["cluster_id", "sq_distance"])
+            best_ids, best = np.zeros(len(features), dtype=np.int64), np.full(len(features), np.inf)
+            for cluster_id, distances in zip(ids, _sq_distances(to_matrix(features), vectors), strict=True):
+                best_ids[distances < best] = cluster_id
+                best = np.minimum(best, distances)
+            return pa.StructArray.from_arrays([best_ids, best], ["cluster_id", "sq_distance"])
 
         placeable = users if len(ids) else users.where(F.lit(False))
         return placeable.withColumn("_nearest", nearest("features")).select(*users.columns, "_nearest.*")
@@ -126,7 +128,7 @@ def compare_cluster_counts(
     everyone = _ClusterMoments.of(users.withColumn("cluster_id", F.lit(0)), vector_length(users))
     total_cost = float(everyone.sizes @ everyone.variances)
 
-    def judge(k: int) -> DataFrame:
+    def assess(k: int) -> DataFrame:
         clusters = cluster_silhouettes(fit_centers(users, k, seed).assign(users))
         return clusters.groupBy(F.lit(k).alias("k")).agg(
             F.sum("n_users").alias("n_users"),
@@ -137,11 +139,11 @@ def compare_cluster_counts(
         )
 
     spark = users.sparkSession
-    judged = union_all(run_concurrently(spark, judge, counts).values())
+    assessed = union_all(run_concurrently(spark, assess, counts).values())
     sums = ["n_users", "total_cost", "cost", "largest_size"]
-    judged = complete(judged, small_frame(spark, [(k,) for k in counts], "k int"), sums)
-    ranked = top_k(judged, len(counts), [F.desc_nulls_last("silhouette"), "k"])
-    return ranked.select(*judged.columns, (F.col("pos") == 1).alias("is_best"))
+    assessed = complete(assessed, small_frame(spark, [(k,) for k in counts], "k int"), sums)
+    ranked = top_k(assessed, len(counts), [F.desc_nulls_last("silhouette"), "k"])
+    return ranked.select(*assessed.columns, (F.col("pos") == 1).alias("is_best"))
 
 
 @dataclass(frozen=True)
@@ -161,22 +163,23 @@ class _ClusterMoments:
         return cls(*(np.array([row[i] for row in rows]) for i in range(4)))
 
     def silhouettes(self, vectors: np.ndarray, cluster_ids: np.ndarray) -> np.ndarray:
-        own, users = np.searchsorted(self.ids, cluster_ids), np.arange(len(vectors))
-        mean_distances = _sq_distances(vectors, self.means) + self.variances[:, None]
+        own = np.searchsorted(self.ids, cluster_ids)
+        inside, outside = np.zeros(len(vectors)), np.full(len(vectors), np.inf)
+        for cluster, distances in enumerate(_sq_distances(vectors, self.means)):
+            mean_distances = distances + self.variances[cluster]
+            inside = np.where(own == cluster, mean_distances, inside)
+            outside = np.where(own == cluster, outside, np.minimum(outside, mean_distances))
+        # A user's distance of 0 to themselves does not count towards the mean.
         peers = self.sizes[own] - 1
-        inside = mean_distances[own, users] * (peers + 1) / np.maximum(peers, 1)
-        mean_distances[own, users] = np.inf
-        outside = mean_distances.min(axis=0)
+        inside *= (peers + 1) / np.maximum(peers, 1)
         scale = np.maximum(inside, outside)
         return np.divide(outside - inside, scale, out=np.zeros(len(vectors)), where=(peers > 0) & (scale > 0))
 
 
-def _sq_distances(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distances, one row per center. Differences are taken first, so exact ties stay exact."""
-    distances = np.zeros((len(centers), len(vectors)))
-    for center_axis, vector_axis in zip(centers.T, vectors.T, strict=True):
-        distances += np.square(np.subtract.outer(center_axis, vector_axis))
-    return distances
+def _sq_distances(vectors: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
+    """The vectors' squared distances to one center after another. Taking differences keeps exact ties exact."""
+    axes = np.ascontiguousarray(vectors.T)
+    return (np.square(axes - center[:, None]).sum(axis=0) for center in centers)
 
 
 def _partition_count(n_users: int) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetrail.functions.vectors import dot
-from tastetrail.operators.joins import lookup
+from tastetrail.operators.joins import lookup_each
 from tastetrail.sources.tables import publish, read_published
 
 DEFAULT_SEED = 7
@@ -53,10 +53,12 @@ class FactorModel:
 
     def _with_vectors(self, pairs: DataFrame, keep_unknown: bool) -> DataFrame:
         # Users come first: theirs is the join that may shuffle, and rows are still narrow then.
-        for kind, vectors in (("user", self.users), ("movie", self.movies)):
-            renamed = vectors.withColumnsRenamed({name: f"{kind}_{name}" for name in ("features", "n_ratings")})
-            pairs = lookup(pairs, renamed, _ID_COLUMNS[kind], "left" if keep_unknown else "inner")
-        return pairs.withColumn("prediction", dot("user_features", "movie_features", self.rank))
+        tables = {
+            key: vectors.withColumnsRenamed({name: f"{kind}_{name}" for name in ("features", "n_ratings")})
+            for vectors, (kind, key) in zip((self.users, self.movies), _ID_COLUMNS.items(), strict=True)
+        }
+        joined = lookup_each(pairs, tables, "left" if keep_unknown else "inner")
+        return joined.withColumn("prediction", dot("user_features", "movie_features", self.rank))
 
 
 def vector_length(vectors: DataFrame) -> int:

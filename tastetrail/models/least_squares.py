@@ -15,14 +15,16 @@ from tastetrail.functions.vectors import from_matrix, to_matrix
 from tastetrail.models.als import BASE_CONFIG
 from tastetrail.models.factors import FactorModel, vector_length
 from tastetrail.models.pairs import held_by_user, pair_totals
-from tastetrail.operators.joins import lookup
+from tastetrail.operators.joins import Lookup, lookup
 from tastetrail.session import checkpoint
 
 
-def user_equations(pairs: DataFrame, movie_vectors: DataFrame, rank: int) -> DataFrame:
-    """``n_ratings``, ``gram`` and ``moment`` per user, over the pairs whose movie has a vector."""
+def user_equations(ratings: DataFrame, movie_vectors: DataFrame, rank: int) -> DataFrame:
+    """``n_ratings``, ``gram`` and ``moment`` per user, over the usable ratings whose movie has a vector."""
+    movies = movie_vectors.select("item_id", "features")
     # Gathering the narrow pairs first is a far smaller shuffle than that of partial sums.
-    return _equations(lookup(pairs.repartition("user_id"), movie_vectors, "item_id"), "user_id", rank)
+    pairs = pair_totals(ratings).repartition("user_id")
+    return _equations(Lookup.measure(ratings, movies, "item_id").join(pairs, movies), "user_id", rank)
 
 
 def add_equations(equations: DataFrame, key: str, rank: int) -> DataFrame:
@@ -51,8 +53,7 @@ def solve(equations: DataFrame, reg: float) -> DataFrame:
 def fold_in_users(ratings: DataFrame, model: FactorModel, reg: float = BASE_CONFIG.reg) -> DataFrame:
     """Vectors for the users whom the model does not know, from their ratings of movies that it knows."""
     newcomers = lookup(ratings, model.users.select("user_id"), "user_id", "left_anti")
-    equations = user_equations(pair_totals(newcomers), model.movies.select("item_id", "features"), model.rank)
-    return solve(equations, reg).select("user_id", "n_ratings", "features")
+    return solve(user_equations(newcomers, model.movies, model.rank), reg).select("user_id", "n_ratings", "features")
 
 
 def continue_als(
@@ -69,10 +70,11 @@ def continue_als(
     def best_vectors(rated: DataFrame, key: str) -> DataFrame:
         return solve(_equations(rated, key, rank), reg).select(key, "n_ratings", "features")
 
-    movies = movie_vectors
-    with held_by_user(lookup(pair_totals(ratings), movies.select("item_id"), "item_id", "left_semi")) as pairs:
+    movies = movie_vectors.select("item_id", "features")
+    to_movies = Lookup.measure(ratings, movies, "item_id")
+    with held_by_user(pair_totals(to_movies.join(ratings, movies, "left_semi"))) as pairs:
         for _ in range(iterations):
-            users = best_vectors(lookup(pairs, movies.select("item_id", "features"), "item_id"), "user_id")
+            users = best_vectors(to_movies.join(pairs, movies.select("item_id", "features")), "user_id")
             rated = pairs.join(users.select("user_id", "features").hint("merge"), "user_id")
             movies = checkpoint(best_vectors(rated, "item_id"))
         return FactorModel(checkpoint(users), movies, rank)

@@ -1,6 +1,5 @@
 """Ratings reduced to one row per user and movie, which is all that least-squares fits need."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions.ratings import is_usable
-from tastetrail.session import cached, checkpoint
+from tastetrail.session import cached, checkpoint, shuffle_partitions
 
 MIN_PAIRS_PER_PARTITION = 20_000
 
@@ -23,8 +22,7 @@ def pair_totals(ratings: DataFrame) -> DataFrame:
 def held_by_user(pairs: DataFrame) -> Iterator[DataFrame]:
     """Cache pairs partitioned by user, so that an iteration's per-user sums and joins need no shuffle."""
     pairs = checkpoint(pairs)
-    most = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(most, math.ceil(pairs.count() / MIN_PAIRS_PER_PARTITION)))
+    partitions = min(shuffle_partitions(pairs.sparkSession), pairs.count() // MIN_PAIRS_PER_PARTITION + 1)
     with cached(pairs.repartition(partitions, "user_id").sortWithinPartitions("user_id")) as held:
         # Spark plans with a cache's partitioning only once the cache is filled.
         held.count()

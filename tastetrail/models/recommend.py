@@ -58,7 +58,8 @@ def top_movies(
     movies = movies.select("*", _all_blocks(user_blocks, "user_block"))
 
     tile = F.col("user_block") * movie_blocks + F.col("movie_block")
-    lists = best_in_tiles(users.withColumn("tile", tile), movies.withColumn("tile", tile), user_blocks * movie_blocks, n)
+    users, movies = (side.withColumn("tile", tile) for side in (users, movies))
+    lists = best_in_tiles(users, movies, user_blocks * movie_blocks, n)
     return lists if movie_blocks == 1 else top_k(lists, n, [F.desc("score"), "item_id"], ["user_id"])
 
 
@@ -96,13 +97,13 @@ def ranking_quality(model: FactorModel, train: DataFrame, test: DataFrame, n: in
     pairs = checkpoint(known.groupBy(*pair).agg(F.bool_and("is_new").alias("is_new")))
     liked, seen = pairs.where("is_new").select(pair), pairs.where(~F.col("is_new"))
 
-    judges = checkpoint(model.users.join(liked.groupBy("user_id").agg(F.count("*").alias("n_liked")), "user_id"))
-    lists = top_movies(FactorModel(judges, model.movies, model.rank), seen, n)
+    tested = checkpoint(model.users.join(liked.groupBy("user_id").agg(F.count("*").alias("n_liked")), "user_id"))
+    lists = top_movies(FactorModel(tested, model.movies, model.rank), seen, n)
     hits = lists.join(liked, pair).groupBy("user_id")
     hits = hits.agg(F.count("*").alias("hits"), F.sum(1 / F.log2(F.col("pos") + 1)).alias("gain"))
     ideal_gains = list(accumulate(1 / math.log2(pos + 1) for pos in range(1, n + 1)))
     ideal_gain = F.element_at(F.lit(ideal_gains), F.least("n_liked", F.lit(n)).cast("int"))
-    outcomes = judges.join(hits, "user_id", "left").fillna(0, ["hits", "gain"])
+    outcomes = tested.join(hits, "user_id", "left").fillna(0, ["hits", "gain"])
     return outcomes.agg(
         F.count("*").alias("n_users"),
         F.avg(F.col("hits") / n).alias(f"precision_at_{n}"),

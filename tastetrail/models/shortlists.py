@@ -80,7 +80,8 @@ def _with_anchor(users: DataFrame, anchors: np.ndarray) -> DataFrame:
 
 
 def _shortlists(anchors: np.ndarray, model: FactorModel, length: int) -> DataFrame:
-    tastes = small_frame(model.movies.sparkSession, enumerate(anchors.tolist()), "user_id bigint, features array<double>")
+    spark = model.movies.sparkSession
+    tastes = small_frame(spark, enumerate(anchors.tolist()), "user_id bigint, features array<double>")
     lists = top_movies(FactorModel(tastes, model.movies, model.rank), None, length)
     return checkpoint(lists.select(F.col("user_id").alias("anchor"), "item_id"))
 

@@ -1,42 +1,64 @@
 """Joins from large, skewed tables to tables that may or may not be small."""
 
 import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from tastetrail.functions.text import last_bytes
+from tastetrail.session import shuffle_partitions
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SIGHTINGS_PER_HOT_KEY = 100
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a flat table against the session's ``spark.sql.autoBroadcastJoinThreshold``.
+@dataclass(frozen=True)
+class Lookup:
+    """How to join rows, in which a key may be very common, to a table with few rows per key.
 
-    Spark's own estimate for an aggregate or a checkpoint is far too high. It would find out only
-    after shuffling the large side of the join.
+    A table of broadcast size is broadcast. Otherwise both sides are shuffled, and the rows of each
+    hot key are spread over all partitions, each of which gets a copy of that key's entries. An
+    iterative fit measures once and then joins tables of the same size again and again.
     """
-    limit = _broadcast_limit(table.sparkSession)
-    return limit >= 0 and table.agg(_total_bytes(table)).first()[0] <= limit
 
+    key: str
+    broadcast: bool
+    hot_keys: Sequence = ()
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if fits_broadcast(table) else table
+    @classmethod
+    def measure(cls, rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> "Lookup":
+        """Check the table's size and, if it is large, find the keys with about ``hot_rows`` rows or more."""
+        return cls(key, True) if fits_broadcast(table) else cls(key, False, _hot_keys(rows, key, hot_rows))
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if self.broadcast:
+            return rows.join(F.broadcast(table), self.key, how)
+        if not self.hot_keys:
+            return rows.join(table, self.key, how)
+        is_hot = F.col(self.key).isin(*self.hot_keys) | F.col(self.key).isNull()
+        n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        # Salting by source partition also parts identical rows, which a hash of their values would not.
+        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Join ``rows``, in which a key may be very common, to a table with few rows per key.
 
-    A table of broadcast size is broadcast. Otherwise both sides are shuffled, and the rows of each
-    key with about ``hot_rows`` or more are spread over all partitions, each of which gets a copy
-    of that key's entries. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how, hot_rows)
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Measure and join in one step."""
+    return lookup_each(rows, {key: table}, how)
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join one table per key column, in order. All are measured first, so that sampling runs no join."""
+    joined = rows
+    for key, table in tables.items():
+        joined = Lookup.measure(rows, table, key).join(joined, table, how)
+    return joined
 
 
 def join_on_suffix(rows: DataFrame, text: Column, rules: DataFrame, suffix: Column) -> DataFrame:
@@ -45,31 +67,33 @@ def join_on_suffix(rows: DataFrame, text: Column, rules: DataFrame, suffix: Colu
     A row offers one ending per distinct suffix length, which turns the match into an equi-join.
     Its cost does not grow with the number of rules.
     """
-    rules = rules.withColumn("_ending", suffix)
-    size, lengths = rules.agg(_total_bytes(rules), F.collect_set(F.octet_length("_ending"))).first()
+    key = "_ending"
+    rules = rules.withColumn(key, suffix)
+    size, lengths = rules.agg(_total_bytes(rules), F.collect_set(F.octet_length(key))).first()
     endings = F.array(*[last_bytes(F.col("_text"), length) for length in sorted(lengths)]).cast("array<string>")
-    offers = rows.withColumn("_text", text).select(*rows.columns, F.explode(endings).alias("_ending"))
-    if size <= _broadcast_limit(rows.sparkSession):
-        return offers.join(F.broadcast(rules), "_ending").drop("_ending")
-    return _salted_join(offers, rules, "_ending", "inner", HOT_KEY_ROWS).drop("_ending")
+    offers = rows.withColumn("_text", text).select(*rows.columns, F.explode(endings).alias(key))
+    is_small = size <= _broadcast_limit(rows.sparkSession)
+    return Lookup(key, is_small, () if is_small else _hot_keys(offers, key, HOT_KEY_ROWS)).join(offers, rules).drop(key)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot_rows: int) -> DataFrame:
-    hot = _hot_keys(rows, key, hot_rows)
-    if not hot:
-        return rows.join(table, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(F.col(key).isin(hot), partitions).otherwise(1)
-    # Salting by source partition also parts identical rows, which a hash of their values would not.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a flat table against the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's own estimate for an aggregate or a checkpoint is far too high. It would find out only
+    after shuffling the large side of the join.
+    """
+    limit = _broadcast_limit(table.sparkSession)
+    return limit >= 0 and table.agg(_total_bytes(table)).first()[0] <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def _hot_keys(rows: DataFrame, key: str, hot_rows: int) -> list:
     """Spot the most common keys in a sample. A miss costs balance, never rows."""
     fraction = min(1.0, SIGHTINGS_PER_HOT_KEY / hot_rows)
-    sightings = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     hottest = sightings.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"), key)
     return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
 

@@ -13,7 +13,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastetrail.functions.vectors import number_array
+from tastetrail.operators.sketches import estimate_quantiles
+from tastetrail.session import shuffle_partitions
+
 HISTOGRAM_BITS = 16
+RANGES_PER_PARTITION = 16
 MAX_RANGES = 10_000
 
 
@@ -52,13 +57,13 @@ def with_percent_rank(rows: DataFrame, column: str, name: str = "pct_rank") -> D
     ranged = _with_range(rows, column)
     single_valued = F.min(column).eqNullSafe(F.max(column))
     summary = ranged.groupBy("_range").agg(F.count("*"), single_valued).collect()
-    sizes = np.zeros(max((number for number, _, _ in summary), default=0) + 1, dtype=np.int64)
-    for number, size, _ in summary:
-        sizes[number] = size
-    all_tied = F.col("_range").isin([number for number, _, tied in summary if tied])
-    salted = ranged.withColumn("_salt", F.when(all_tied, F.spark_partition_id()).otherwise(0))
+    sizes, is_tied = np.zeros((2, max((row[0] for row in summary), default=0) + 1), dtype=np.int64)
+    for number, size, tied in summary:
+        sizes[number], is_tied[number] = size, tied
+    salt = F.spark_partition_id() * F.get(number_array(is_tied, "int"), "_range")
+    salted = ranged.withColumn("_salt", salt)
     within = F.rank().over(Window.partitionBy("_range", "_salt").orderBy(column)) - 1
-    earlier = F.get(F.lit(np.cumsum(sizes) - sizes), "_range") + within
+    earlier = F.get(number_array(np.cumsum(sizes) - sizes, "bigint"), "_range") + within
     return salted.select(*rows.columns, (earlier / max(1, int(sizes.sum()) - 1)).alias(name))
 
 
@@ -88,10 +93,10 @@ def _narrow(search: _Search, bins: np.ndarray) -> _Search:
 
 def _with_range(rows: DataFrame, column: str) -> DataFrame:
     """Add ``_range``, which is 0 for nulls and rises with the column. Its bounds affect only balance."""
-    n_ranges = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    n_ranges = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    estimates = estimate_quantiles(rows.select(column).dropna(), [], column, np.arange(n_ranges) / n_ranges)
+    bounds = np.array(estimates.first()["quantiles"] or [0], dtype=np.float64)
     numbers = rows.withColumn("_number", F.col(column).cast("double"))
-    quantiles = F.percentile_approx("_number", F.lit(np.arange(n_ranges) / n_ranges), 10 * n_ranges)
-    bounds = np.array(numbers.agg(quantiles).first()[0] or [0.0])
     splits = np.unique([-np.inf, *bounds, *np.nextafter(bounds, np.inf), np.inf])
     bucketed = Bucketizer(splits=splits.tolist(), inputCol="_number", outputCol="_range").transform(numbers)
     return bucketed.select(*rows.columns, F.coalesce(F.col("_range").cast("int") + 1, F.lit(0)).alias("_range"))

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastetrail.functions.vectors import number_array
 from tastetrail.session import checkpoint
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
@@ -31,7 +32,7 @@ def estimate_quantiles(rows: DataFrame, by: Sequence[str], column: str, fraction
     """
     sketch = F.kll_sketch_agg_bigint(column, QUANTILE_SKETCH_SIZE)
     sketches = _sketch_groups(rows, by, sketch, F.kll_merge_agg_bigint)
-    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([float(fraction) for fraction in fractions]))
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", number_array(fractions, "double"))
     return sketches.select(*by, "n_rows", F.when(F.col("n_rows") > 0, quantiles).alias("quantiles"))
 
 

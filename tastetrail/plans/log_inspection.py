@@ -13,7 +13,7 @@ from tastetrail.plans.sql_views import GROUP_TOTALS, HOST_SHARES, LEADER_GRID, P
 from tastetrail.session import cached, checkpoint
 from tastetrail.traffic import groups, views
 from tastetrail.traffic.heatmaps import with_day_and_hour
-from tastetrail.traffic.parsing import REQUEST_COLUMNS, dated
+from tastetrail.traffic.parsing import REQUEST_COLUMNS, dated, time_span
 
 PREVIEW_ROWS = 20
 
@@ -106,8 +106,7 @@ SELECT list_position({logs.MONTHS}, substr(ts_text, 4, 3)) AS month, count(*) AS
 
 def log_file_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and the latest time in each log file."""
-    files = Inputs(spark, data_dir).requests().groupBy("log_file")
-    return files.agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    return Inputs(spark, data_dir).requests().groupBy("log_file").agg(*time_span())
 
 
 LOG_FILE_SPANS_SQL = f"""
@@ -130,7 +129,9 @@ def requests_by_day_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_by(request_days_and_hours(spark, data_dir), "day", "hour")
 
 
-REQUESTS_BY_DAY_AND_HOUR_SQL = f"SELECT day, hour, count(*) AS requests FROM ({REQUEST_DAYS_AND_HOURS_SQL}) GROUP BY ALL"
+REQUESTS_BY_DAY_AND_HOUR_SQL = f"""
+SELECT day, hour, count(*) AS requests FROM ({REQUEST_DAYS_AND_HOURS_SQL}) GROUP BY ALL
+"""
 
 
 def hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +261,9 @@ def top_hosts_with_others(spark: SparkSession, data_dir: str) -> DataFrame:
     return slices.select("grp", "pos", or_others("host"), "requests")
 
 
-TOP_HOSTS_WITH_OTHERS_SQL = f"WITH {HOST_SHARES} SELECT grp, pos, coalesce(host, 'Others') AS host, requests FROM shares"
+TOP_HOSTS_WITH_OTHERS_SQL = f"""
+WITH {HOST_SHARES} SELECT grp, pos, coalesce(host, 'Others') AS host, requests FROM shares
+"""
 
 
 def long_tail_requests(spark: SparkSession, data_dir: str) -> DataFrame:

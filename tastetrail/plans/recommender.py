@@ -1,4 +1,4 @@
-"""Queries that train ALS recommenders, or that use and judge the stored one."""
+"""Queries that train ALS recommenders, or that use and evaluate the stored one."""
 
 from collections.abc import Sequence
 
@@ -24,7 +24,8 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREDICT_RATINGS_SQL = f"""
 WITH {STORED_MODEL}
-SELECT ratings.*, list_dot_product(u, v) AS prediction FROM ratings JOIN users USING (user_id) JOIN items USING (item_id)
+SELECT ratings.*, list_dot_product(u, v) AS prediction
+FROM ratings JOIN users USING (user_id) JOIN items USING (item_id)
 """
 
 
@@ -80,7 +81,7 @@ def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the stored model's top-ten lists by the movies that users liked after the 80% split."""
+    """Measure the stored model's top-ten lists by the movies that users liked after the 80% split."""
     data = Inputs(spark, data_dir)
     return recommend.ranking_quality(data.stored_model(), *train_test(data.ratings()))
 

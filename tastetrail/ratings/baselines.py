@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastetrail.functions.measures import error_metrics
 from tastetrail.functions.ratings import is_usable, prediction_error
 from tastetrail.operators.frames import complete
-from tastetrail.operators.joins import lookup
+from tastetrail.operators.joins import lookup, lookup_each
 from tastetrail.operators.ranking import share_of_total
 from tastetrail.ratings.splits import TimeSplits
 from tastetrail.session import checkpoint
@@ -45,9 +45,11 @@ def mean_predictor_errors(ratings: DataFrame, splits: TimeSplits) -> DataFrame:
     overall = movies.agg(*[F.sum(name).alias(name) for name in movies.columns if name != "item_id"])
     global_means = overall.select(_means(splits)).first()[0]
 
-    held_out = splits.test(usable, splits.percents[0])
-    held_out = lookup(held_out, users.select("user_id", _means(splits).alias("user_mean")), "user_id")
-    held_out = lookup(held_out, movies.select("item_id", _means(splits).alias("movie_mean")), "item_id")
+    means = {
+        "user_id": users.select("user_id", _means(splits).alias("user_mean")),
+        "item_id": movies.select("item_id", _means(splits).alias("movie_mean")),
+    }
+    held_out = lookup_each(splits.test(usable, splits.percents[0]), means)
     held_out = held_out.withColumn("global_mean", F.lit(global_means).cast("array<double>"))
     split_no = F.array_position(F.lit(splits.percents), F.col("train_pct")).cast("int")
     errors = (

@@ -27,13 +27,14 @@ def movie_genres(movies: DataFrame) -> DataFrame:
 
 def with_genres(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Repeat each row for every ``genre`` of its movie."""
-    return lookup(rows, movies.select("item_id", F.explode(genre_list()).alias("genre")), "item_id")
+    return lookup(rows, _genre_rows(movies), "item_id")
 
 
 def genre_counts(ratings: DataFrame, movies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_ratings`` per group and genre. Ratings are counted per movie before they fan out to genres."""
     per_movie = ratings.groupBy(*by, "item_id").agg(F.count("*").alias("n_ratings"))
-    return with_genres(per_movie, movies).groupBy(*by, "genre").agg(F.sum("n_ratings").alias("n_ratings"))
+    per_genre = per_movie.join(_genre_rows(movies), "item_id").groupBy(*by, "genre")
+    return per_genre.agg(F.sum("n_ratings").alias("n_ratings"))
 
 
 def top_genres(counts: DataFrame, by: Sequence[str] = (), n: int = TOP_GENRES) -> DataFrame:
@@ -48,7 +49,7 @@ def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count("*").alias("n_ratings"), F.count_if(is_liked()).alias("n_liked"), F.sum("rating").alias("rating_sum")
     )
     sums = (
-        with_genres(per_movie, movies)
+        per_movie.join(_genre_rows(movies), "item_id")
         .groupBy("genre")
         .agg(
             F.sum("n_ratings").alias("n_ratings"),
@@ -72,9 +73,8 @@ def yearly_genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre and year, the exact number of likes and an estimate of the users behind them."""
     likes = with_genres(_liked_with_year(ratings).where(F.col("user_id").isNotNull()), movies)
     sketches = distinct_sketches(likes.select("genre", "rating_year", "user_id"), ["genre", "rating_year"], "user_id")
-    return sketches.select(
-        "genre", "rating_year", F.col("n_rows").alias("n_ratings"), F.hll_sketch_estimate("sketch").alias("approx_users")
-    )
+    approx_users = F.hll_sketch_estimate("sketch").alias("approx_users")
+    return sketches.select("genre", "rating_year", F.col("n_rows").alias("n_ratings"), approx_users)
 
 
 def favourite_genre_per_user(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -88,6 +88,10 @@ def favourite_genre_per_user(ratings: DataFrame, movies: DataFrame) -> DataFrame
     )
 
 
+def _genre_rows(movies: DataFrame) -> DataFrame:
+    return movie_genres(movies).select("item_id", "genre")
+
+
 def _liked_with_year(ratings: DataFrame) -> DataFrame:
     liked = ratings.where(is_liked()).withColumn("rating_year", F.year(utc_date(F.col("ts"))))
     return liked.where(F.col("rating_year").isNotNull())

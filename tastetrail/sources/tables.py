@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastetrail.operators.frames import small_frame
+from tastetrail.operators.joins import fits_broadcast
 from tastetrail.sources.filesystem import Folder
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -26,14 +27,14 @@ MAX_PENDING_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table, with the stream batch and the named inputs that it includes."""
+    """One state of a table, with the stream batch and the list of inputs that it includes."""
 
     number: int = 0
     schema: str | None = None
     folders: list[str] = field(default_factory=list)
-    input_lists: list[str] = field(default_factory=list)
+    pending: list[str] = field(default_factory=list)
+    input_list: list[str] = field(default_factory=list)
     last_batch: int = -1
-    has_pending_rows: bool = False
 
 
 class StoredTable:
@@ -46,36 +47,36 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         head = self._head()
-        if head.has_pending_rows:
+        if head.pending:
             raise ValueError(f"{self._root.path} has pending updates. Read it through its job, or compact it first.")
         return self._scan(head.folders)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        head = self._head()
-        self._commit(head, rows, [self._write(rows, partition_by)])
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> None:
+        self._commit(self._head(), rows, batch_id, folders=[self._write(rows, partition_by)], pending=[])
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's batch is already part of the table, as after a restart."""
         return batch_id is not None and batch_id <= self._head().last_batch
 
-    def inputs(self, column: str) -> DataFrame:
-        """The names of the inputs that were recorded with the table's updates."""
-        return self._scan(self._head().input_lists, "name string").toDF(column)
-
     def current_folders(self) -> list[str]:
         """Where the table's Parquet files are now."""
-        return [f"{self._root.path}/{folder}" for folder in self._head().folders]
+        head = self._head()
+        return [f"{self._root.path}/{folder}" for folder in head.folders + head.pending]
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. Ask only while no writer is running."""
         head = self._head()
-        used = {folder.split("/")[1] for folder in head.folders + head.input_lists}
+        used = {folder.split("/")[1] for folder in head.folders + head.pending + head.input_list}
         return [f"{self._root.path}/data/{name}" for name in self._root.names("data") if name not in used]
 
     def _head(self) -> Commit:
-        number = self._known.number or len(self._root.names("commits"))
-        while self._root.exists(_commit_file(number + 1)):
-            number += 1
+        """The latest commit. They are numbered without gaps, so growing steps find it without a listing."""
+        number, step = self._known.number, 1
+        while step:
+            if self._root.exists(_commit_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         if number > self._known.number:
             self._known = Commit(**json.loads(self._root.read_text(_commit_file(number))))
         return self._known
@@ -94,55 +95,73 @@ class StoredTable:
         rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=list(partition_by))
         return folder
 
-    def _commit(self, head: Commit, rows: DataFrame, folders: list[str], batch_id: int | None = None, **state) -> None:
-        """Follow ``head`` with a state in which ``folders`` hold the table, with the schema of ``rows``."""
-        state = {"has_pending_rows": False, "last_batch": head.last_batch if batch_id is None else batch_id, **state}
-        commit = replace(head, number=head.number + 1, schema=rows.schema.toNullable().toDDL(), folders=folders, **state)
+    def _commit(self, head: Commit, rows: DataFrame, batch_id: int | None, **folder_lists: list[str]) -> None:
+        """Follow ``head`` with a state that has the schema of ``rows`` and the given lists of folders."""
+        commit = replace(
+            head,
+            number=head.number + 1,
+            schema=rows.schema.toNullable().toDDL(),
+            last_batch=head.last_batch if batch_id is None else batch_id,
+            **folder_lists,
+        )
         self._root.create_text(_commit_file(commit.number), json.dumps(asdict(commit), indent=1))
         self._known = commit
 
 
 class KeyedTable(StoredTable):
-    """One row per key, for updates that fall anywhere in the table.
+    """One row per non-null key, for updates that fall anywhere in the table.
 
-    ``combine`` folds rows with the same key into one and must not depend on their order. An update
-    writes only its own rows, and readers fold them in. Once such pending rows pile up, the next
-    update rewrites the table, so the cost of a rewrite is shared by many updates.
+    ``combine`` folds rows with the same key into one and must not depend on their order; by default
+    it adds up all other columns. An update writes only its own rows, and readers fold them in.
+    Once such pending rows pile up, the next update rewrites the table, so many share that cost.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Combine):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], combine: Combine | None = None
+    ):
         super().__init__(spark, path, schema)
-        self._combine = combine
+        self._keys, self._combine = list(keys), combine or self._add_up
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the given keys."""
+    def read(self) -> DataFrame:
+        head = self._head()
+        settled = self._scan(head.folders)
+        if not head.pending:
+            return settled
+        pending = self._scan(head.pending)
+        if self._has_piled_up(head) or not fits_broadcast(pending.select(self._keys)):
+            return self._combine(settled.unionByName(pending))
+        # Few keys have changed, so all other rows are read without a shuffle.
+        changed = F.broadcast(pending.select(self._keys))
+        updated = self._combine(settled.join(changed, self._keys, "left_semi").unionByName(pending))
+        return settled.join(changed, self._keys, "left_anti").unionByName(updated).select(settled.columns)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys."""
         head = self._head()
-        rows = self._scan(head.folders)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self._combine(rows) if head.has_pending_rows else rows
+        return self._combine(self._scan(head.folders + head.pending).join(keys, self._keys, "left_semi"))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert new keys and update known ones. A batch that was merged before is skipped."""
         if self.has_batch(batch_id):
             return
         head = self._head()
-        kept = head.folders
-        if self._is_due_for_rewrite(kept):
-            rows, kept = self._scan(kept).unionByName(rows), []
-        merged = self._combine(rows)
-        self._commit(head, merged, [*kept, self._write(merged)], batch_id, has_pending_rows=bool(kept))
+        if not head.folders or self._has_piled_up(head):
+            self.replace(self._combine(self._scan(head.folders + head.pending).unionByName(rows)), batch_id=batch_id)
+        else:
+            changes = self._combine(rows)
+            self._commit(head, changes, batch_id, pending=[*head.pending, self._write(changes)])
 
     def compact(self) -> None:
         """Fold in the pending rows now, which leaves plain Parquet files with one row per key."""
-        if self._head().has_pending_rows:
+        if self._head().pending:
             self.replace(self.read())
 
-    def _is_due_for_rewrite(self, folders: Sequence[str]) -> bool:
-        if len(folders) < 2:
-            return False
-        base, *pending = (self._root.size(folder) for folder in folders)
-        return len(pending) >= MAX_PENDING_FOLDERS or sum(pending) >= MAX_PENDING_SHARE * base
+    def _has_piled_up(self, head: Commit) -> bool:
+        settled_bytes, pending_bytes = (sum(map(self._root.size, folders)) for folders in (head.folders, head.pending))
+        return len(head.pending) >= MAX_PENDING_FOLDERS or pending_bytes > MAX_PENDING_SHARE * settled_bytes
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._keys).agg(*[F.sum(name).alias(name) for name in rows.drop(*self._keys).columns])
 
 
 class DatedTable(StoredTable):
@@ -160,6 +179,10 @@ class DatedTable(StoredTable):
         """The ISO dates under which rows belong."""
         return set(rows.agg(F.collect_set(self._date())).first()[0])
 
+    def inputs(self) -> DataFrame:
+        """The ``name`` of every input that was recorded with an update."""
+        return self._scan(self._head().input_list, "name string")
+
     def merge(
         self,
         rows: DataFrame,
@@ -181,8 +204,8 @@ class DatedTable(StoredTable):
         # Rebalancing packs quiet dates into few files and splits a busy date over many tasks.
         folder = self._write(merged.withColumn("date", self._date()).hint("rebalance", "date"), ["date"])
         written = [f"{folder}/{name}" for name in self._root.names(folder)]
-        input_lists = head.input_lists + ([] if inputs is None else [self._write(inputs.toDF("name"))])
-        self._commit(head, merged, kept + written, batch_id, input_lists=input_lists)
+        input_list = head.input_list if inputs is None else [self._write(self.inputs().union(inputs).hint("rebalance"))]
+        self._commit(head, merged, batch_id, folders=kept + written, input_list=input_list)
 
     def _date(self) -> Column:
         return F.col(self._dated_by).cast("date").cast("string")
@@ -200,11 +223,6 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return StoredTable(spark, path).read()
 
 
-def adding_up(keys: Sequence[str]) -> Combine:
-    """The way to combine rows whose other columns are all counts or sums."""
-    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
-
-
 def _commit_file(number: int) -> str:
     return f"commits/{number:010d}.json"
 

@@ -39,7 +39,12 @@ class MergingStreamJob(StreamJob):
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.merge_batch)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            # In the stream's own copy of the session, let a small cached batch shrink to few partitions.
+            batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+            self.merge_batch(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(handle)
 
     @abstractmethod
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -8,14 +8,13 @@ from tastetrail.functions.times import utc_date
 from tastetrail.models.als import BASE_CONFIG
 from tastetrail.models.factors import FactorModel, vector_length
 from tastetrail.models.least_squares import add_equations, solve, user_equations
-from tastetrail.models.pairs import pair_totals
 from tastetrail.models.segments import liked_genre_counts
 from tastetrail.operators.joins import broadcast_if_small
 from tastetrail.operators.ranking import top_k
 from tastetrail.ratings.genres import top_genres
 from tastetrail.session import cached, checkpoint
 from tastetrail.sources.catalog import RATING_COLUMNS, SCHEMAS
-from tastetrail.sources.tables import KeyedTable, StoredTable, adding_up
+from tastetrail.sources.tables import KeyedTable, StoredTable
 from tastetrail.streaming.job import MergingStreamJob
 
 
@@ -29,7 +28,7 @@ class LatestRatings(MergingStreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.ratings = KeyedTable(spark, f"{output}/ratings", self.SCHEMA, _latest_events)
+        self.ratings = KeyedTable(spark, f"{output}/ratings", self.SCHEMA, ["user_id", "item_id"], _latest_events)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.ratings.merge(batch.where(is_usable()).select(*RATING_COLUMNS, F.lit(1).alias("n_events")), batch_id)
@@ -49,7 +48,7 @@ class MonthlyModelErrors(MergingStreamJob):
     def __init__(self, spark: SparkSession, output: str, model: FactorModel):
         super().__init__(spark, output)
         self.model = model
-        self.months = KeyedTable(spark, f"{output}/months", self.SCHEMA, adding_up(["month_start"]))
+        self.months = KeyedTable(spark, f"{output}/months", self.SCHEMA, ["month_start"])
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         ratings = batch.where(is_usable()).withColumn("month_start", F.trunc(utc_date(F.col("ts")), "month"))
@@ -84,13 +83,13 @@ class UserVectors(MergingStreamJob):
 
     def __init__(self, spark: SparkSession, output: str, movie_vectors: DataFrame, reg: float = BASE_CONFIG.reg):
         super().__init__(spark, output)
-        self.movie_vectors, self.reg = movie_vectors.select("item_id", "features"), reg
+        self.movie_vectors, self.reg = movie_vectors, reg
         self.rank = vector_length(movie_vectors)
-        self.vectors = KeyedTable(spark, f"{output}/vectors", self.SCHEMA, _most_informed)
+        self.vectors = KeyedTable(spark, f"{output}/vectors", self.SCHEMA, ["user_id"], _most_informed)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(user_equations(pair_totals(batch), self.movie_vectors, self.rank)) as arrived:
-            stored = self.vectors.read(broadcast_if_small(arrived.select("user_id"))).drop("features")
+        with cached(user_equations(batch, self.movie_vectors, self.rank)) as arrived:
+            stored = self.vectors.read_keys(broadcast_if_small(arrived.select("user_id"))).drop("features")
             equations = add_equations(stored.unionByName(arrived), "user_id", self.rank)
             self.vectors.merge(solve(equations, self.reg), batch_id)
 
@@ -108,7 +107,7 @@ class SegmentGenres(MergingStreamJob):
         super().__init__(spark, output)
         self.assigned = checkpoint(assigned.select("user_id", F.col("cluster_id").cast("bigint")))
         self.movies = movies
-        self.counts = KeyedTable(spark, f"{output}/counts", self.COUNTS_SCHEMA, adding_up(["cluster_id", "genre"]))
+        self.counts = KeyedTable(spark, f"{output}/counts", self.COUNTS_SCHEMA, ["cluster_id", "genre"])
         self.lists = StoredTable(spark, f"{output}/lists", self.LISTS_SCHEMA)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:

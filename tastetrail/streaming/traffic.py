@@ -9,11 +9,11 @@ from tastetrail.operators.frames import small_frame
 from tastetrail.operators.sessions import event_spans, join_spans
 from tastetrail.session import cached
 from tastetrail.sources.filesystem import Folder
-from tastetrail.sources.tables import DatedTable, KeyedTable, StoredTable, adding_up
+from tastetrail.sources.tables import DatedTable, KeyedTable, StoredTable
 from tastetrail.streaming.job import MergingStreamJob, StreamJob
 from tastetrail.traffic.activity import SESSION_GAP_SECONDS
 from tastetrail.traffic.groups import counted_in_groups, host_counts, top_hosts_with_others
-from tastetrail.traffic.parsing import REQUEST_COLUMNS, dated, parse_lines, with_host
+from tastetrail.traffic.parsing import REQUEST_COLUMNS, dated, parse_lines, time_span, with_host
 
 
 class LogIngest(StreamJob):
@@ -31,8 +31,8 @@ class LogIngest(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         reason = F.when(F.col("host") == "", "no_host").when(F.col("time").isNull(), "no_time")
         is_rejected = F.col("reason").isNotNull()
-        judged = parse_lines(stream).withColumn("reason", reason)
-        routed = judged.select(
+        checked = parse_lines(stream).withColumn("reason", reason)
+        routed = checked.select(
             "log_file",
             *[F.when(~is_rejected, F.col(name)).alias(name) for name in REQUEST_COLUMNS],
             "reason",
@@ -52,7 +52,7 @@ class LogIngest(StreamJob):
         stored = self.requests().select("log_file", F.lit("stored").alias("outcome"), "time")
         set_aside = parse_lines(self.quarantine()).select("log_file", F.col("reason").alias("outcome"), "time")
         outcomes = stored.unionByName(set_aside).groupBy("log_file", "outcome")
-        return outcomes.agg(F.count("*").alias("n_lines"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+        return outcomes.agg(F.count("*").alias("n_lines"), *time_span())
 
     def _read(self, table: str) -> DataFrame:
         if not Folder(self.spark, self.output).exists("lines"):
@@ -68,7 +68,7 @@ class HourlyGroupRequests(MergingStreamJob):
     def __init__(self, spark: SparkSession, output: str, groups: DataFrame):
         super().__init__(spark, output)
         self.groups = groups
-        self.counts = KeyedTable(spark, f"{output}/counts", self.SCHEMA, adding_up(["grp", "hour_start"]))
+        self.counts = KeyedTable(spark, f"{output}/counts", self.SCHEMA, ["grp", "hour_start"])
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         requests = dated(counted_in_groups(parse_lines(batch), self.groups))
@@ -91,7 +91,7 @@ class HostLeaderboard(MergingStreamJob):
     def __init__(self, spark: SparkSession, output: str, groups: DataFrame):
         super().__init__(spark, output)
         self.groups = groups
-        self.counts = KeyedTable(spark, f"{output}/counts", self.COUNTS_SCHEMA, adding_up(["grp", "host", "domain"]))
+        self.counts = KeyedTable(spark, f"{output}/counts", self.COUNTS_SCHEMA, ["grp", "host", "domain"])
         self.board = StoredTable(spark, f"{output}/leaderboard", self.BOARD_SCHEMA)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -38,6 +38,11 @@ def with_host(requests: DataFrame) -> DataFrame:
     return compute_once(requests, "host").where(F.col("host") != "")
 
 
+def time_span() -> list[Column]:
+    """The ``first_time`` and the ``last_time`` of a group of requests."""
+    return [F.min("time").alias("first_time"), F.max("time").alias("last_time")]
+
+
 def request_count(requests: DataFrame) -> Column:
     """Count requests. In a rollup, a ``requests`` column says how many each row stands for."""
     return (F.sum("requests") if "requests" in requests.columns else F.count("*")).alias("requests")

@@ -29,6 +29,12 @@ def usable(ratings: Iterable[tuple]) -> list[tuple]:
     return [row for row in ratings if None not in row[:TS] and math.isfinite(row[RATING])]
 
 
+def ratings_of_stored_movies(data_dir: str) -> tuple[list[tuple], Vectors]:
+    """The usable ratings whose movie has a stored vector, and those vectors."""
+    movies = read_vectors(data_dir, "movie_vectors")
+    return [row for row in usable(read_rows(data_dir, "ratings")) if row[MOVIE] in movies], movies
+
+
 def split(ratings: Sequence[tuple], pct: int) -> tuple[list[tuple], list[tuple]]:
     """The usable train and test rows."""
     times = [-math.inf if row[TS] is None else row[TS] for row in ratings]

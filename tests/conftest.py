@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tastetrail.session import create_session
-from tastetrail.sources.catalog import SCHEMAS
 from tastetrail.sources.filesystem import Folder
 from tests.made_up import awkward_tables, write_tables
 
@@ -58,8 +57,8 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 def unused_dir(spark, tmp_path_factory) -> str:
     """A service that nobody has used yet: it has groups, movies and centers, but no traffic and no users."""
     fixed = ("host_groups", "movies", "movie_vectors", "segment_centers")
-    tables = awkward_tables()
-    return write_tables(tmp_path_factory.mktemp("unused"), {name: tables[name] if name in fixed else [] for name in SCHEMAS})
+    tables = {name: rows if name in fixed else [] for name, rows in awkward_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("unused"), tables)
 
 
 @pytest.fixture(scope="session", params=["typical", "awkward", "unused"])

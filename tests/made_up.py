@@ -18,7 +18,9 @@ LARGEST_LONG = 2**63 - 1
 WIDE_IDS = [2**32 + 1, 2**32 + 2, -3, LARGEST_LONG]
 
 
-def log_line(host: str, stamp: str = "05/Mar/2024:10:00:00", request: str = "GET / HTTP/1.0", reply: str = "200 10") -> str:
+def log_line(
+    host: str, stamp: str = "05/Mar/2024:10:00:00", request: str = "GET / HTTP/1.0", reply: str = "200 10"
+) -> str:
     return f'{host} - - [{stamp} -0400] "{request}" {reply}'
 
 
@@ -40,10 +42,8 @@ DAMAGED_LINES = [
     log_line("a.x.edu") + ' "-" "browser/1.0"',
     *[log_line("a.x.edu", request=text) for text in ['GET /a"b HTTP/1.0', "GET /a]b", "GET /q - - x", "GET /q - - [x"]],
     *[log_line("b.x.edu", request=text) for text in ["-", "  GET   /two?a?b  x", "GET ?only", "GET Others", "\x01 é"]],
-    *[
-        log_line("b.x.edu", reply=text)
-        for text in ["404 -", "+200 -5", "2147483648 4294967296", "200 99999999999999999999", "2.5 1e3", "٢٠٠ ١", "200 7\t"]
-    ],
+    *[log_line("b.x.edu", reply=text) for text in ["404 -", "+200 -5", "2.5 1e3", "٢٠٠ ١", "200 7\t"]],
+    *[log_line("b.x.edu", reply=text) for text in ["2147483648 4294967296", "200 99999999999999999999"]],
     *[log_line("huge.y.edu", reply=f"206 {LARGEST_LONG - less}") for less in (0, 1)],
     *[
         log_line("a.x.edu", stamp)
@@ -111,7 +111,7 @@ MOVIE_LINES = [
     "10,Short",
     "m11,Lettered,Drama",
     ",No id,Drama",
-    f'12,"{"long, " + 'and ""quoted"" ' * 5000}",Drama',
+    '12,"long, ' + 'and ""quoted"" ' * 5000 + '",Drama',
 ]
 
 
@@ -121,6 +121,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     user_vectors, movie_vectors = _vectors(chance, users[:50] + WIDE_IDS + [900]), _vectors(chance, movies[2:] + [901])
     centers = [features for _, features in user_vectors[3:9]]
     files = ["ratings a+b%20.csv", "2024", "ratings/1.csv"]
+    one_line_files = [("", "empty.csv"), ("1,2,3,4", "ok.csv")]
     return {
         "access_log": _access_log(chance),
         "host_groups": [
@@ -135,7 +136,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "ratings": _ratings(chance, users, movies),
         "movies": _movies(chance, movies[1:]),
-        "rating_lines": [(line, chance.choice(files)) for line in RATING_LINES] + [("", "empty.csv"), ("1,2,3,4", "ok.csv")],
+        "rating_lines": [(line, chance.choice(files)) for line in RATING_LINES] + one_line_files,
         "movie_lines": [(line, "movies.csv") for line in MOVIE_LINES],
         "user_vectors": user_vectors,
         "movie_vectors": movie_vectors,
@@ -169,14 +170,15 @@ def _access_log(chance: random.Random) -> list[tuple]:
     rows = []
     for _ in range(900):
         month, day = chance.choice([(2, 28), (3, 2), (3, 9), (3, 10), (3, 11), (3, 28)])
-        clock = f"{chance.choice([0, 1, 2, 3, 23]):02d}:{chance.choice([0, 29, 30, 59]):02d}:{chance.choice([0, 1]):02d}"
+        clock = ":".join(f"{chance.choice(values):02d}" for values in ([0, 1, 2, 3, 23], [0, 29, 30, 59], [0, 1]))
         line = log_line(
             "a.x.edu" if chance.random() < 1 / 3 else chance.choice(hosts),
             f"{day:02d}/{'Feb' if month == 2 else 'Mar'}/2024:{clock}",
             f"GET /page{chance.randrange(14)}?q={chance.randrange(3)} HTTP/1.0",
             chance.choice([f"200 {chance.randrange(5000)}", "304 0", "500 -"]),
         )
-        rows += [(line, f"access-2024-{month:02d}-{day + (chance.random() < 0.1):02d}.gz")] * chance.choice([1, 1, 1, 2])
+        log_file = f"access-2024-{month:02d}-{day + (chance.random() < 0.1):02d}.gz"
+        rows += [(line, log_file)] * chance.choice([1, 1, 1, 2])
     odd_files = ["access-2024-02-30.gz", "access-2024-03-12.gz", "old access-2024-03-12.gz"]
     return rows + [(line, chance.choice(odd_files)) for line in DAMAGED_LINES]
 
@@ -189,8 +191,10 @@ def _ratings(chance: random.Random, users: list[int], movies: list[int]) -> list
     rows = [rating(1 if chance.random() < 1 / 3 else chance.choice(users), chance.choice(movies)) for _ in range(1200)]
     rows += rows[:40] + [(2, 3, 5.0, 1_450_000_000)] * 50
     rows += [rating(None, 3), rating(3, None), rating(None, None), (None, 3, 5.0, 1_450_000_000)]
-    rows += [(4, 4, value, ts) for value in (None, math.nan, math.inf, -math.inf, 0.0, 7.5, 3.3) for ts in (0, 2 * 10**9)]
-    rows += [(5, 5, 4.0, ts) for ts in (None, None, -1, 1_704_067_200, 253_402_300_800, LARGEST_LONG, -LARGEST_LONG - 1)]
+    odd_ratings = [None, math.nan, math.inf, -math.inf, 0.0, 7.5, 3.3]
+    odd_times = [None, None, -1, 1_704_067_200, 253_402_300_800, LARGEST_LONG, -LARGEST_LONG - 1]
+    rows += [(4, 4, value, ts) for value in odd_ratings for ts in (0, 2 * 10**9)]
+    rows += [(5, 5, 4.0, ts) for ts in odd_times]
     rows += [(None, None, None, None)] * 2
     # Users and movies that first appear late.
     return rows + [(user, movie, 4.5, 1_699_999_999) for user, movie in [(700, 3), (6, 701), (700, 701), (6, 901)]]

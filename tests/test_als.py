@@ -75,7 +75,8 @@ def test_recommendations_are_the_best_movies_not_rated_in_train(spark, awkward):
 def test_neither_row_order_nor_test_rows_influence_a_fit(spark, awkward, tmp_path):
     ratings = brute_force.read_rows(awkward.data_dir, "ratings")
     altered = [(999, 999, 0.5, row[-1]) if row in awkward.test else row for row in reversed(ratings)]
-    assert_same_rows(recommender.fit_als(spark, write_tables(tmp_path, {"ratings": altered})), awkward.rows, tolerance=0)
+    refitted = recommender.fit_als(spark, write_tables(tmp_path, {"ratings": altered}))
+    assert_same_rows(refitted, awkward.rows, tolerance=0)
 
 
 def test_another_seed_gives_another_model(spark, awkward):

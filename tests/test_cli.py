@@ -30,7 +30,12 @@ def test_a_query_can_be_published(spark, run, typical_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("words", "printed"),
-    [(["log-report"], "|x.edu"), (["load-log"], "2024-03-05"), (["merge-log"], "a.x.edu"), (["stream", "log-ingest"], "stored")],
+    [
+        (["log-report"], "|x.edu"),
+        (["load-log"], "2024-03-05"),
+        (["merge-log"], "a.x.edu"),
+        (["stream", "log-ingest"], "stored"),
+    ],
 )
 def test_log_commands(run, tmp_path, words, printed):
     write_lines(tmp_path / "inbox/a.gz", [log_line("a.x.edu")])
@@ -45,4 +50,5 @@ def test_csv_commands(run, tmp_path, words):
 
 def test_a_stream_finds_its_static_tables(run, awkward_dir, tmp_path):
     write_parquet(tmp_path / "inbox/a.parquet", "ratings", [(2, 3, 4.0, 0)])
-    assert "1970-01-01" in run("stream", "model-errors", tmp_path / "inbox", tmp_path / "out", "--data-dir", awkward_dir)
+    printed = run("stream", "model-errors", tmp_path / "inbox", tmp_path / "output", "--data-dir", awkward_dir)
+    assert "1970-01-01" in printed

@@ -26,7 +26,7 @@ from tests.made_up import log_line, write_lines
 
 @pytest.fixture
 def gzip_log(awkward_dir, tmp_path) -> str:
-    write_lines(tmp_path / "inbox" / "access.gz", [line for line, _ in brute_force.read_rows(awkward_dir, "access_log")])
+    write_lines(tmp_path / "inbox/access.gz", [line for line, _ in brute_force.read_rows(awkward_dir, "access_log")])
     return str(tmp_path / "inbox")
 
 
@@ -99,11 +99,10 @@ def test_the_latest_rating_wins_in_any_order_of_deliveries(spark, tmp_path, orde
     table = CurrentRatings(spark, tmp_path)
     table.merge_history(small_frame(spark, history, SCHEMAS["ratings"]))
     for number in order:
-        table.merge_deliveries(small_frame(spark, [(line, "f") for line in deliveries[number]], SCHEMAS["rating_lines"]))
-    assert_same_rows(
-        table.read(),
-        [(1, 1, 5.0, 10, "stored"), (1, 2, 2.0, 10, "delivered"), (1, 3, 3.0, None, "stored"), (1, 4, 0.5, -7, "delivered")],
-    )
+        lines = [(line, "f") for line in deliveries[number]]
+        table.merge_deliveries(small_frame(spark, lines, SCHEMAS["rating_lines"]))
+    stored = [(1, 1, 5.0, 10, "stored"), (1, 3, 3.0, None, "stored")]
+    assert_same_rows(table.read(), [*stored, (1, 2, 2.0, 10, "delivered"), (1, 4, 0.5, -7, "delivered")])
 
 
 def test_all_six_sets_read_back_from_rows_that_are_stored_once(spark, awkward_dir, tmp_path):

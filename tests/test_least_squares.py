@@ -8,16 +8,10 @@ from tastetrail.models.least_squares import continue_als
 from tastetrail.plans import recommender
 from tastetrail.sources.catalog import load_table
 from tests import brute_force
-from tests.brute_force import MOVIE, RATING, USER
+from tests.brute_force import MOVIE, RATING, USER, ratings_of_stored_movies
 from tests.compare import assert_same_rows
 
 
-def ratings_of_stored_movies(data_dir):
-    movies = brute_force.read_vectors(data_dir, "movie_vectors")
-    ratings = brute_force.usable(brute_force.read_rows(data_dir, "ratings"))
-    return [row for row in ratings if row[MOVIE] in movies], movies
-
-
 def test_new_users_are_folded_in(spark, any_dir):
     ratings, movies = ratings_of_stored_movies(any_dir)
     known = brute_force.read_vectors(any_dir, "user_vectors")
@@ -31,7 +25,8 @@ def test_a_warm_start_alternates_from_the_stored_movies_and_is_saved(spark, any_
     for _ in range(10):
         users = brute_force.ridge(ratings, USER, movies)
         movies = brute_force.ridge(ratings, MOVIE, users)
-    user_rows, movie_rows = brute_force.vector_rows(ratings, USER, users), brute_force.vector_rows(ratings, MOVIE, movies)
+    user_rows = brute_force.vector_rows(ratings, USER, users)
+    movie_rows = brute_force.vector_rows(ratings, MOVIE, movies)
     expected = [("user", *row) for row in user_rows] + [("movie", *row) for row in movie_rows]
     assert_same_rows(recommender.als_warm_start(spark, any_dir, str(tmp_path)), expected)
     assert_same_rows(FactorModel.load(spark, str(tmp_path)).users, user_rows)
@@ -41,7 +36,8 @@ def test_a_warm_start_needs_no_broadcast(spark, awkward_dir, no_broadcast):
     ratings, movies = ratings_of_stored_movies(awkward_dir)
     movies = brute_force.ridge(ratings, MOVIE, brute_force.ridge(ratings, USER, movies, reg=0.3), reg=0.3)
     tables = [load_table(spark, awkward_dir, name) for name in ("ratings", "movie_vectors")]
-    assert_same_rows(continue_als(*tables, iterations=1, reg=0.3).movies, brute_force.vector_rows(ratings, MOVIE, movies))
+    model = continue_als(*tables, iterations=1, reg=0.3)
+    assert_same_rows(model.movies, brute_force.vector_rows(ratings, MOVIE, movies))
 
 
 def test_biases_alternate_from_zero_movies_first(spark, any_dir):

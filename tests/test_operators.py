@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastetrail.operators.draws import with_draw
 from tastetrail.operators.frames import small_frame
 from tastetrail.operators.grids import fill_hours
-from tastetrail.operators.joins import fits_broadcast, join_on_suffix, lookup
+from tastetrail.operators.joins import Lookup, fits_broadcast, join_on_suffix
 from tastetrail.operators.order_stats import values_at_percents, with_percent_rank
 from tastetrail.operators.ranking import number_rows, top_with_others
 from tastetrail.operators.sessions import event_spans, join_spans
@@ -53,13 +53,17 @@ def test_broadcasts_are_limited_by_measured_size(spark, set_conf):
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, no_broadcast, how):
     rows = skewed.union(small_frame(spark, [(None,)], "key bigint"))
     table = spark.range(6000).select((F.col("id") % 4000).alias("key"), F.col("id").alias("value"))
-    assert_same_rows(lookup(rows, table, "key", how, hot_rows=1000), rows.join(table, "key", how))
+    salted = Lookup.measure(rows, table, "key", hot_rows=1000)
+    assert salted.hot_keys == [0]
+    assert_same_rows(salted.join(rows, table, how), rows.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_identical_rows(spark, skewed, no_broadcast):
-    table = spark.range(6000).toDF("key")
-    assert largest_partition(skewed.join(table, "key")) > N_SKEWED / 3
-    assert largest_partition(lookup(skewed, table, "key", hot_rows=1000)) < N_SKEWED / 4
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"], ids=["a value", "null"])
+def test_a_salted_lookup_spreads_identical_rows(spark, skewed, no_broadcast, key):
+    rows, table = skewed.selectExpr(f"{key} AS key"), spark.range(6000).selectExpr("id AS key", "id AS value")
+    assert largest_partition(rows.join(table, "key", "left")) > N_SKEWED / 3
+    salted = Lookup.measure(rows, table, "key", hot_rows=1000)
+    assert largest_partition(salted.join(rows, table, "left")) < N_SKEWED / 4
 
 
 def test_suffixes_are_literal_and_may_overlap(spark):
@@ -91,10 +95,9 @@ def test_percent_ranks_and_cutoffs_equal_those_of_a_whole_table_window(spark, va
     rows = small_frame(spark, zip(values), "ts bigint").repartition(3)
     expected = rows.withColumn("pct_rank", F.percent_rank().over(Window.orderBy("ts"))).collect()
     assert_same_rows(with_percent_rank(rows, "ts"), expected, tolerance=0)
-    percents = [0, 50, 65, 80, 100]
-    assert values_at_percents(rows, "ts", percents, bits=4) == {
-        pct: max((ts for ts, rank in expected if ts is not None and rank <= pct / 100), default=None) for pct in percents
-    }
+    percents, ranked = [0, 50, 65, 80, 100], [row for row in expected if row.ts is not None]
+    cutoffs = {pct: max((ts for ts, rank in ranked if rank <= pct / 100), default=None) for pct in percents}
+    assert values_at_percents(rows, "ts", percents, bits=4) == cutoffs
 
 
 def test_percent_ranks_spread_a_very_common_value(skewed):
@@ -115,7 +118,8 @@ def test_sessions_end_only_after_more_than_the_gap(spark):
 
 def test_a_grid_fills_inner_days_and_no_outer_ones(spark):
     counts = [("g", date(2024, 2, 28), 0, 5), ("g", date(2024, 3, 1), 23, 7)]
-    grid = fill_hours(small_frame(spark, counts, "grp string, day date, hour int, n bigint"), ["grp"], "day", "n").collect()
+    sparse = small_frame(spark, counts, "grp string, day date, hour int, n bigint")
+    grid = fill_hours(sparse, ["grp"], "day", "n").collect()
     assert len({(row.day, row.hour) for row in grid}) == len(grid) == 72
     assert_same_rows([row for row in grid if row.n], counts)
 
@@ -144,6 +148,7 @@ def test_sketches_stay_accurate_far_beyond_their_size(spark):
     quantiles = estimate_quantiles(rows, [], "id", [0.5, 0.99]).first()
     assert quantiles.n_rows == n
     assert [(value - first) / n for value in quantiles.quantiles] == pytest.approx([0.5, 0.99], abs=0.001)
-    estimate, size = distinct_sketches(rows, [], "id").select(F.hll_sketch_estimate("sketch"), F.length("sketch")).first()
+    sketch = distinct_sketches(rows, [], "id")
+    estimate, size = sketch.select(F.hll_sketch_estimate("sketch"), F.length("sketch")).first()
     assert estimate == pytest.approx(n, rel=0.03)
     assert size < 17_000

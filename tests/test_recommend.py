@@ -19,11 +19,11 @@ def stored_tables(data_dir):
 
 
 def in_spark(spark, users, movies, seen):
-    frames = [
-        small_frame(spark, [(key, vector.tolist()) for key, vector in side.items()], f"{name} bigint, features array<double>")
-        for name, side in (("user_id", users), ("item_id", movies))
-    ]
-    return FactorModel.of(*frames), small_frame(spark, seen, "user_id bigint, item_id bigint")
+    def frame(vectors, key):
+        return small_frame(spark, vectors.items(), f"{key} bigint, features array<double>")
+
+    model = FactorModel.of(frame(users, "user_id"), frame(movies, "item_id"))
+    return model, small_frame(spark, seen, "user_id bigint, item_id bigint")
 
 
 def assert_near_best(result, users, movies, seen):

@@ -11,7 +11,7 @@ from tastetrail.operators.frames import small_frame
 from tastetrail.sources.catalog import load_table
 from tastetrail.sources.csv import MOVIES_CSV, RATINGS_CSV, read_csv, write_csv
 from tastetrail.sources.filesystem import Folder
-from tastetrail.sources.tables import DatedTable, KeyedTable, StoredTable, adding_up, publish, read_published
+from tastetrail.sources.tables import DatedTable, KeyedTable, StoredTable, publish, read_published
 from tastetrail.sources.text import log_inbox
 from tests.compare import assert_same_rows
 from tests.made_up import DAMAGED_LINES, write_lines
@@ -84,7 +84,7 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
 
 def test_a_keyed_table_is_rewritten_only_after_updates_pile_up(spark, tmp_path):
     def merge(n_keys, batch_id):
-        table = KeyedTable(spark, tmp_path, COUNTS, adding_up(["key"]))
+        table = KeyedTable(spark, tmp_path, COUNTS, ["key"])
         table.merge(spark.range(n_keys).select(F.xxhash64("id").alias("key"), F.lit(1).alias("n")), batch_id)
         return table
 
@@ -102,7 +102,7 @@ def test_a_keyed_table_is_rewritten_only_after_updates_pile_up(spark, tmp_path):
 
 def test_a_dated_table_leaves_other_dates_files_alone(spark, tmp_path):
     first, second, schema = date(2024, 3, 1), date(2024, 3, 2), "day date, n bigint"
-    table = DatedTable(spark, tmp_path, schema, "day", adding_up(["day"]))
+    table = DatedTable(spark, tmp_path, schema, "day", lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
     table.merge(small_frame(spark, [(first, 1), (second, 1)], schema))
     untouched = table.current_folders()[0]
     table.merge(small_frame(spark, [(second, 5)], schema))

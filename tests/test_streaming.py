@@ -16,7 +16,7 @@ from tastetrail.sources.text import log_inbox
 from tastetrail.streaming.ratings import LatestRatings, MonthlyModelErrors, SegmentGenres, UserVectors
 from tastetrail.streaming.traffic import HostLeaderboard, HostSessions, HourlyGroupRequests, LogIngest
 from tests import brute_force
-from tests.brute_force import MOVIE, USER
+from tests.brute_force import USER
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import log_line, write_lines, write_parquet
 
@@ -66,10 +66,10 @@ def test_ingest_stores_or_quarantines_each_line_once(spark, awkward_dir, tmp_pat
     job.catch_up(log_inbox(spark, tmp_path / "inbox").stream())
 
     readable = "host <> '' AND time IS NOT NULL"
-    stored = run_sql(awkward_dir, f"WITH {PARSED_LOG} SELECT host, time, request, status, bytes FROM parsed WHERE {readable}")
-    assert_same_rows(job.requests().drop("log_file"), stored)
-    set_aside = f"WITH {PARSED_LOG} SELECT if(host = '', 'no_host', 'no_time'), raw_line FROM parsed WHERE NOT ({readable})"
-    assert_same_rows(job.quarantine().drop("log_file"), run_sql(awkward_dir, set_aside))
+    stored = f"SELECT host, time, request, status, bytes FROM parsed WHERE {readable}"
+    set_aside = f"SELECT if(host = '', 'no_host', 'no_time'), raw_line FROM parsed WHERE NOT ({readable})"
+    assert_same_rows(job.requests().drop("log_file"), run_sql(awkward_dir, f"WITH {PARSED_LOG} {stored}"))
+    assert_same_rows(job.quarantine().drop("log_file"), run_sql(awkward_dir, f"WITH {PARSED_LOG} {set_aside}"))
     per_file = job.result().groupBy("log_file").sum("n_lines")
     assert_same_rows(per_file, [("0.gz", len(lines[0::2])), ("1.gz", len(lines[1::2]))])
 
@@ -98,7 +98,8 @@ def test_a_late_line_joins_sessions_that_end_days_apart(spark, tmp_path):
         job.merge_batch(small_frame(spark, lines, SCHEMAS["access_log"]), batch_id)
 
     job = HostSessions(spark, tmp_path)
-    three_days = [f"0{day}/Mar/2024:{hour:02d}:{minute}:00" for day in (2, 3, 4) for hour in range(24) for minute in (20, 50)]
+    clocks = [f"{hour:02d}:{minute}:00" for hour in range(24) for minute in (20, 50)]
+    three_days = [f"0{day}/Mar/2024:{clock}" for day in (2, 3, 4) for clock in clocks]
     merge(0, ["01/Mar/2024:23:40:00", *three_days])
     assert job.result().count() == 2
     merge(1, ["02/Mar/2024:00:05:00"])
@@ -129,8 +130,7 @@ def test_monthly_model_errors(feed, data):
 
 
 def test_user_vectors(feed, data):
-    movies = brute_force.read_vectors(data.data_dir, "movie_vectors")
-    ratings = [row for row in brute_force.usable(brute_force.read_rows(data.data_dir, "ratings")) if row[MOVIE] in movies]
+    ratings, movies = brute_force.ratings_of_stored_movies(data.data_dir)
     expected = brute_force.vector_rows(ratings, USER, brute_force.ridge(ratings, USER, movies))
     assert_same_rows(feed("ratings", UserVectors, data.table("movie_vectors")), expected)
 

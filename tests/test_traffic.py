@@ -34,7 +34,8 @@ def test_hosts_are_ranked_before_they_are_shortened(spark, universities):
     requests = requests_of(spark, map(log_line, ["a.x.edu"] * 3 + ["b.x.edu"] * 3 + ["a.y.edu"] * 4))
     hosts, only_us = groups.host_counts(requests, universities), universities.where("grp = 'US'")
     by_host = groups.top_hosts_with_others(hosts, only_us).select("pos", "legend")
-    assert_same_rows(by_host, [(1, "y.edu - 40.00%"), (2, "x.edu - 30.00%"), (3, "x.edu - 30.00%"), (10, "Others - 0.00%")])
+    legends = {1: "y.edu - 40.00%", 2: "x.edu - 30.00%", 3: "x.edu - 30.00%", 10: "Others - 0.00%"}
+    assert_same_rows(by_host, legends.items())
     by_domain = groups.top_institutions_with_others(hosts, only_us).select("pos", "domain", "hosts", "requests")
     assert_same_rows(by_domain, [(1, "x.edu", 2, 6), (2, "y.edu", 1, 4), (10, "Others", 0, 0)])
     assert_same_rows(heatmaps.leading_domains(hosts), [("US", "y.edu")])
