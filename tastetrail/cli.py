@@ -21,25 +21,16 @@ from tastetrail.sources.catalog import stream_table
 from tastetrail.sources.csv import MOVIES_CSV, RATINGS_CSV
 from tastetrail.sources.tables import publish
 from tastetrail.sources.text import csv_inbox, log_inbox
+from tastetrail.streaming.job import StreamJob
 from tastetrail.streaming.ratings import LatestRatings, MonthlyModelErrors, SegmentGenres, UserVectors
 from tastetrail.streaming.traffic import HostLeaderboard, HostSessions, HourlyGroupRequests, LogIngest
 from tastetrail.traffic.activity import field_coverage_by_date
+from tastetrail.traffic.groups import university_groups
 
 CSV_LAYOUTS = {"ratings": RATINGS_CSV, "movies": MOVIES_CSV}
 
-# How each streaming job is set up from the static tables and its output folder.
-LOG_STREAMS = {
-    "log-ingest": lambda data, output: LogIngest(data.spark, output),
-    "group-hourly": lambda data, output: HourlyGroupRequests(data.spark, output, data.groups()),
-    "top-domains": lambda data, output: HostLeaderboard(data.spark, output, data.groups()),
-    "host-sessions": lambda data, output: HostSessions(data.spark, output),
-}
-RATING_STREAMS = {
-    "latest-ratings": lambda data, output: LatestRatings(data.spark, output),
-    "model-errors": lambda data, output: MonthlyModelErrors(data.spark, output, data.stored_model()),
-    "user-vectors": lambda data, output: UserVectors(data.spark, output, data.table("movie_vectors")),
-    "segment-genres": lambda data, output: SegmentGenres(data.spark, output, data.stored_segments(), data.movies()),
-}
+LOG_STREAMS = ["log-ingest", "group-hourly", "top-domains", "host-sessions"]
+RATING_STREAMS = ["latest-ratings", "model-errors", "user-vectors", "segment-genres"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -95,11 +86,32 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         stream = log_inbox(spark, args.inbox).stream(args.files_per_batch)
     else:
         stream = stream_table(spark, args.inbox, "ratings", args.files_per_batch)
-    job = (LOG_STREAMS | RATING_STREAMS)[args.job](Inputs(spark, args.data_dir), args.output)
+    job = _stream_job(spark, args.job, args.output, Inputs(spark, args.data_dir) if args.data_dir else None)
     job.start(stream, args.interval).awaitTermination()
     return job.result()
 
 
+def _stream_job(spark: SparkSession, name: str, output: str, data: Inputs | None) -> StreamJob:
+    match name:
+        case "log-ingest":
+            return LogIngest(spark, output)
+        case "host-sessions":
+            return HostSessions(spark, output)
+        case "latest-ratings":
+            return LatestRatings(spark, output)
+        case "group-hourly":
+            return HourlyGroupRequests(spark, output, data.groups() if data else university_groups(spark))
+        case "top-domains":
+            return HostLeaderboard(spark, output, data.groups() if data else university_groups(spark))
+        case "model-errors" if data:
+            return MonthlyModelErrors(spark, output, data.stored_model())
+        case "user-vectors" if data:
+            return UserVectors(spark, output, data.table("movie_vectors"))
+        case "segment-genres" if data:
+            return SegmentGenres(spark, output, data.stored_segments(), data.movies())
+    raise SystemExit(f"The {name} stream needs the stored model: give its folder with --data-dir.")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -129,8 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-log", _merge_log, "inbox", "table")
     merge = command("merge-ratings", _merge_ratings, "inbox", "table")
     merge.add_argument("--history", help="a Parquet table of ratings to merge first")
-    stream = command("stream", _stream, "inbox", "output", job=[*LOG_STREAMS, *RATING_STREAMS])
-    stream.add_argument("--data-dir", default=".", help="the folder of the static tables that the job needs")
+    stream = command("stream", _stream, "inbox", "output", job=LOG_STREAMS + RATING_STREAMS)
+    stream.add_argument("--data-dir", help="the folder of the stored model, or of other host groups than the default")
     stream.add_argument("--interval", help="keep running and look for input this often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
     query = command("query", _query, "data_dir", name=list(all_queries()))

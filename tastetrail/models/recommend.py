@@ -27,6 +27,7 @@ MOVIES_PER_TILE = 50_000
 MIN_USERS_PER_TILE = 500
 # Scores are computed in slices that stay within the processor's cache.
 SCORES_PER_SLICE = 250_000
+# Groups of movies whose maxima set the bar for a list, per place in it, and how far below the bar to look.
 GROUPS_PER_PLACE = 16
 ROUNDING_MARGIN = 1e-12
 
@@ -54,6 +55,7 @@ def top_movies(
     movies = model.movies.select("item_id", "features", _block_of("item_id", movie_blocks, "movie_block"))
     users = with_seen(users, seen, movies.select("item_id", "movie_block"))
     if user_blocks > cores:
+        # Making a copy of the movies for every user block is then too much for the few tasks that read them.
         movies = movies.repartition(cores, "item_id")
     movies = movies.select("*", _all_blocks(user_blocks, "user_block"))
 
@@ -66,7 +68,7 @@ def top_movies(
 def with_seen(users: DataFrame, seen: DataFrame | None, catalogue: DataFrame) -> DataFrame:
     """Add ``seen``, the user's distinct movies from ``catalogue``, per value of its other columns.
 
-    So a list is never longer than one block of the catalogue, however often its user has rated.
+    However often a user has rated, a list is never longer than the catalogue, or that block of it.
     """
     if seen is None:
         return users.withColumn("seen", F.lit(None).cast("array<bigint>"))

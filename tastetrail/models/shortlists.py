@@ -31,7 +31,7 @@ MAX_ANCHORS = 1_024
 CALIBRATION_USERS = 1_000
 TARGET_RECALL = 0.95
 # The first shortlists hold this many times the square root of the number of movies.
-FIRST_LENGTH_FACTOR = 12
+FIRST_LENGTH_FACTOR = 5
 
 
 def approximate_top_movies(
@@ -93,6 +93,7 @@ def _score_shortlists(
     parts = checkpoint(users.groupBy("anchor").agg(F.ceil(F.count("*") / USERS_PER_TILE).alias("n_parts")))
     # One row per anchor, of which there are at most MAX_ANCHORS.
     parts = F.broadcast(parts)
+    # The odd stride sends the parts of one anchor to different tasks.
     tile = (F.col("part") * (MAX_ANCHORS + 1) + F.col("anchor")).cast("int")
     followers = users.join(parts, "anchor").withColumn("part", F.pmod(F.xxhash64("user_id"), "n_parts"))
     followers = with_seen(followers.withColumn("tile", tile), seen, model.movies.select("item_id"))

@@ -27,11 +27,13 @@ class TimeSplits:
 
     cutoffs: Mapping[int, int | None]
 
+    def __post_init__(self):
+        if not self.cutoffs or not all(0 <= pct < 100 for pct in self.cutoffs):
+            raise ValueError(f"Train percentages must lie from 0 to 99, not {self.percents}.")
+
     @classmethod
     def of(cls, ratings: DataFrame, percents: Sequence[int] = TRAIN_PERCENTS) -> "TimeSplits":
         """Split exactly: a row trains if its percent rank by ``ts`` is at most the percentage."""
-        if not percents or not all(0 <= pct < 100 for pct in percents):
-            raise ValueError(f"Train percentages must lie from 0 to 99, not {percents!r}.")
         return cls(values_at_percents(ratings, "ts", percents))
 
     @classmethod

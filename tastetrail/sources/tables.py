@@ -55,8 +55,11 @@ class StoredTable:
         self._commit(self._head(), rows, batch_id, folders=[self._write(rows, partition_by)], pending=[])
 
     def has_batch(self, batch_id: int | None) -> bool:
-        """Whether a stream's batch is already part of the table, as after a restart."""
-        return batch_id is not None and batch_id <= self._head().last_batch
+        """Whether a stream's batch is already part of the table. After a restart, only the last one can be."""
+        last_batch = self._head().last_batch
+        if batch_id is not None and batch_id < last_batch:
+            raise ValueError(f"{self._root.path} is at batch {last_batch}; the stream's checkpoint is not its own.")
+        return batch_id == last_batch
 
     def current_folders(self) -> list[str]:
         """Where the table's Parquet files are now."""

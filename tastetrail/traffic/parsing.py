@@ -5,6 +5,8 @@ The analyses in this package take *requests*: rows with some of ``host``, ``time
 fields that an analysis uses.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,8 @@ REQUEST_COLUMNS = ["host", "time", "request", "status", "bytes"]
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``host``, ``ts_text``, ``request``, ``status``, ``bytes`` and ``time``, keeping every line."""
-    line = F.col("raw_line")
-    fields = {
-        "host": logs.host(line),
-        "ts_text": logs.timestamp_text(line),
-        "request": logs.request(line),
-        "status": to_integer(logs.status_token(line), "int"),
-        "bytes": to_integer(logs.bytes_token(line), "bigint"),
-    }
-    return lines.withColumns(fields).withColumn("time", logs.wall_clock_time(F.col("ts_text")))
+    fields, time = _field_expressions()
+    return lines.withColumns(fields).withColumn("time", time)
 
 
 def dated(requests: DataFrame) -> DataFrame:
@@ -46,3 +41,17 @@ def time_span() -> list[Column]:
 def request_count(requests: DataFrame) -> Column:
     """Count requests. In a rollup, a ``requests`` column says how many each row stands for."""
     return (F.sum("requests") if "requests" in requests.columns else F.count("*")).alias("requests")
+
+
+@cache
+def _field_expressions() -> tuple[dict[str, Column], Column]:
+    """Built once: it takes hundreds of calls into the JVM, and a stream parses every batch."""
+    line = F.col("raw_line")
+    fields = {
+        "host": logs.host(line),
+        "ts_text": logs.timestamp_text(line),
+        "request": logs.request(line),
+        "status": to_integer(logs.status_token(line), "int"),
+        "bytes": to_integer(logs.bytes_token(line), "bigint"),
+    }
+    return fields, logs.wall_clock_time(F.col("ts_text"))

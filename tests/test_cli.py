@@ -35,6 +35,7 @@ def test_a_query_can_be_published(spark, run, typical_dir, tmp_path):
         (["load-log"], "2024-03-05"),
         (["merge-log"], "a.x.edu"),
         (["stream", "log-ingest"], "stored"),
+        (["stream", "top-domains"], "a.x.edu"),
     ],
 )
 def test_log_commands(run, tmp_path, words, printed):
@@ -52,3 +53,5 @@ def test_a_stream_finds_its_static_tables(run, awkward_dir, tmp_path):
     write_parquet(tmp_path / "inbox/a.parquet", "ratings", [(2, 3, 4.0, 0)])
     printed = run("stream", "model-errors", tmp_path / "inbox", tmp_path / "output", "--data-dir", awkward_dir)
     assert "1970-01-01" in printed
+    with pytest.raises(SystemExit, match="--data-dir"):
+        run("stream", "model-errors", tmp_path / "inbox", tmp_path / "output")

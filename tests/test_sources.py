@@ -98,6 +98,8 @@ def test_a_keyed_table_is_rewritten_only_after_updates_pile_up(spark, tmp_path):
     table.compact()
     assert_same_rows(read_published(spark, tmp_path).groupBy("n").count(), expected)
     assert table.has_batch(4) and not table.has_batch(5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        merge(1, batch_id=0)
 
 
 def test_a_dated_table_leaves_other_dates_files_alone(spark, tmp_path):
