@@ -71,7 +71,8 @@ def fit_centers(users: DataFrame, k: int = N_CLUSTERS, seed: int = DEFAULT_SEED)
     # The random start samples by partition and position, so both are made to follow from the ids.
     laid_out = users.repartition(_partition_count(n_users), "user_id").sortWithinPartitions("user_id")
     points = checkpoint(laid_out.select(array_to_vector("features").alias("features")))
-    fitted = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+    # MLlib's block solver fails when there are fewer distinct vectors than clusters.
+    fitted = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row").fit(points)
     vectors = np.array(fitted.clusterCenters())
     return Centers(np.arange(len(vectors), dtype=np.int64), vectors)
 

@@ -1,5 +1,7 @@
 """Every ready-made query that has a DuckDB statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastetrail.plans import QUERY_MODULES, ratings, recommender, segments, traffic
@@ -17,9 +19,22 @@ def each(*queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
-@each(*STATEMENTS)
-def test_query_matches_its_statement(spark, any_dir, query):
-    assert_matches_sql(query(spark, any_dir), STATEMENTS[query], any_dir)
+def check(spark, query, data_dir):
+    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+@pytest.fixture(scope="class")
+def outcomes(spark, any_dir):
+    """The comparisons for one folder. Each keeps only a core or two busy, so they run side by side."""
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(check, spark, query, any_dir) for query in STATEMENTS}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @each(*STATEMENTS)
+    def test_matches_its_statement(self, outcomes, query):
+        outcomes[query].result()
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -32,10 +47,10 @@ def test_query_matches_its_statement(spark, any_dir, query):
     segments.segment_genre_report,
 )
 def test_when_nothing_fits_a_broadcast(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+    check(spark, query, awkward_dir)
 
 
 @each(traffic.with_event_time, traffic.top_domains_with_others, traffic.host_sessions, ratings.infer_csv_types)
 def test_without_ansi_mode(spark, set_conf, awkward_dir, query):
     set_conf("spark.sql.ansi.enabled", "false")
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+    check(spark, query, awkward_dir)
