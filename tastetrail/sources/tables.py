@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,6 +125,8 @@ class KeyedTable(StoredTable):
     ):
         super().__init__(spark, path, schema)
         self._keys, self._combine = list(keys), combine or self._add_up
+        # A data folder never changes, so it is measured only once.
+        self._size = cache(self._root.size)
 
     def read(self) -> DataFrame:
         head = self._head()
@@ -160,7 +163,7 @@ class KeyedTable(StoredTable):
             self.replace(self.read())
 
     def _has_piled_up(self, head: Commit) -> bool:
-        settled_bytes, pending_bytes = (sum(map(self._root.size, folders)) for folders in (head.folders, head.pending))
+        settled_bytes, pending_bytes = (sum(map(self._size, folders)) for folders in (head.folders, head.pending))
         return len(head.pending) >= MAX_PENDING_FOLDERS or pending_bytes > MAX_PENDING_SHARE * settled_bytes
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
