@@ -114,7 +114,14 @@ def _stream_job(spark: SparkSession, name: str, output: str, data: Inputs | None
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    options = {}
+    for flag, parameter, value in (("--save", "output", args.save), ("--seed", "seed", args.seed)):
+        if value is not None:
+            if parameter not in inspect.signature(query).parameters:
+                raise SystemExit(f"{args.name} does not take {flag}.")
+            options[parameter] = value
+    result = query(spark, args.data_dir, **options)
     return publish(result, args.output) if args.output else result
 
 
@@ -147,5 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
     query = command("query", _query, "data_dir", name=list(all_queries()))
     query.add_argument("--output", help="publish the result as a table here")
+    query.add_argument("--save", help="keep the model, centers, splits or sketches that the query stores here")
+    query.add_argument("--seed", type=int, help="the seed of a query that fits a model")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

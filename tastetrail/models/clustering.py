@@ -23,6 +23,7 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 # Every task holds all centers, here as in MLlib.
 MAX_CENTERS = 100_000
+MAX_USERS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -184,5 +185,5 @@ def _sq_distances(vectors: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarr
 
 
 def _partition_count(n_users: int) -> int:
-    """One partition for up to ten thousand users, and some three hundred for a billion."""
-    return math.ceil(math.sqrt(n_users) / 100)
+    """Enough partitions to share out a modest table, and to keep those of a large one small."""
+    return math.ceil(max(math.sqrt(n_users) / 100, n_users / MAX_USERS_PER_PARTITION))

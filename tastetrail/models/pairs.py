@@ -20,7 +20,7 @@ def pair_totals(ratings: DataFrame) -> DataFrame:
 
 @contextmanager
 def held_by_user(pairs: DataFrame) -> Iterator[DataFrame]:
-    """Cache pairs partitioned by user, so that an iteration's per-user sums and joins need no shuffle."""
+    """Cache pairs partitioned by user, so that no iteration has to shuffle them for its per-user sums and joins."""
     pairs = checkpoint(pairs)
     partitions = min(shuffle_partitions(pairs.sparkSession), pairs.count() // MIN_PAIRS_PER_PARTITION + 1)
     with cached(pairs.repartition(partitions, "user_id").sortWithinPartitions("user_id")) as held:

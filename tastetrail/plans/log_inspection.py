@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.functions import logs
 from tastetrail.functions.measures import percent, share_label
-from tastetrail.operators.frames import union_all, where_present
+from tastetrail.operators.frames import compute_once, union_all, where_present
 from tastetrail.operators.joins import lookup
 from tastetrail.operators.ranking import or_others
 from tastetrail.plans.inputs import Inputs
@@ -185,7 +185,8 @@ SELECT grp, host, time, request, status, bytes FROM parsed JOIN host_groups ON e
 
 def requests_like(spark: SparkSession, data_dir: str, pattern: str = "%.ac.__") -> DataFrame:
     """The requests of the hosts that match a ``LIKE`` pattern; by default, academic hosts of any country."""
-    return Inputs(spark, data_dir).requests().where(F.col("host").like(pattern)).select(REQUEST_COLUMNS)
+    requests = compute_once(Inputs(spark, data_dir).requests(), "host")
+    return requests.where(F.col("host").like(pattern)).select(REQUEST_COLUMNS)
 
 
 REQUESTS_LIKE_SQL = f"WITH {PARSED_LOG} SELECT host, time, request, status, bytes FROM parsed WHERE host LIKE '%.ac.__'"
@@ -205,7 +206,7 @@ def busiest_host_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of the hosts that lead a group."""
     data = Inputs(spark, data_dir)
     busiest = checkpoint(groups.top_hosts(data.host_counts(), 1).select("host"))
-    return lookup(data.requests(), busiest, "host", "left_semi").select(REQUEST_COLUMNS)
+    return lookup(compute_once(data.requests(), "host"), busiest, "host", "left_semi").select(REQUEST_COLUMNS)
 
 
 BUSIEST_HOST_REQUESTS_SQL = f"""

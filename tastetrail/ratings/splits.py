@@ -12,6 +12,7 @@ from tastetrail.operators.ranking import top_k
 from tastetrail.operators.sketches import estimate_quantiles
 from tastetrail.sources.catalog import RATING_COLUMNS
 
+# The shares of the ratings that a study trains on, and the one that a single model uses.
 TRAIN_PERCENTS = (50, 65, 80)
 MAIN_TRAIN_PERCENT = 80
 SIDES = ("train", "test")

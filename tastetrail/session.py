@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -70,8 +70,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the ``with`` block, then release them."""
-    if rows.is_cached:
+    """Cache rows for the actions inside the ``with`` block, then release them, unless they were cached before."""
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     try:

@@ -151,11 +151,11 @@ class KeyedTable(StoredTable):
         if self.has_batch(batch_id):
             return
         head = self._head()
+        rows = rows.to(StructType.fromDDL(head.schema))
         if not head.folders or self._has_piled_up(head):
             self.replace(self._combine(self._scan(head.folders + head.pending).unionByName(rows)), batch_id=batch_id)
         else:
-            changes = self._combine(rows)
-            self._commit(head, changes, batch_id, pending=[*head.pending, self._write(changes)])
+            self._commit(head, rows, batch_id, pending=[*head.pending, self._write(self._combine(rows))])
 
     def compact(self) -> None:
         """Fold in the pending rows now, which leaves plain Parquet files with one row per key."""

@@ -5,6 +5,7 @@ import pytest
 from tastetrail.cli import main
 from tastetrail.plans import all_queries
 from tastetrail.sources.tables import read_published
+from tastetrail.traffic.estimates import visitors_by_period
 from tests.made_up import log_line, write_lines, write_parquet
 
 
@@ -28,6 +29,13 @@ def test_a_query_can_be_published(spark, run, typical_dir, tmp_path):
     assert read_published(spark, tmp_path).count() == 3
 
 
+def test_what_a_query_stores_can_be_kept(spark, run, awkward_dir, tmp_path):
+    run("query", "approx_distinct_hosts", awkward_dir, "--save", tmp_path)
+    assert not visitors_by_period(read_published(spark, tmp_path)).where("period = 'all'").isEmpty()
+    with pytest.raises(SystemExit, match="--save"):
+        run("query", "rank_hosts", awkward_dir, "--save", tmp_path)
+
+
 @pytest.mark.parametrize(
     ("words", "printed"),
     [

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.models.recommend import top_movies
-from tastetrail.plans import ratings, recommender, traffic
+from tastetrail.plans import log_inspection, ratings, recommender, traffic
 from tastetrail.plans.inputs import Inputs
 
 ONE_PASS_LOG_QUERIES = [
@@ -21,6 +21,7 @@ ONE_PASS_LOG_QUERIES = [
     traffic.host_sessions,
     traffic.log_sql_status_summary,
     traffic.log_quality_audit,
+    log_inspection.requests_like,
 ]
 
 

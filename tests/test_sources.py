@@ -102,6 +102,14 @@ def test_a_keyed_table_is_rewritten_only_after_updates_pile_up(spark, tmp_path):
         merge(1, batch_id=0)
 
 
+def test_a_keyed_table_keeps_its_types_when_given_narrower_ones(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, COUNTS, ["key"])
+    for _ in range(2):
+        table.merge(small_frame(spark, [(1, 7)], "n int, key int"))
+    assert table.read().dtypes == [("key", "bigint"), ("n", "bigint")]
+    assert table.read().collect() == [(7, 2)]
+
+
 def test_a_dated_table_leaves_other_dates_files_alone(spark, tmp_path):
     first, second, schema = date(2024, 3, 1), date(2024, 3, 2), "day date, n bigint"
     table = DatedTable(spark, tmp_path, schema, "day", lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))

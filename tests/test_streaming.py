@@ -1,4 +1,7 @@
-"""Streams give the batch answer whatever the order of arrival, across stops and crashes."""
+"""Streams give the batch answer whatever the order of arrival, across stops and crashes.
+
+All lines are made up for the tests.
+"""
 
 import random
 from datetime import datetime
