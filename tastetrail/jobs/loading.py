@@ -27,10 +27,12 @@ class CsvLoad(NamedTuple):
 def load_access_log(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Store every log line as a typed request, divided by ``log_date``, which is null without a time.
 
-    A log file holds few dates, so rows are written where they are parsed, without a shuffle.
+    Rows are rebalanced by date before they are written. Otherwise every task would leave a tiny
+    file for each date of its few late lines; and unlike a repartition, this splits a busy date.
     """
     requests = parse_lines(log_inbox(spark, inbox).read()).select(REQUEST_COLUMNS)
-    return publish(requests.withColumn("log_date", F.col("time").cast("date")), output, ["log_date"])
+    by_date = requests.withColumn("log_date", F.col("time").cast("date")).hint("rebalance", "log_date")
+    return publish(by_date, output, ["log_date"])
 
 
 def load_csv(spark: SparkSession, inbox: str, output: str, layout: CsvLayout) -> CsvLoad:

@@ -47,7 +47,9 @@ def top_movies(
     Ties go to the lowest ``item_id``.
     """
     n_users, cores = model.users.count(), model.users.sparkSession.sparkContext.defaultParallelism
-    user_blocks = max(1, math.ceil(n_users / users_per_tile), min(cores, n_users // MIN_USERS_PER_TILE))
+    fewest_blocks = max(1, math.ceil(n_users / users_per_tile))
+    whole_waves = cores * math.ceil(fewest_blocks / cores)
+    user_blocks = max(fewest_blocks, min(whole_waves, n_users // MIN_USERS_PER_TILE))
     movie_blocks = max(1, math.ceil(model.movies.count() / movies_per_tile))
     users = model.users.select(
         "user_id", "features", _block_of("user_id", user_blocks, "user_block"), _all_blocks(movie_blocks, "movie_block")
