@@ -52,8 +52,8 @@ class StoredTable:
             raise ValueError(f"{self._root.path} has pending updates. Read it through its job, or compact it first.")
         return self._scan(head.folders)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> None:
-        self._commit(self._head(), rows, batch_id, folders=[self._write(rows, partition_by)], pending=[])
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._commit(self._head(), rows, None, folders=[self._write(rows, partition_by)], pending=[])
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's batch is already part of the table. After a restart, only the last one can be."""
@@ -75,15 +75,16 @@ class StoredTable:
 
     def _head(self) -> Commit:
         """The latest commit. They are numbered without gaps, so growing steps find it without a listing."""
-        number, step = self._known.number, 1
+        head = self._known
+        number, step = head.number, 1
         while step:
             if self._root.exists(_commit_file(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if number > self._known.number:
-            self._known = Commit(**json.loads(self._root.read_text(_commit_file(number))))
-        return self._known
+        if number > head.number:
+            head = self._known = Commit(**json.loads(self._root.read_text(_commit_file(number))))
+        return head
 
     def _scan(self, folders: Collection[str], schema: str | None = None) -> DataFrame:
         schema = schema or self._known.schema
@@ -153,14 +154,19 @@ class KeyedTable(StoredTable):
         head = self._head()
         rows = rows.to(StructType.fromDDL(head.schema))
         if not head.folders or self._has_piled_up(head):
-            self.replace(self._combine(self._scan(head.folders + head.pending).unionByName(rows)), batch_id=batch_id)
+            self._rewrite(head, rows, batch_id)
         else:
             self._commit(head, rows, batch_id, pending=[*head.pending, self._write(self._combine(rows))])
 
     def compact(self) -> None:
         """Fold in the pending rows now, which leaves plain Parquet files with one row per key."""
-        if self._head().pending:
-            self.replace(self.read())
+        head = self._head()
+        if head.pending:
+            self._rewrite(head, self._scan([]), None)
+
+    def _rewrite(self, head: Commit, rows: DataFrame, batch_id: int | None) -> None:
+        merged = self._combine(self._scan(head.folders + head.pending).unionByName(rows))
+        self._commit(head, rows, batch_id, folders=[self._write(merged)], pending=[])
 
     def _has_piled_up(self, head: Commit) -> bool:
         settled_bytes, pending_bytes = (sum(map(self._size, folders)) for folders in (head.folders, head.pending))

@@ -1,7 +1,8 @@
 """Text files, plain or compressed, as one row per line with the name of its delivery.
 
 A delivery is one file in the inbox. A large one can instead be a folder of part files, named in
-Spark's partition style: ``log_file=access-2024-03-05.gz/``. An inbox uses one layout throughout.
+Spark's partition style: ``log_file=access-2024-03-05.gz/``. An inbox uses one layout throughout,
+and one that is still empty is taken to receive single files.
 """
 
 from collections.abc import Sequence

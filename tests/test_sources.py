@@ -110,6 +110,17 @@ def test_a_keyed_table_keeps_its_types_when_given_narrower_ones(spark, tmp_path)
     assert table.read().collect() == [(7, 2)]
 
 
+def test_an_update_is_refused_if_another_writer_got_in_first(spark, tmp_path):
+    def combine_while_a_rival_commits(rows):
+        KeyedTable(spark, tmp_path, COUNTS, ["key"]).merge(small_frame(spark, [(2, 2)], COUNTS))
+        return rows
+
+    table = KeyedTable(spark, tmp_path, COUNTS, ["key"], combine_while_a_rival_commits)
+    with pytest.raises(FileExistsError):
+        table.merge(small_frame(spark, [(1, 1)], COUNTS))
+    assert table.read().collect() == [(2, 2)]
+
+
 def test_a_dated_table_leaves_other_dates_files_alone(spark, tmp_path):
     first, second, schema = date(2024, 3, 1), date(2024, 3, 2), "day date, n bigint"
     table = DatedTable(spark, tmp_path, schema, "day", lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))

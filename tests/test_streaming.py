@@ -4,6 +4,7 @@ All lines are made up for the tests.
 """
 
 import random
+import time
 from datetime import datetime
 
 import pytest
@@ -119,6 +120,22 @@ def test_latest_ratings(feed, data):
     assert_same_rows(feed("ratings", LatestRatings), run_sql(data.data_dir, expected))
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = LatestRatings(spark, tmp_path / "output")
+    query = job.start(stream_table(spark, str(tmp_path / "inbox"), "ratings"), interval="100 milliseconds")
+    try:
+        for number, (rating, ts) in enumerate([(2.0, 5), (5.0, 4)], 1):
+            # A delivery has to appear whole, so it is written beside the inbox first.
+            write_parquet(tmp_path / "next.parquet", "ratings", [(1, 1, rating, ts)])
+            (tmp_path / "next.parquet").rename(tmp_path / f"inbox/{number}.parquet")
+            deadline = time.monotonic() + 60
+            while job.result().collect() != [(1, 1, 2.0, 5, number)]:
+                assert query.isActive and time.monotonic() < deadline
+    finally:
+        query.stop()
+
+
 def test_monthly_model_errors(feed, data):
     expected = f"""
         WITH {STORED_MODEL},
