@@ -43,9 +43,20 @@ def no_broadcast(set_conf) -> None:
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def stored_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return stored_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    return stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
