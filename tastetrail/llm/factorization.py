@@ -4,11 +4,14 @@ The log-odds of an example are ``bias + sum(w[i]) + sum(dot(v[i], v[j]))``, over
 over their pairs. So two features can count for more, or for less, together than apart.
 """
 
+import math
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 
 STEPS = 400
+BATCH_EXAMPLES = 4_096
 STEP_SIZE = 0.15
 # Adam's decay rates for the gradient and for its square.
 DECAYS = (0.9, 0.99)
@@ -17,7 +20,7 @@ DROPOUT = 0.2
 
 
 class Examples(NamedTuple):
-    """Example ``rows[i]`` has feature ``features[i]``. There are ``size`` examples."""
+    """Example ``rows[i]`` has feature ``features[i]``. There are ``size`` examples, and ``rows`` ascends."""
 
     rows: np.ndarray
     features: np.ndarray
@@ -29,6 +32,12 @@ class Examples(NamedTuple):
     def sum_by_feature(self, per_example: np.ndarray, n_features: int) -> np.ndarray:
         return np.bincount(self.features, per_example[self.rows], n_features)
 
+    def thinned(self, batch: slice, draw: np.random.Generator) -> "Examples":
+        """A run of the examples, without a random share of their features."""
+        start, end = np.searchsorted(self.rows, [batch.start, batch.stop])
+        shown = start + np.flatnonzero(draw.random(end - start) >= DROPOUT)
+        return Examples(self.rows[shown] - batch.start, self.features[shown].astype(np.intp), batch.stop - batch.start)
+
 
 class FactorizationMachine(NamedTuple):
     """``weights`` has a number per feature, and ``factors`` a column."""
@@ -44,7 +53,7 @@ class FactorizationMachine(NamedTuple):
         """Minimise the summed log loss, plus ``l1`` times the absolute weights and ``l2 / 2`` the squared factors.
 
         Both labels carry half of the loss, however rare one is. The bias also sees half an example of
-        each, so it is finite for any labels, and 0 without any.
+        each, so it is finite for any labels, and 0 without any. The examples should be in a random order.
         """
         labels = labels.astype(int)
         counts = np.bincount(labels, minlength=2)
@@ -52,10 +61,11 @@ class FactorizationMachine(NamedTuple):
         draw = np.random.default_rng(seed)
         model = cls(np.array(prior), np.zeros(n_features), draw.normal(0, 0.01, (rank, n_features)))
         means, squares = ([np.zeros_like(values) for values in model] for _ in DECAYS)
-        for step in range(1, STEPS + 1):
-            shown = draw.random(len(examples.rows)) >= DROPOUT
-            thinned = Examples(examples.rows[shown], examples.features[shown], examples.size)
-            gradients = model._gradients(thinned, labels, importance, l1, l2)
+        n_batches = math.ceil(examples.size / BATCH_EXAMPLES)
+        for step, start in zip(range(1, STEPS + 1), cycle(range(n_batches))):
+            batch = slice(start * examples.size // n_batches, (start + 1) * examples.size // n_batches)
+            shown = examples.thinned(batch, draw)
+            gradients = model._gradients(shown, labels[batch], n_batches * importance[batch], l1, l2)
             size = STEP_SIZE * min(1, 2 - 2 * step / STEPS) * np.sqrt(1 - DECAYS[1] ** step) / (1 - DECAYS[0] ** step)
             for values, gradient, mean, square in zip(model, gradients, means, squares, strict=True):
                 mean += (1 - DECAYS[0]) * (gradient - mean)

@@ -27,13 +27,15 @@ class ToxicityConfig:
     """The fit sees a seeded sample of at most ``max_examples`` labels, and keeps at most ``max_terms`` terms.
 
     Those two bound what it gathers in one process. Terms are ranked by the G statistic of their
-    association with the label, and need ``min_evidence``; 10.83 is significance at 0.001. ``rank`` is the
-    length of a term's factors; 0 gives a linear model.
+    association with the label, and need ``min_evidence``; 10.83 is significance at 0.001. Among many examples
+    even a trifling association is significant, so a term must also change the odds by ``min_odds_ratio``,
+    up or down. ``rank`` is the length of a term's factors; 0 gives a linear model.
     """
 
     max_examples: int = 50_000
     max_terms: int = 2_000
     min_evidence: float = 10.83
+    min_odds_ratio: float = 2.0
     rank: int = 4
     l1: float = 0.3
     l2: float = 3.0
@@ -102,8 +104,13 @@ def _telling_terms(examples: DataFrame, config: ToxicityConfig) -> np.ndarray:
     with_term = _log_likelihood(F.col("toxic"), F.col("all"))
     without = _log_likelihood(n_toxic - F.col("toxic"), n_all - F.col("all"))
     evidence = 2 * (with_term + without - _log_likelihood(F.lit(n_toxic), F.lit(n_all)))
-    best = counts.where(evidence >= config.min_evidence).orderBy(evidence.desc(), "term").take(config.max_terms)
-    return np.array([row.term for row in best], np.int32)
+    effect = _log_odds(F.col("toxic"), F.col("all")) - _log_odds(n_toxic - F.col("toxic"), n_all - F.col("all"))
+    telling = counts.where((evidence >= config.min_evidence) & (F.exp(F.abs(effect)) >= config.min_odds_ratio))
+    return np.array([row.term for row in telling.orderBy(evidence.desc(), "term").take(config.max_terms)], np.int32)
+
+
+def _log_odds(toxic: Column, total: Column) -> Column:
+    return F.log((toxic + 0.5) / (total - toxic + 0.5))
 
 
 def _log_likelihood(toxic: Column, total: Column) -> Column:
