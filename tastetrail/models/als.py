@@ -1,34 +1,26 @@
-"""Explicit-feedback matrix factorisation with MLlib's ALS, for 64-bit ids and skewed ratings.
+"""Explicit-feedback matrix factorisation with MLlib's ALS, for 64-bit ids.
 
-MLlib takes 32-bit ids and solves each one in a single task. So every id is given its own 32-bit
-*slot*, and an id with very many ratings, such as a shared guest account, is given several. Its
-ratings are dealt out at random, all of them train, and its vector is the mean over its slots.
-Regularisation is per rating, so shares of that size have all but the same optimum as the whole.
+MLlib takes 32-bit ids, so every id is given one 32-bit *slot*. It solves each slot in a single task,
+which therefore holds all the ratings of that user or movie.
 """
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastetrail.functions.ratings import is_usable
 from tastetrail.models.factors import DEFAULT_SEED, FactorModel
-from tastetrail.operators.draws import with_draw
 from tastetrail.operators.joins import lookup_each
 from tastetrail.session import checkpoint, run_concurrently
 
-# An id is not split below so many ratings. A movie needs more, as the differences between its
-# slots carry over to users who rated little else.
-UNSPLIT_RATINGS = {"user_id": 100_000, "item_id": 2_000_000}
 RATINGS_PER_BLOCK_PAIR = 25_000
-# Slots are numbered in this many interleaved lanes. It is prime, so that an id's slots fall into different blocks.
+MAX_RATINGS_PER_BLOCK = 25_000_000
+# Slots are numbered in this many interleaved lanes, each by a task of its own.
 SLOT_LANES = 1021
 
-_SLOT_COLUMNS = ("first_slot", "n_slots")
-
 
 @dataclass(frozen=True, order=True)
 class AlsConfig:
@@ -49,30 +41,33 @@ STUDY_CONFIGS = {
 BASE_CONFIG = STUDY_CONFIGS[BASE_CONFIG_NAME]
 
 
+def block_count(n_ratings: int) -> int:
+    """Into how many blocks users and movies are cut by default. One task solves one block.
+
+    Every user block exchanges vectors with every movie block, so their number grows as a root, but
+    never so slowly that a block outgrows a task's memory.
+    """
+    return max(1, math.ceil(max(math.sqrt(n_ratings / RATINGS_PER_BLOCK_PAIR), n_ratings / MAX_RATINGS_PER_BLOCK)))
+
+
 class TrainingSet:
     """The usable ratings, laid out once for any number of fits.
 
-    The layout follows from the rows alone, not from their order or the cluster's size, so a seed
-    gives the same model everywhere.
+    The layout follows from the rows and the block counts alone, not from the rows' order or the cluster's
+    size, so a seed gives the same model everywhere. More blocks put more of a large cluster to work.
     """
 
-    def __init__(self, ratings: DataFrame, unsplit_ratings: Mapping[str, int] = UNSPLIT_RATINGS):
+    def __init__(self, ratings: DataFrame, user_blocks: int | None = None, movie_blocks: int | None = None):
         rows = ratings.where(is_usable()).select("user_id", "item_id", "rating")
         self.n_ratings, self.mean_rating = rows.agg(F.count("*"), F.avg("rating")).first()
-        # Every user block exchanges vectors with every movie block, so their number grows as a root.
-        self._blocks = max(1, math.ceil(math.sqrt(self.n_ratings / RATINGS_PER_BLOCK_PAIR)))
-        half_a_block = self.n_ratings // (2 * self._blocks)
-        self._users, self._movies = run_concurrently(
-            rows.sparkSession,
-            lambda key: _Slots(rows, key, max(unsplit_ratings[key], half_a_block)),
-            ["user_id", "item_id"],
-        ).values()
-
-        is_split = self._users.is_split or self._movies.is_split
-        rows = checkpoint(with_draw(rows, DEFAULT_SEED)) if is_split else rows.withColumn("draw", F.lit(0))
-        slotted = lookup_each(rows, {"user_id": self._users.table(), "item_id": self._movies.table()})
-        encoded = slotted.select(self._users.drawn_slot(), self._movies.drawn_slot(), "rating")
-        spread = encoded.repartition(self._blocks, "user_id").sortWithinPartitions(encoded.columns)
+        self.user_blocks = user_blocks or block_count(self.n_ratings)
+        self.movie_blocks = movie_blocks or block_count(self.n_ratings)
+        slots = run_concurrently(rows.sparkSession, lambda key: _Slots(rows, key), ["user_id", "item_id"])
+        self._users, self._movies = slots.values()
+
+        slotted = lookup_each(rows, {key: side.table() for key, side in slots.items()})
+        encoded = slotted.select(*[F.col(f"{key}_slot").alias(key) for key in slots], "rating")
+        spread = encoded.repartition(self.user_blocks, "user_id").sortWithinPartitions(encoded.columns)
         self._encoded = checkpoint(spread)
 
     def fit(self, config: AlsConfig = BASE_CONFIG, seed: int = DEFAULT_SEED) -> FactorModel:
@@ -86,12 +81,11 @@ class TrainingSet:
             seed=seed,
             userCol="user_id",
             itemCol="item_id",
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
+            numUserBlocks=self.user_blocks,
+            numItemBlocks=self.movie_blocks,
             checkpointInterval=10,
         ).fit(self._encoded)
-        users = self._users.decode(fitted.userFactors, config.rank)
-        movies = self._movies.decode(fitted.itemFactors, config.rank)
+        users, movies = self._users.decode(fitted.userFactors), self._movies.decode(fitted.itemFactors)
         return FactorModel(checkpoint(users), checkpoint(movies), config.rank)
 
 
@@ -103,40 +97,21 @@ def fit_als(ratings: DataFrame, config: AlsConfig = BASE_CONFIG, seed: int = DEF
 class _Slots:
     """The 32-bit slots of the users or of the movies."""
 
-    def __init__(self, rows: DataFrame, key: str, ratings_per_slot: int):
+    def __init__(self, rows: DataFrame, key: str):
         self._key = key
         ids = rows.groupBy(key).agg(F.count("*").alias("n_ratings"))
         lane = F.pmod(F.xxhash64(key), F.lit(SLOT_LANES))
-        taken = F.sum("n_slots").over(Window.partitionBy(lane).orderBy(key)) - F.col("n_slots")
-        ids = ids.withColumn("n_slots", F.ceil(F.col("n_ratings") / ratings_per_slot))
-        self._ids = checkpoint(ids.withColumn("first_slot", taken * SLOT_LANES + lane))
-        last_slots = _slot(F.col("first_slot"), F.col("n_slots") - 1)
-        self.is_split, last_slot = self._ids.agg(F.max("n_slots") > 1, F.max(last_slots)).first()
-        if (last_slot or 0) >= 2**31:
+        earlier = F.row_number().over(Window.partitionBy(lane).orderBy(key)).cast("bigint") - 1
+        self._ids = checkpoint(ids.withColumn("id", (earlier * SLOT_LANES + lane).try_cast("int")))
+        if self._ids.where(F.col("id").isNull()).count():
             raise ValueError(f"MLlib's ALS takes about two billion distinct values of {key} at most.")
 
     def table(self) -> DataFrame:
-        """What a rating needs to know about its id's slots."""
-        return self._ids.select(self._key, *[F.col(name).alias(f"{self._key}_{name}") for name in _SLOT_COLUMNS])
-
-    def drawn_slot(self) -> Column:
-        """For a rating joined with ``table``, the one of its id's slots that its ``draw`` picks."""
-        first_slot, n_slots = (F.col(f"{self._key}_{name}") for name in _SLOT_COLUMNS)
-        share = F.pmod(F.xxhash64("draw", F.lit(self._key)), n_slots)
-        return _slot(first_slot, share).cast("int").alias(self._key)
-
-    def decode(self, factors: DataFrame, rank: int) -> DataFrame:
-        """Turn MLlib's vectors by slot into one vector per id."""
-        shares = self._ids.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)))
-        vectors = shares.withColumn("id", _slot(F.col("first_slot"), F.col("share")).cast("int")).join(factors, "id")
-        if not self.is_split:
-            return vectors.select(self._key, "n_ratings", "features")
-        mean = F.array(*[F.avg(F.col("features")[i]).cast("float") for i in range(rank)])
-        return vectors.groupBy(self._key, "n_ratings").agg(mean.alias("features"))
+        return self._ids.select(self._key, F.col("id").alias(f"{self._key}_slot"))
+
+    def decode(self, factors: DataFrame) -> DataFrame:
+        """Turn MLlib's vectors by slot into vectors by id."""
+        return self._ids.join(factors, "id").select(self._key, "n_ratings", "features")
 
     def no_vectors(self) -> DataFrame:
         return self._ids.select(self._key, "n_ratings", F.lit(None).cast("array<float>").alias("features"))
-
-
-def _slot(first_slot: Column, share: Column) -> Column:
-    return first_slot + share * SLOT_LANES

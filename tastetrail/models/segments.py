@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastetrail.functions.ratings import LIKED_FROM, is_liked, is_usable
-from tastetrail.models.clustering import MAX_CENTERS
 from tastetrail.operators.frames import union_all
 from tastetrail.operators.joins import broadcast_if_small, lookup
-from tastetrail.operators.ranking import share_of_total, top_k
+from tastetrail.operators.ranking import share_of_total
 from tastetrail.ratings.genres import TOP_GENRES, genre_counts, top_genres
 from tastetrail.ratings.splits import TimeSplits, side_of_band
 from tastetrail.session import checkpoint
@@ -29,7 +28,8 @@ def segment_sizes(assigned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def rank_by_size(sizes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number all segments from the largest; the lowest ``cluster_id`` wins a tie."""
-    return top_k(sizes, MAX_CENTERS, [F.desc("n_users"), "cluster_id"], by)
+    by_size = Window.partitionBy(*by).orderBy(F.desc("n_users"), "cluster_id")
+    return sizes.withColumn("pos", F.row_number().over(by_size))
 
 
 def largest_segment(assigned: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from tastetrail.operators.ranking import top_k
 from tastetrail.plans.inputs import Inputs
 from tastetrail.plans.sql_views import CSV_FIELD, GENRES, IN_CALENDAR, LIKED, SPLITS, USABLE, UTC_DATE
 from tastetrail.ratings import audits, baselines, genres, splits
-from tastetrail.session import scratch_folder
+from tastetrail.session import checkpoint, default_output
 from tastetrail.sources.csv import RATINGS_CSV, infer_types
 
 MOST_RATED_MOVIES = 10
@@ -122,7 +122,8 @@ RATINGS_TIME_RANK_SQL = "SELECT *, percent_rank() OVER (ORDER BY ts NULLS FIRST)
 
 def temporal_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the train and test sets of the splits at 50%, 65% and 80%, and summarise all six."""
-    return write_splits(Inputs(spark, data_dir).ratings(), output or scratch_folder(spark, "splits"))
+    output = output or default_output(spark, "temporal_split")
+    return checkpoint(write_splits(Inputs(spark, data_dir).ratings(), output))
 
 
 TEMPORAL_SPLIT_SQL = f"""

@@ -13,7 +13,7 @@ from tastetrail.models.study import Study
 from tastetrail.plans.inputs import Inputs
 from tastetrail.plans.sql_views import GENRES, LIKED, SPLITS, STORED_MODEL, USABLE
 from tastetrail.ratings.splits import train_test
-from tastetrail.session import scratch_folder
+from tastetrail.session import checkpoint, default_output
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def als_warm_start(spark: SparkSession, data_dir: str, output: str | None = None
     """Refresh the recommender on all ratings, continuing from the stored movie vectors, and save it."""
     data = Inputs(spark, data_dir)
     model = least_squares.continue_als(data.ratings(), data.table("movie_vectors"))
-    return model.save(output or scratch_folder(spark, "model"))
+    return checkpoint(model.save(output or default_output(spark, "als_warm_start")))
 
 
 def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_als(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train the base model on the 80% train set, save it, and return its user and movie vectors."""
     train, _ = train_test(Inputs(spark, data_dir).ratings())
-    return als.fit_als(train, seed=seed).save(output or scratch_folder(spark, "model"))
+    return checkpoint(als.fit_als(train, seed=seed).save(output or default_output(spark, "fit_als")))
 
 
 def user_factors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -174,5 +174,5 @@ def tune_als(
     """Cross-validate a grid of settings on the 80% train set, and save the best one's refit."""
     train, _ = train_test(Inputs(spark, data_dir).ratings())
     tuned = tuning.tune_als(train, grid, seed=seed)
-    tuned.model.save(output or scratch_folder(spark, "model"))
+    tuned.model.save(output or default_output(spark, "tune_als"))
     return tuned.scores

@@ -13,7 +13,7 @@ from tastetrail.operators.joins import broadcast_if_small, lookup
 from tastetrail.plans.inputs import Inputs
 from tastetrail.plans.sql_views import GENRES, LIKED, SPLITS, STORED_SEGMENTS, USABLE
 from tastetrail.ratings import genres
-from tastetrail.session import checkpoint, scratch_folder
+from tastetrail.session import checkpoint, default_output
 from tastetrail.sources.tables import publish
 
 
@@ -169,7 +169,7 @@ def fit_user_clusters(
     """Learn 20 segments from the stored user vectors, save their centers, and label every user."""
     users = Inputs(spark, data_dir).user_vectors()
     centers = clustering.fit_centers(users, seed=seed)
-    saved = publish(centers.to_frame(spark), output or scratch_folder(spark, "centers"))
+    saved = checkpoint(publish(centers.to_frame(spark), output or default_output(spark, "fit_user_clusters")))
     labelled = lookup(centers.assign(users), saved, "cluster_id", "left")
     return labelled.select("user_id", F.col("cluster_id").cast("int"), "center", "sq_distance")
 

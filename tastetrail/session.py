@@ -12,7 +12,9 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 9
+OUTPUT_ROOT_SETTING = "spark.tastetrail.outputRoot"
+CONCURRENCY_SETTING = "spark.tastetrail.concurrentJobs"
+DEFAULT_CONCURRENCY = 9
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,10 +60,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder on shared storage, for output that the caller gave no place for."""
+    """Name a new folder on shared storage, for files that no later run needs."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def default_output(spark: SparkSession, query: str) -> str:
+    """Where a query saves its model or tables unless told otherwise, and where later runs find them.
+
+    That is a folder of its name under ``spark.tastetrail.outputRoot``, or else in the session's warehouse.
+    """
+    root = spark.conf.get(OUTPUT_ROOT_SETTING, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/tastetrail"
+    return f"{root.rstrip('/')}/{query}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -81,13 +92,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_concurrently[Item, Result](
-    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item], limit: int = CONCURRENT_JOBS
+    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Run one chain of Spark jobs per item, side by side, and return the results by item.
 
-    Iterative fits leave cores idle at every stage boundary; several at once fill those gaps.
+    Iterative fits leave cores idle at every stage boundary; several at once fill those gaps. Each caches
+    its own data, so ``spark.tastetrail.concurrentJobs`` can lower their number where memory is short.
     """
-    pool = ThreadPoolExecutor(limit)
+    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY))))
     try:
         futures = {item: pool.submit(inheritable_thread_target(spark)(task), item) for item in items}
         return {item: future.result() for item, future in futures.items()}

@@ -9,12 +9,13 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from tastetrail.functions.ratings import is_usable
-from tastetrail.models.als import AlsConfig, TrainingSet, fit_als
+from tastetrail.models.als import MAX_RATINGS_PER_BLOCK, AlsConfig, TrainingSet, block_count, fit_als
 from tastetrail.models.evaluation import holdout_errors
 from tastetrail.models.factors import FactorModel
 from tastetrail.models.tuning import DEFAULT_GRID, config_grid, tune_als
 from tastetrail.plans import recommender
 from tastetrail.ratings.splits import train_test
+from tastetrail.session import default_output
 from tastetrail.sources.catalog import load_table
 from tests import brute_force
 from tests.brute_force import MOVIE, RATING, USER
@@ -124,20 +125,34 @@ def test_all_configurations_beat_the_mean_on_all_splits(spark, typical):
     assert len({row.rmse for row in rows.values()}) == 9
 
 
-def test_a_split_user_gets_the_vector_that_suits_all_their_ratings(spark):
-    user = F.expr("if(id % 3 = 0, 0, id % 499 + 1)").alias("user_id")
-    pairs = spark.range(90_000).select(user, F.pmod(F.xxhash64("id"), F.lit(200)).alias("item_id"), "id")
-    rating = F.expr("3 + sin(user_id + 1) * cos(item_id) + pmod(hash(id), 3) / 2 - 0.5").alias("rating")
-    ratings = pairs.select("user_id", "item_id", rating)
-    model = TrainingSet(ratings, {"user_id": 1000, "item_id": 1000}).fit()
+def test_a_user_who_rated_120000_different_movies_gets_their_best_vector(spark):
+    others = "id % 2000 + 1", "pmod(xxhash64(id), 120000)"
+    ids = [f"if(id < 120000, 0, {others[0]}) AS user_id", f"if(id < 120000, id, {others[1]}) AS item_id"]
+    ratings = spark.range(180_000).selectExpr(*ids, "(pmod(hash(id), 10) + 1) / 2 AS rating")
+    model = fit_als(ratings)
 
     users, movies = (dict(side.drop("n_ratings").collect()) for side in (model.users, model.movies))
-    assert model.users.count() == 500
-    assert model.users.where("user_id = 0").first().n_ratings == 30_000
+    assert model.users.where("user_id = 0").first().n_ratings == 120_000
     for user, best in brute_force.ridge(ratings.collect(), USER, movies).items():
         assert np.linalg.norm(users[user] - best) < 0.001
 
 
+def test_blocks_stay_bounded_and_can_be_chosen(spark, awkward):
+    assert all(10**power / block_count(10**power) <= MAX_RATINGS_PER_BLOCK for power in range(13))
+    train, _ = train_test(load_table(spark, awkward.data_dir, "ratings"))
+    first, second = (TrainingSet(rows, user_blocks=3, movie_blocks=2).fit() for rows in (train, train.repartition(5)))
+    assert_same_rows(first.users, second.users, tolerance=0)
+
+
+def test_all_27_settings_are_tuned_and_a_later_run_finds_the_winner(spark, awkward):
+    scores = recommender.tune_als(spark, awkward.data_dir).collect()
+    assert sorted(AlsConfig(*row[:3]) for row in scores) == sorted(DEFAULT_GRID)
+    assert all(row.n_rows == len(awkward.train) and row.rmse == pytest.approx(fmean(row.fold_rmse)) for row in scores)
+    (best,) = [row for row in scores if row.is_best]
+    assert best == min(scores, key=lambda row: (row.rmse, *row[:3]))
+    assert FactorModel.load(spark, default_output(spark, "tune_als")).rank == best.rank
+
+
 def test_tuning_picks_and_refits_the_lowest_mean_error(spark, typical):
     train, _ = train_test(load_table(spark, typical.data_dir, "ratings"))
     tuned = tune_als(train, config_grid(ranks=[4], regs=[0.1, 5.0], iterations=[5]))
