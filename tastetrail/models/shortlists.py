@@ -1,12 +1,14 @@
 """Near-best recommendations that score only a shortlist of movies per user.
 
 A sample of users serves as *anchors*. Each user follows the anchor whose taste points most nearly
-the same way, and is scored against that anchor's best movies. The shortlists are lengthened until,
-on another sample of users, they hold the wanted share of the exact lists. Users whose shortlist
+the same way, and is scored against that anchor's best movies. The shortlists are made just so long
+that, on another sample of users, they hold the wanted share of the exact lists. Users whose shortlist
 has too few unseen movies are scored against the whole catalogue.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,55 +20,55 @@ from tastetrail.models.factors import DEFAULT_SEED, FactorModel
 from tastetrail.models.recommend import (
     LIST_LENGTH,
     MOVIES_PER_TILE,
+    ROUNDING_MARGIN,
     USERS_PER_TILE,
     best_in_tiles,
     top_movies,
-    with_seen,
 )
 from tastetrail.operators.frames import small_frame
-from tastetrail.operators.joins import lookup
+from tastetrail.operators.joins import broadcast_if_small, lookup
+from tastetrail.operators.ranking import top_k
 from tastetrail.session import checkpoint
 
-MAX_ANCHORS = 1_024
-CALIBRATION_USERS = 1_000
-TARGET_RECALL = 0.95
-# The first shortlists hold this many times the square root of the number of movies.
-FIRST_LENGTH_FACTOR = 5
+
+@dataclass(frozen=True)
+class ShortlistConfig:
+    """``recall`` is the share of the exact lists to find. The two samples hold so many users at most.
+
+    More ``anchors`` give shorter shortlists, and more ``calibration_users`` a surer recall. Each of them
+    is scored against the whole catalogue. A shortlist of over ``movies_per_tile`` movies is split over tasks.
+    """
+
+    recall: float = 0.95
+    anchors: int = 256
+    calibration_users: int = 1_000
+    movies_per_tile: int = MOVIES_PER_TILE
+    seed: int = DEFAULT_SEED
 
 
 def approximate_top_movies(
-    model: FactorModel, seen: DataFrame, n: int = LIST_LENGTH, recall: float = TARGET_RECALL, seed: int = DEFAULT_SEED
+    model: FactorModel, seen: DataFrame, n: int = LIST_LENGTH, config: ShortlistConfig = ShortlistConfig()
 ) -> DataFrame:
-    """Like ``top_movies``, with exact scores, but only about ``recall`` of the rows are among the true best.
-
-    If no shortlist of up to half the catalogue is that good, the exact lists are returned.
-    """
-    n_users, n_movies = model.users.count(), model.movies.count()
-    length = max(n, FIRST_LENGTH_FACTOR * math.isqrt(n_movies))
-    longest = min(n_movies // 2, MOVIES_PER_TILE)
-    if not n_users or length > longest:
+    """Like ``top_movies``, with exact scores, but only about ``config.recall`` of the rows are among the true best."""
+    tastes = _sample(model.users, config.anchors, config.seed).select("features").toArrow()["features"]
+    if not len(tastes):
         return top_movies(model, seen, n)
-
-    anchors = _pick_anchors(model.users, min(MAX_ANCHORS, math.isqrt(n_users)), seed)
+    anchors = _directions(to_matrix(tastes))
     users = checkpoint(_with_anchor(model.users.select("user_id", "features"), anchors))
-    probes = checkpoint(_sample(users, CALIBRATION_USERS, seed + 1))
-    wanted = checkpoint(_exact_lists(probes, model, seen, n).join(probes.select("user_id", "anchor"), "user_id"))
-    while length <= longest:
-        shortlists = _shortlists(anchors, model, length)
-        if wanted.join(shortlists, ["anchor", "item_id"], "left_semi").count() >= recall * wanted.count():
-            lists = checkpoint(_score_shortlists(users, shortlists, model, seen, n, n_users))
-            return _fill_short_lists(lists, users, model, seen, n)
-        length *= 2
-    return top_movies(model, seen, n)
+    probes = checkpoint(_sample(users, config.calibration_users, config.seed + 1))
+    wanted = _exact_lists(probes, model, seen, n).join(probes.select("user_id", "anchor"), "user_id")
+    length = max(n, _length_to_hold(wanted, config.recall, anchors, model.movies))
+    shortlists = _shortlists(anchors, model, length, config.movies_per_tile)
+    lists = _score_shortlists(users, shortlists, math.ceil(length / config.movies_per_tile), model, seen, n)
+    return _fill_short_lists(checkpoint(lists), users, model, seen, n)
 
 
 def _sample(users: DataFrame, size: int, seed: int) -> DataFrame:
     return users.orderBy(F.xxhash64(F.lit(seed), "user_id"), "user_id").limit(size)
 
 
-def _pick_anchors(users: DataFrame, count: int, seed: int) -> np.ndarray:
-    """The directions of some users' tastes. A user's ranking of movies depends only on direction."""
-    tastes = to_matrix(_sample(users, count, seed).select("features").toArrow()["features"])
+def _directions(tastes: np.ndarray) -> np.ndarray:
+    """A user's ranking of movies depends only on the direction of their taste."""
     lengths = np.linalg.norm(tastes, axis=1, keepdims=True)
     return tastes / np.where(lengths > 0, lengths, 1)
 
@@ -79,28 +81,61 @@ def _with_anchor(users: DataFrame, anchors: np.ndarray) -> DataFrame:
     return users.withColumn("anchor", closest("features"))
 
 
-def _shortlists(anchors: np.ndarray, model: FactorModel, length: int) -> DataFrame:
+def _length_to_hold(wanted: DataFrame, share: float, anchors: np.ndarray, movies: DataFrame) -> int:
+    """How far down its ``anchor``'s ranking that share of the ``wanted`` movies lies, from one pass over all movies."""
+    targets = wanted.join(movies, "item_id").select("anchor", "features").toArrow()
+    if not len(targets):
+        return 0
+    owners = targets["anchor"].to_numpy()
+    bars = (anchors[owners] * to_matrix(targets["features"])).sum(axis=1)
+    bars -= ROUNDING_MARGIN * (1 + np.abs(bars))
+
+    def count_above(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above = np.zeros(len(bars), np.int64)
+        for batch in batches:
+            vectors = to_matrix(batch["features"])
+            for anchor in np.unique(owners):
+                own = owners == anchor
+                above[own] += len(vectors) - np.searchsorted(np.sort(vectors @ anchors[anchor]), bars[own])
+        yield pa.record_batch({"target": np.arange(len(bars)), "above": above})
+
+    counts = movies.select("features").mapInArrow(count_above, "target bigint, above bigint")
+    ranks = counts.groupBy("target").agg(F.sum("above").alias("rank")).toArrow()["rank"]
+    return int(np.quantile(ranks, share, method="higher"))
+
+
+def _shortlists(anchors: np.ndarray, model: FactorModel, length: int, piece_length: int) -> DataFrame:
     spark = model.movies.sparkSession
     tastes = small_frame(spark, enumerate(anchors.tolist()), "user_id bigint, features array<double>")
     lists = top_movies(FactorModel(tastes, model.movies, model.rank), None, length)
-    return checkpoint(lists.select(F.col("user_id").alias("anchor"), "item_id"))
+    return checkpoint(lists.selectExpr("user_id AS anchor", "item_id", f"(pos - 1) DIV {piece_length} AS piece"))
 
 
 def _score_shortlists(
-    users: DataFrame, shortlists: DataFrame, model: FactorModel, seen: DataFrame, n: int, n_users: int
+    users: DataFrame, shortlists: DataFrame, n_pieces: int, model: FactorModel, seen: DataFrame, n: int
 ) -> DataFrame:
-    """Score each anchor's followers against its shortlist, in several parts where they are many."""
-    parts = checkpoint(users.groupBy("anchor").agg(F.ceil(F.count("*") / USERS_PER_TILE).alias("n_parts")))
-    # One row per anchor, of which there are at most MAX_ANCHORS.
-    parts = F.broadcast(parts)
-    # The odd stride sends the parts of one anchor to different tasks.
-    tile = (F.col("part") * (MAX_ANCHORS + 1) + F.col("anchor")).cast("int")
-    followers = users.join(parts, "anchor").withColumn("part", F.pmod(F.xxhash64("user_id"), "n_parts"))
-    followers = with_seen(followers.withColumn("tile", tile), seen, model.movies.select("item_id"))
+    """A tile holds one part of an anchor's followers and one piece of its shortlist."""
+    spark = users.sparkSession
+    # One row per anchor.
+    anchors, n_parts = zip(*users.groupBy("anchor").agg(F.ceil(F.count("*") / USERS_PER_TILE)).collect(), strict=True)
+    rows = zip(anchors, n_parts, (np.cumsum(n_parts) - n_parts).tolist(), strict=True)
+    parts = broadcast_if_small(small_frame(spark, rows, "anchor bigint, n_parts bigint, first_part bigint"))
+    tile = ((F.col("first_part") + F.col("part")) * n_pieces + F.col("piece")).cast("int")
+
+    history = lookup(seen.select("user_id", "item_id"), users.select("user_id", "anchor"), "user_id")
+    listed = history.join(broadcast_if_small(shortlists), ["anchor", "item_id"]).groupBy("user_id", "piece")
+    followers = (
+        users.join(parts, "anchor")
+        .withColumn("part", F.pmod(F.xxhash64("user_id"), "n_parts"))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(n_pieces - 1))))
+        .join(listed.agg(F.collect_set("item_id").alias("seen")), ["user_id", "piece"], "left")
+    )
     offers = lookup(shortlists, model.movies.select("item_id", "features"), "item_id").join(parts, "anchor")
-    offers = offers.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).withColumn("tile", tile)
-    n_tasks = max(users.sparkSession.sparkContext.defaultParallelism, n_users // USERS_PER_TILE)
-    return best_in_tiles(followers, offers, n_tasks, n)
+    offers = offers.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    # Each anchor's first part may be tiny, so only the further parts call for tasks of their own.
+    n_tasks = n_pieces * (spark.sparkContext.defaultParallelism + sum(n_parts) - len(anchors))
+    lists = best_in_tiles(followers.withColumn("tile", tile), offers.withColumn("tile", tile), n_tasks, n)
+    return top_k(lists, n, [F.desc("score"), "item_id"], ["user_id"])
 
 
 def _fill_short_lists(lists: DataFrame, users: DataFrame, model: FactorModel, seen: DataFrame, n: int) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from tastetrail.models.factors import FactorModel
 from tastetrail.models.recommend import top_movies
-from tastetrail.models.shortlists import approximate_top_movies
+from tastetrail.models.shortlists import ShortlistConfig, approximate_top_movies
 from tastetrail.operators.frames import small_frame
 from tastetrail.plans import recommender
 from tastetrail.plans.inputs import Inputs
@@ -64,3 +64,15 @@ def test_shortlists_serve_any_tastes_and_users_who_have_seen_nearly_all(spark, s
     users = {user: chance.normal(1, spread, 10) for user in range(100)}
     seen = [(0, item) for item in range(1496)] + [(1, item) for item in movies if movies[item].sum() > -1]
     assert_near_best(approximate_top_movies(*in_spark(spark, users, movies, seen)), users, movies, seen)
+
+
+def test_a_shortlist_longer_than_a_tile_gives_the_same_lists(spark):
+    chance = np.random.default_rng(2)
+    users, movies = ({key: chance.normal(0, 1, 10) for key in range(size)} for size in (300, 600))
+    seen = [(user, user + step) for user in users for step in range(20)]
+    whole, tiled = (
+        approximate_top_movies(*in_spark(spark, users, movies, seen), config=ShortlistConfig(0.95, 8, 100, tile))
+        for tile in (600, 100)
+    )
+    assert_near_best(tiled, users, movies, seen)
+    assert_same_rows(tiled, whole)
