@@ -15,9 +15,14 @@ def share_label(name: str, pct: str) -> Column:
     return F.concat(name, F.lit(" - "), two_decimals, F.lit("%"))
 
 
+def summand(column: str) -> Column:
+    """A 64-bit integer with null as 0, in a type whose sums cannot overflow."""
+    return F.coalesce(column, F.lit(0)).cast("decimal(38, 0)")
+
+
 def total(column: str) -> Column:
-    """The sum with nulls as 0. A sum beyond 64 bits is null, so one absurd value cannot stop a job."""
-    return F.try_sum(F.coalesce(column, F.lit(0)))
+    """The sum with nulls as 0. It is null if the exact sum is beyond 64 bits, so absurd values cannot stop a job."""
+    return F.sum(summand(column)).try_cast("bigint")
 
 
 def arg_max(key: str, value: str) -> Column:

@@ -38,5 +38,5 @@ def _span_of(start: str, end: str, sums: Sequence[str]) -> list[Column]:
     return [
         F.min(start).alias("start_time"),
         F.max(end).alias("end_time"),
-        *[F.try_sum(name).alias(name) for name in sums],
+        *[F.sum(name).alias(name) for name in sums],
     ]

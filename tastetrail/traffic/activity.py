@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastetrail.functions.measures import arg_max, percent, total
+from tastetrail.functions.measures import arg_max, percent, summand, total
 from tastetrail.operators.ranking import top_k
 from tastetrail.operators.sessions import event_spans, join_spans
 from tastetrail.session import checkpoint
@@ -54,10 +54,14 @@ def domain_profiles(requests: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def host_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each host's visits in time order. A silence of more than ``gap_seconds`` ends a visit."""
-    sums = {"requests": F.lit(1), "total_bytes": F.coalesce("bytes", F.lit(0))}
+    """Each host's visits in time order. A silence of more than ``gap_seconds`` ends a visit.
+
+    ``total_bytes`` is null where a visit's exact sum does not fit 64 bits.
+    """
+    sums = {"requests": F.lit(1), "total_bytes": summand("bytes")}
     spans = event_spans(dated(with_host(requests)).withColumns(sums), "host", gap_seconds, list(sums))
-    return join_spans(spans, "host", gap_seconds, list(sums))
+    sessions = join_spans(spans, "host", gap_seconds, list(sums))
+    return sessions.withColumn("total_bytes", F.col("total_bytes").try_cast("bigint"))
 
 
 def field_coverage_by_date(requests: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Comparing a host's ending for equality keeps wildcard characters in a suffix literal.
 STATUS_SUMMARY = """
 WITH replies AS (
-    SELECT host, status, count(*) AS requests, try_sum(coalesce(bytes, 0)) AS total_bytes
+    SELECT host, status, count(*) AS requests, sum(CAST(coalesce(bytes, 0) AS DECIMAL(38, 0))) AS total_bytes
     FROM parsed_log
     GROUP BY host, status
 ),
@@ -15,7 +15,7 @@ endings AS (
     FROM (SELECT *, (SELECT collect_set(length(rank_suffix)) FROM log_groups) AS suffix_lengths FROM replies)
 )
 SELECT grp, status, sum(requests) AS requests, count(*) AS hosts,
-       CASE WHEN every(total_bytes IS NOT NULL) THEN try_sum(total_bytes) END AS total_bytes
+       try_cast(sum(total_bytes) AS BIGINT) AS total_bytes
 FROM endings JOIN log_groups USING (rank_suffix)
 GROUP BY grp, status
 """
