@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetrail.operators.frames import union_all
-from tastetrail.session import checkpoint, run_concurrently
+from tastetrail.session import run_concurrently
 from tastetrail.sources.tables import publish
 from tastetrail.sources.text import log_inbox
-from tastetrail.traffic.groups import group_totals, host_counts, top_hosts_with_others, university_groups
-from tastetrail.traffic.heatmaps import day_hour_grid, leader_requests, leading_domains, with_day_and_hour
-from tastetrail.traffic.parsing import parse_lines, request_count
+from tastetrail.traffic.groups import top_hosts_with_others, university_groups
+from tastetrail.traffic.heatmaps import day_hour_grid
+from tastetrail.traffic.parsing import parse_lines
+from tastetrail.traffic.rollup import GroupRollup
 
 
 class LogReport(NamedTuple):
@@ -31,15 +32,13 @@ class LogReport(NamedTuple):
 def run_log_report(spark: SparkSession, inbox: str, output: str, groups: DataFrame | None = None) -> LogReport:
     """Publish each group's total, its top hosts' shares and its leading domain's grid under ``output``.
 
-    The files are read and parsed once, into counts per host, day and hour, which serve all three.
+    The files are read and parsed once, into a rollup that serves all three.
     """
     groups = university_groups(spark) if groups is None else groups
-    requests = with_day_and_hour(parse_lines(log_inbox(spark, inbox).read()))
-    rollup = checkpoint(requests.groupBy("host", "day", "hour").agg(request_count(requests)))
-    hosts = checkpoint(host_counts(rollup, groups))
+    rollup = GroupRollup(parse_lines(log_inbox(spark, inbox).read()), groups)
     tables = {
-        "totals": group_totals(rollup, groups),
-        "shares": top_hosts_with_others(hosts, groups),
-        "grids": day_hour_grid(leader_requests(rollup, leading_domains(hosts))),
+        "totals": rollup.totals(),
+        "shares": top_hosts_with_others(rollup.hosts(), groups),
+        "grids": day_hour_grid(rollup.leader_hours()),
     }
     return LogReport(**run_concurrently(spark, lambda name: publish(tables[name], f"{output}/{name}"), tables))

@@ -13,13 +13,15 @@ def fill_hours(counts: DataFrame, by: Sequence[str], day: str, value: str) -> Da
     """Give each group all 24 hours of every day from its first to its last, with 0 for no count.
 
     ``day`` may hold numbers or dates. Each active day also emits the silent days that follow it,
-    so the counts are read once and nothing is joined.
+    so the counts are read once and nothing is joined. Days are dealt out before they become hours,
+    because one stray date can open a gap of millennia.
     """
     active = counts.groupBy(*by, day).agg(F.map_from_entries(F.collect_list(F.struct("hour", value))).alias("_hours"))
     next_day = F.lead(day).over(Window.partitionBy(*by).orderBy(day))
     cells = (
         active.withColumn("_days", F.coalesce((next_day - F.col(day)).cast("int"), F.lit(1)))
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)))
+        .repartition(*by, day, "_offset")
         .withColumn("hour", F.explode(F.lit(HOURS)))
     )
     counted = F.when(F.col("_offset") == 0, F.try_element_at("_hours", "hour"))

@@ -11,6 +11,7 @@ from tastetrail.sources.catalog import load_table
 from tastetrail.traffic.groups import host_counts
 from tastetrail.traffic.heatmaps import leader_requests, leading_domains, with_day_and_hour
 from tastetrail.traffic.parsing import parse_lines
+from tastetrail.traffic.rollup import GroupRollup
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,10 @@ class Inputs:
         """The requests of each group's leading domain, with their day and hour."""
         return with_day_and_hour(leader_requests(self.requests(), leading_domains(self.host_counts())))
 
+    def leader_hours(self) -> DataFrame:
+        """The same requests as counts per day and hour, which take only one scan of the log."""
+        return GroupRollup(self.requests(), self.groups()).leader_hours()
+
     def ratings(self) -> DataFrame:
         return self.table("ratings")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastetrail.functions import logs
 from tastetrail.functions.measures import percent, share_label
-from tastetrail.operators.frames import compute_once, union_all, where_present
+from tastetrail.operators.frames import compute_once, union_all
 from tastetrail.operators.joins import lookup
 from tastetrail.operators.ranking import or_others
 from tastetrail.plans.inputs import Inputs
@@ -217,7 +217,7 @@ SELECT host, time, request, status, bytes FROM parsed WHERE host IN (SELECT host
 
 def leader_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the month on which each group's leading institution had traffic."""
-    return where_present(Inputs(spark, data_dir).leader_traffic(), "day").select("grp", "domain", "day").distinct()
+    return Inputs(spark, data_dir).leader_hours().select("grp", "domain", "day").distinct()
 
 
 LEADER_ACTIVE_DAYS_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.plans.inputs import Inputs
 from tastetrail.plans.sql_views import GROUP_REQUESTS, GROUP_TOTALS, HOST_SHARES, LEADER_GRID, PARSED_LOG, RANKED_HOSTS
-from tastetrail.session import scratch_folder
+from tastetrail.session import checkpoint, default_output
 from tastetrail.sources.tables import publish
 from tastetrail.traffic import activity, audits, estimates, groups, heatmaps, views
 
@@ -140,7 +140,7 @@ LEADER_TRAFFIC_SQL = f"WITH {RANKED_HOSTS}, {LEADER_GRID} SELECT * FROM traffic"
 
 def day_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leading institution's requests in the days and hours in which it had any."""
-    return heatmaps.day_hour_counts(Inputs(spark, data_dir).leader_traffic())
+    return heatmaps.day_hour_counts(Inputs(spark, data_dir).leader_hours())
 
 
 DAY_HOUR_COUNTS_SQL = f"""
@@ -150,7 +150,7 @@ WITH {RANKED_HOSTS}, {LEADER_GRID} SELECT grp, domain, day, hour, requests FROM
 
 def day_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leading institution's requests on a zero-filled grid of days and hours."""
-    return heatmaps.day_hour_grid(Inputs(spark, data_dir).leader_traffic())
+    return heatmaps.day_hour_grid(Inputs(spark, data_dir).leader_hours())
 
 
 DAY_HOUR_GRID_SQL = f"WITH {RANKED_HOSTS}, {LEADER_GRID} SELECT * FROM grid"
@@ -322,7 +322,8 @@ def approx_distinct_hosts(spark: SparkSession, data_dir: str, output: str | None
     """Store a sketch of each group's daily visitors, and from those estimate days, months and all time."""
     data = Inputs(spark, data_dir)
     sketches = estimates.daily_visitor_sketches(data.requests(), data.groups())
-    return estimates.visitors_by_period(publish(sketches, output or scratch_folder(spark, "visitor-sketches")))
+    stored = publish(sketches, output or default_output(spark, "approx_distinct_hosts"))
+    return checkpoint(estimates.visitors_by_period(stored))
 
 
 def approx_heavy_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

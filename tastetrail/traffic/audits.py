@@ -1,6 +1,8 @@
 """Checks on the log files and on the suffix rules that sort hosts into groups."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastetrail.functions.logs import file_date, is_within_domain
@@ -12,10 +14,17 @@ from tastetrail.traffic.groups import ranked_in_groups
 from tastetrail.traffic.heatmaps import leader_requests, leading_domains
 from tastetrail.traffic.parsing import parse_lines, request_count
 
+# Repeated fingerprints are marked in a bitmap of this many 64-bit words at most, which bounds its broadcast.
+SUSPECT_WORDS = 2**21
+
 
-def file_quality(lines: DataFrame) -> DataFrame:
-    """Per log file, the lines that lack a field, repeat another line, or belong to an earlier day."""
-    texts = parse_lines(lines.groupBy("log_file", "raw_line").agg(F.count("*").alias("copies")))
+def file_quality(lines: DataFrame, fingerprint: Callable[..., Column] = F.xxhash64) -> DataFrame:
+    """Per log file, the lines that lack a field, repeat another line, or belong to an earlier day.
+
+    A first pass finds the fingerprints that repeat. In the second, only lines that may have such a
+    fingerprint carry their text through the shuffle, to be compared exactly. The others are just counted.
+    """
+    checked = parse_lines(_with_suspect_text(lines, fingerprint("log_file", "raw_line")))
     lacks = {
         "no_host": F.col("host") == "",
         "no_time": F.col("time").isNull(),
@@ -23,13 +32,10 @@ def file_quality(lines: DataFrame) -> DataFrame:
         "no_status": F.col("status").isNull(),
         "no_bytes": F.col("bytes").isNull(),
     }
-    copies = F.col("copies")
-    counts = {"n_lines": copies, **{name: copies * lack.cast("int") for name, lack in lacks.items()}}
-    counts["repeats"] = copies - 1
-    # Counting by date first means that a file's name is read once per date, not once per line.
-    by_date = texts.groupBy("log_file", F.col("time").cast("date").alias("log_date")).agg(
-        *[F.sum(count).alias(name) for name, count in counts.items()]
-    )
+    counts = {"n_lines": F.count("*"), **{name: F.count_if(lack) for name, lack in lacks.items()}}
+    counts["repeats"] = F.greatest(F.count("suspect_text") - 1, F.lit(0))
+    texts = checked.groupBy("log_file", F.col("time").cast("date").alias("log_date"), "suspect_text")
+    by_date = texts.agg(*[count.alias(name) for name, count in counts.items()])
     late = F.when(F.col("log_date") < file_date(F.col("log_file")), F.col("n_lines")).otherwise(0)
     return by_date.groupBy("log_file").agg(*[F.sum(name).alias(name) for name in counts], F.sum(late).alias("late"))
 
@@ -52,3 +58,15 @@ def misfiled_hosts(requests: DataFrame, groups: DataFrame) -> DataFrame:
     return union_all(
         found.select("grp", "host", F.lit(reason).alias("reason"), "requests") for reason, found in findings.items()
     )
+
+
+def _with_suspect_text(lines: DataFrame, fingerprint: Column) -> DataFrame:
+    """Add ``suspect_text``: the line if it may be repeated, else null. A full bitmap costs time, never exactness."""
+    marked = lines.withColumn("_print", fingerprint)
+    word = F.pmod(F.shiftright("_print", 6), F.lit(SUSPECT_WORDS)).alias("_word")
+    bit = F.expr("shiftleft(1L, int(_print & 63))")
+    repeated = marked.groupBy("_print").count().where("count > 1")
+    bitmap = checkpoint(repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    joined = marked.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_suspect = F.col("_bits").bitwiseAND(bit) != 0
+    return joined.select(*lines.columns, F.when(is_suspect, F.col("raw_line")).alias("suspect_text"))

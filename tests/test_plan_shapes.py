@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastetrail.models.recommend import top_movies
 from tastetrail.plans import log_inspection, ratings, recommender, traffic
 from tastetrail.plans.inputs import Inputs
+from tastetrail.traffic.parsing import parse_lines
 
 ONE_PASS_LOG_QUERIES = [
     traffic.requests_by_group,
@@ -20,9 +21,15 @@ ONE_PASS_LOG_QUERIES = [
     traffic.daily_top_hosts,
     traffic.host_sessions,
     traffic.log_sql_status_summary,
-    traffic.log_quality_audit,
     log_inspection.requests_like,
 ]
+HEATMAP_QUERIES = [
+    traffic.day_hour_counts,
+    traffic.day_hour_grid,
+    traffic.day_hour_matrix,
+    log_inspection.leader_active_days,
+    log_inspection.leader_day_range,
+]
 
 
 @pytest.fixture
@@ -45,6 +52,26 @@ def test_the_log_is_scanned_once_and_parsed_in_the_jvm(spark, typical_dir, final
     assert not re.search(r"Filter .*raw_line", plan), "a filter parses the line a second time"
 
 
+@pytest.mark.parametrize("query", HEATMAP_QUERIES, ids=lambda query: query.__name__)
+def test_a_heatmap_reads_each_line_once_over_all_its_jobs(spark, awkward_dir, monkeypatch, query):
+    lines, n_read = Inputs(spark, awkward_dir).table("access_log"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Inputs, "requests", lambda _: parse_lines(lines.mapInArrow(count, lines.schema)))
+    query(spark, awkward_dir).collect()
+    assert n_read.value == lines.count()
+
+
+def test_the_audit_shuffles_the_text_of_suspect_lines_only(spark, typical_dir, final_plan):
+    plan = final_plan(traffic.log_quality_audit(spark, typical_dir))
+    assert re.search("Exchange hashpartitioning.*suspect_text", plan)
+    assert not re.search("Exchange.*raw_line|SortMergeJoin|Python", plan)
+
+
 def test_top_hosts_are_trimmed_before_their_group_meets_in_one_task(spark, typical_dir, final_plan):
     assert re.search(r"WindowGroupLimit .*, 9, Partial", final_plan(traffic.top_domains(spark, typical_dir)))
 
