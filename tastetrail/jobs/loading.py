@@ -5,22 +5,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastetrail.operators.frames import union_all
+from tastetrail.operators.frames import small_frame, union_all
 from tastetrail.session import cached
-from tastetrail.sources.csv import CsvLayout, parse_records
+from tastetrail.sources.csv import CsvExports, CsvLayout, parse_records
 from tastetrail.sources.tables import publish
 from tastetrail.sources.text import csv_inbox, log_inbox
 from tastetrail.traffic.parsing import REQUEST_COLUMNS, parse_lines
 
 
 class CsvLoad(NamedTuple):
-    """The good rows and the rejected lines, each with the name of its file."""
+    """The rows that were loaded, and those that were set aside."""
 
     table: DataFrame
     quarantine: DataFrame
 
     def as_one_table(self) -> DataFrame:
-        """Every line, with either its values or its ``rejected_line``."""
+        """Every record, with either its values or what the quarantine holds of it."""
         return union_all(self)
 
 
@@ -43,3 +43,19 @@ def load_csv(spark: SparkSession, inbox: str, output: str, layout: CsvLayout) ->
             publish(records.where(is_good).drop("rejected_line"), f"{output}/table"),
             publish(records.where(~is_good).select("csv_file", "rejected_line"), f"{output}/quarantine"),
         )
+
+
+def load_csv_exports(spark: SparkSession, inbox: str, output: str, layout: CsvLayout) -> CsvLoad:
+    """Store exports whose columns differ in order and number in ``<output>/table``, binding them by header name.
+
+    A file that lacks a column is rejected whole: ``<output>/rejected_files`` names it with that column, and
+    ``<output>/quarantine`` has a row for each of its records.
+    """
+    exports, is_loaded = CsvExports(spark, inbox, layout), F.col("missing_column").isNull()
+    rejected = small_frame(spark, exports.rejected_files(), "csv_file string, header string, missing_column string")
+    loaded = CsvLoad(
+        publish(exports.records().where(is_loaded).drop("missing_column"), f"{output}/table"),
+        publish(exports.records().where(~is_loaded).select("header", "missing_column"), f"{output}/quarantine"),
+    )
+    publish(rejected, f"{output}/rejected_files")
+    return loaded
