@@ -20,7 +20,7 @@ class HostDays:
     SCHEMA = "host string, log_date date, requests bigint, first_time timestamp_ntz, last_time timestamp_ntz"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = DatedTable(spark, path, self.SCHEMA, "log_date", _combine_host_days)
+        self.table = DatedTable(spark, path, self.SCHEMA, "log_date", "host", _combine_host_days)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -62,10 +62,14 @@ class CurrentRatings:
         self.table.merge(ratings.where(is_usable()).select(*RATING_COLUMNS, F.lit("stored").alias("origin")))
 
     def merge_deliveries(self, lines: DataFrame) -> None:
-        """Merge the well-formed CSV lines that have both ids and a rating."""
-        records = compute_once(parse_records(lines, RATINGS_CSV).select(RATING_COLUMNS), *RATING_COLUMNS)
-        complete = records.where(has_ids() & F.col("rating").isNotNull())
-        self.table.merge(complete.withColumn("origin", F.lit("delivered")))
+        """Merge the ``delivered_ratings`` of some CSV lines."""
+        self.table.merge(delivered_ratings(lines).withColumn("origin", F.lit("delivered")))
+
+
+def delivered_ratings(lines: DataFrame) -> DataFrame:
+    """The well-formed CSV lines that have both ids and a rating, as ratings."""
+    records = compute_once(parse_records(lines, RATINGS_CSV).select(RATING_COLUMNS), *RATING_COLUMNS)
+    return records.where(has_ids() & F.col("rating").isNotNull())
 
 
 def _combine_host_days(rows: DataFrame) -> DataFrame:

@@ -49,5 +49,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer.")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a subfolder another name, which must be free."""
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{name} could not become {new_name}.")
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

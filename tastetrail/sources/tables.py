@@ -4,9 +4,12 @@ Every write goes to a new folder under ``data/``. It takes effect when a small f
 ``commits/`` names the folders that now make up the table. So a run that stops midway changes
 nothing, readers never see half an update, and nothing is overwritten. A table has one writer at a
 time. ``superseded_folders`` lists what a retention job may clear away.
+
+A published table's folder then takes the name ``current``, where any Parquet reader finds it.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -17,13 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastetrail.operators.frames import small_frame
-from tastetrail.operators.joins import fits_broadcast
+from tastetrail.operators.joins import broadcast_if_small, fits_broadcast
 from tastetrail.sources.filesystem import Folder
 
 Combine = Callable[[DataFrame], DataFrame]
 
-MAX_PENDING_FOLDERS = 32
+CURRENT = "current"
+# A file in the current folder that holds the name under which commits know that folder.
+OWN_NAME = "_folder"
+
 MAX_PENDING_SHARE = 0.25
+# A pending folder is folded with all later ones once those are this many times its size.
+FOLD_RATIO = 3
+BUCKET_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,8 +61,21 @@ class StoredTable:
             raise ValueError(f"{self._root.path} has pending updates. Read it through its job, or compact it first.")
         return self._scan(head.folders)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._commit(self._head(), rows, None, folders=[self._write(rows, partition_by)], pending=[])
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> None:
+        """Make rows the table's contents. A batch that did so before is skipped."""
+        if not self.has_batch(batch_id):
+            self._commit(self._head(), rows, batch_id, folders=[self._write(rows, partition_by)], pending=[])
+
+    def expose(self) -> None:
+        """Name the table's one folder ``current``. The last one of that name gets its own name back.
+
+        Each folder is found under either name, so the table stays readable if a run stops in between.
+        """
+        (folder,) = self._head().folders
+        self._root.create_text(f"{folder}/{OWN_NAME}", folder)
+        if self._root.exists(f"{CURRENT}/{OWN_NAME}"):
+            self._root.rename(CURRENT, self._root.read_text(f"{CURRENT}/{OWN_NAME}"))
+        self._root.rename(folder, CURRENT)
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's batch is already part of the table. After a restart, only the last one can be."""
@@ -65,7 +87,7 @@ class StoredTable:
     def current_folders(self) -> list[str]:
         """Where the table's Parquet files are now."""
         head = self._head()
-        return [f"{self._root.path}/{folder}" for folder in head.folders + head.pending]
+        return self._paths(head.folders + head.pending)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. Ask only while no writer is running."""
@@ -86,17 +108,22 @@ class StoredTable:
             head = self._known = Commit(**json.loads(self._root.read_text(_commit_file(number))))
         return head
 
+    def _paths(self, folders: Collection[str]) -> list[str]:
+        marker = f"{CURRENT}/{OWN_NAME}"
+        exposed = self._root.read_text(marker) if self._root.exists(marker) else None
+        return [f"{self._root.path}/{CURRENT if folder == exposed else folder}" for folder in folders]
+
     def _scan(self, folders: Collection[str], schema: str | None = None) -> DataFrame:
         schema = schema or self._known.schema
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self._root.path}.")
         if not folders:
             return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*[f"{self._root.path}/{folder}" for folder in folders])
+        rows = self.spark.read.schema(schema).parquet(*self._paths(folders), recursiveFileLookup=len(folders) > 1)
         return rows.select(StructType.fromDDL(schema).names)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), suffix: str = "") -> str:
+        folder = f"data/{uuid.uuid4().hex}{suffix}"
         rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=list(partition_by))
         return folder
 
@@ -118,14 +145,23 @@ class KeyedTable(StoredTable):
 
     ``combine`` folds rows with the same key into one and must not depend on their order; by default
     it adds up all other columns. An update writes only its own rows, and readers fold them in.
-    Once such pending rows pile up, the next update rewrites the table, so many share that cost.
+    Pending folders are folded among themselves as they reach similar sizes, so they stay few. The
+    table is rewritten only when they amount to a quarter of it, so a batch's cost follows its size.
+
+    A folder of over ``bucket_bytes`` is divided by a hash of the key, so a lookup opens only its buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], combine: Combine | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Combine | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         super().__init__(spark, path, schema)
-        self._keys, self._combine = list(keys), combine or self._add_up
+        self._keys, self._combine, self._bucket_bytes = list(keys), combine or self._add_up, bucket_bytes
         # A data folder never changes, so it is measured only once.
         self._size = cache(self._root.size)
 
@@ -145,7 +181,14 @@ class KeyedTable(StoredTable):
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys."""
         head = self._head()
-        return self._combine(self._scan(head.folders + head.pending).join(keys, self._keys, "left_semi"))
+        widths = {folder: _bucket_count(folder) for folder in head.folders + head.pending}
+        folders = [folder for folder, width in widths.items() if width == 1]
+        if len(folders) < len(widths):
+            # Bucket counts are powers of two, so a key's bucket in the widest folder gives it in all.
+            wanted = keys.agg(F.collect_set(self._bucket(max(widths.values())))).first()[0]
+            names = {f"{folder}/bucket={bucket % width}" for folder, width in widths.items() for bucket in wanted}
+            folders += filter(self._root.exists, sorted(names))
+        return self._combine(self._scan(folders).join(broadcast_if_small(keys), self._keys, "left_semi"))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert new keys and update known ones. A batch that was merged before is skipped."""
@@ -154,34 +197,53 @@ class KeyedTable(StoredTable):
         head = self._head()
         rows = rows.to(StructType.fromDDL(head.schema))
         if not head.folders or self._has_piled_up(head):
-            self._rewrite(head, rows, batch_id)
+            self._commit(head, rows, batch_id, folders=[self._fold(head.folders + head.pending, rows)], pending=[])
         else:
-            self._commit(head, rows, batch_id, pending=[*head.pending, self._write(self._combine(rows))])
+            sizes = list(map(self._size, head.pending))
+            cut = next((at for at, size in enumerate(sizes) if FOLD_RATIO * size <= sum(sizes[at + 1 :])), len(sizes))
+            self._commit(head, rows, batch_id, pending=[*head.pending[:cut], self._fold(head.pending[cut:], rows)])
 
     def compact(self) -> None:
         """Fold in the pending rows now, which leaves plain Parquet files with one row per key."""
-        head = self._head()
+        head, nothing = self._head(), self._scan([])
         if head.pending:
-            self._rewrite(head, self._scan([]), None)
+            self._commit(head, nothing, None, folders=[self._fold(head.folders + head.pending, nothing)], pending=[])
+
+    def _fold(self, folders: Sequence[str], rows: DataFrame) -> str:
+        """Write stored folders and new rows as one folder. If it proves far larger than they were, divide it anew."""
+        folded = self._combine(self._scan(folders).unionByName(rows))
+        folder = self._write_buckets(folded, self._buckets_for(folders))
+        fitting = self._buckets_for([folder])
+        return self._write_buckets(self._scan([folder]), fitting) if fitting > 2 * _bucket_count(folder) else folder
+
+    def _write_buckets(self, rows: DataFrame, count: int) -> str:
+        if count == 1:
+            return self._write(rows)
+        divided = rows.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
+        return self._write(divided, ["bucket"], suffix=f"-{count}")
+
+    def _buckets_for(self, folders: Sequence[str]) -> int:
+        return 2 ** math.ceil(math.log2(max(1, sum(map(self._size, folders)) / self._bucket_bytes)))
 
-    def _rewrite(self, head: Commit, rows: DataFrame, batch_id: int | None) -> None:
-        merged = self._combine(self._scan(head.folders + head.pending).unionByName(rows))
-        self._commit(head, rows, batch_id, folders=[self._write(merged)], pending=[])
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in self._keys]), F.lit(count))
 
     def _has_piled_up(self, head: Commit) -> bool:
-        settled_bytes, pending_bytes = (sum(map(self._size, folders)) for folders in (head.folders, head.pending))
-        return len(head.pending) >= MAX_PENDING_FOLDERS or pending_bytes > MAX_PENDING_SHARE * settled_bytes
+        return sum(map(self._size, head.pending)) > MAX_PENDING_SHARE * sum(map(self._size, head.folders))
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self._keys).agg(*[F.sum(name).alias(name) for name in rows.drop(*self._keys).columns])
 
 
 class DatedTable(StoredTable):
-    """A table divided by the date of one column. An update rewrites only the dates that it touches."""
+    """A table divided by the date of one column. An update rewrites only the dates that it touches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str, combine: Combine):
+    ``combine`` sees only the rows with the update's values of ``key``; all others pass through unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str, key: str, combine: Combine):
         super().__init__(spark, path, schema)
-        self._dated_by, self._combine = dated_by, combine
+        self._dated_by, self._key, self._combine = dated_by, key, combine
 
     def read(self, since: str = "") -> DataFrame:
         """The current rows, or only those from an ISO date onwards."""
@@ -212,7 +274,9 @@ class DatedTable(StoredTable):
         dates = self.dates_of(rows) if dates is None else dates
         touched = [folder for folder in head.folders if _date_of(folder) in dates]
         kept = [folder for folder in head.folders if _date_of(folder) not in dates]
-        merged = self._combine(self._scan(touched).unionByName(rows))
+        stored, changed = self._scan(touched), broadcast_if_small(rows.select(self._key).distinct())
+        updated = self._combine(stored.join(changed, self._key, "left_semi").unionByName(rows))
+        merged = updated.unionByName(stored.join(changed, self._key, "left_anti"))
         # Rebalancing packs quiet dates into few files and splits a busy date over many tasks.
         folder = self._write(merged.withColumn("date", self._date()).hint("rebalance", "date"), ["date"])
         written = [f"{folder}/{name}" for name in self._root.names(folder)]
@@ -224,9 +288,10 @@ class DatedTable(StoredTable):
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make rows the new contents of the table at ``path``, and return the table as read back."""
+    """Make rows the new contents of ``<path>/current``, and return them as read back, until the next publishing."""
     table = StoredTable(rows.sparkSession, path)
     table.replace(rows, partition_by)
+    table.expose()
     return table.read()
 
 
@@ -239,5 +304,9 @@ def _commit_file(number: int) -> str:
     return f"commits/{number:010d}.json"
 
 
+def _bucket_count(folder: str) -> int:
+    return int(folder.partition("-")[2] or 1)
+
+
 def _date_of(folder: str) -> str:
     return folder.rpartition("=")[2]

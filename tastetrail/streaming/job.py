@@ -5,6 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastetrail.operators.joins import fits_broadcast
+from tastetrail.session import checkpoint, scratch_folder
+from tastetrail.sources.tables import KeyedTable
+
 
 class StreamJob(ABC):
     """A stream whose tables and progress lie under one ``output`` folder, from which it resumes."""
@@ -49,3 +53,23 @@ class MergingStreamJob(StreamJob):
     @abstractmethod
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch."""
+
+
+class StaticTable:
+    """A fixed table with one row per ``key`` that every batch is joined to. It is measured once.
+
+    One that is too large to broadcast is stored in buckets, of which a batch reads only its own.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows, self._key, self._stored = checkpoint(rows), key, None
+        if not fits_broadcast(self._rows):
+            spark, schema = rows.sparkSession, rows.schema.toNullable().toDDL()
+            self._stored = KeyedTable(spark, scratch_folder(spark, "static"), schema, [key], lambda same: same)
+            self._stored.merge(self._rows)
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """At least the rows with the batch's keys."""
+        if self._stored is None:
+            return self._rows
+        return checkpoint(self._stored.read_keys(checkpoint(batch.select(self._key).dropna().distinct())))

@@ -1,5 +1,7 @@
 """Streaming jobs over ratings, which arrive as ``user_id``, ``item_id``, ``rating`` and ``ts`` in any order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,12 @@ from tastetrail.models.als import BASE_CONFIG
 from tastetrail.models.factors import FactorModel, vector_length
 from tastetrail.models.least_squares import add_equations, solve, user_equations
 from tastetrail.models.segments import liked_genre_counts
-from tastetrail.operators.joins import broadcast_if_small
 from tastetrail.operators.ranking import top_k
 from tastetrail.ratings.genres import top_genres
-from tastetrail.session import cached, checkpoint
+from tastetrail.session import cached
 from tastetrail.sources.catalog import RATING_COLUMNS, SCHEMAS
 from tastetrail.sources.tables import KeyedTable, StoredTable
-from tastetrail.streaming.job import MergingStreamJob
+from tastetrail.streaming.job import MergingStreamJob, StaticTable
 
 
 class LatestRatings(MergingStreamJob):
@@ -48,11 +49,13 @@ class MonthlyModelErrors(MergingStreamJob):
     def __init__(self, spark: SparkSession, output: str, model: FactorModel):
         super().__init__(spark, output)
         self.model = model
+        self.users, self.movies = StaticTable(model.users, "user_id"), StaticTable(model.movies, "item_id")
         self.months = KeyedTable(spark, f"{output}/months", self.SCHEMA, ["month_start"])
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         ratings = batch.where(is_usable()).withColumn("month_start", F.trunc(utc_date(F.col("ts")), "month"))
-        scored = self.model.predict(ratings.where(F.col("month_start").isNotNull()), keep_unknown=True)
+        model = replace(self.model, users=self.users.rows_for(ratings), movies=self.movies.rows_for(ratings))
+        scored = model.predict(ratings.where(F.col("month_start").isNotNull()), keep_unknown=True)
         error = prediction_error()
         terms = scored.select(
             "month_start",
@@ -89,7 +92,7 @@ class UserVectors(MergingStreamJob):
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(user_equations(batch, self.movie_vectors, self.rank)) as arrived:
-            stored = self.vectors.read_keys(broadcast_if_small(arrived.select("user_id"))).drop("features")
+            stored = self.vectors.read_keys(arrived.select("user_id")).drop("features")
             equations = add_equations(stored.unionByName(arrived), "user_id", self.rank)
             self.vectors.merge(solve(equations, self.reg), batch_id)
 
@@ -105,13 +108,13 @@ class SegmentGenres(MergingStreamJob):
 
     def __init__(self, spark: SparkSession, output: str, assigned: DataFrame, movies: DataFrame):
         super().__init__(spark, output)
-        self.assigned = checkpoint(assigned.select("user_id", F.col("cluster_id").cast("bigint")))
+        self.assigned = StaticTable(assigned.select("user_id", F.col("cluster_id").cast("bigint")), "user_id")
         self.movies = movies
         self.counts = KeyedTable(spark, f"{output}/counts", self.COUNTS_SCHEMA, ["cluster_id", "genre"])
         self.lists = StoredTable(spark, f"{output}/lists", self.LISTS_SCHEMA)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.merge(liked_genre_counts(self.assigned, batch, self.movies), batch_id)
+        self.counts.merge(liked_genre_counts(self.assigned.rows_for(batch), batch, self.movies), batch_id)
         self.lists.replace(top_genres(self.counts.read(), ["cluster_id"]))
 
     def result(self) -> DataFrame:

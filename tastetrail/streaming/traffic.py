@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastetrail.functions.measures import total
 from tastetrail.functions.times import hour_start, iso_dates
-from tastetrail.operators.frames import small_frame
+from tastetrail.operators.frames import small_frame, union_all
+from tastetrail.operators.ranking import OTHERS
 from tastetrail.operators.sessions import event_spans, join_spans
 from tastetrail.session import cached
 from tastetrail.sources.filesystem import Folder
 from tastetrail.sources.tables import DatedTable, KeyedTable, StoredTable
 from tastetrail.streaming.job import MergingStreamJob, StreamJob
 from tastetrail.traffic.activity import SESSION_GAP_SECONDS
-from tastetrail.traffic.groups import counted_in_groups, host_counts, top_hosts_with_others
+from tastetrail.traffic.groups import TOP_N, counted_in_groups, host_counts, top_hosts
 from tastetrail.traffic.parsing import REQUEST_COLUMNS, dated, parse_lines, time_span, with_host
 
 
@@ -82,25 +84,37 @@ class HourlyGroupRequests(MergingStreamJob):
 class HostLeaderboard(MergingStreamJob):
     """Each group's busiest hosts and the rest, published after every batch.
 
-    Every host's count is kept, so one that is not listed yet can enter later.
+    Every host's count is kept, so one that is not listed yet can enter later. Counts only rise, so
+    only the listed hosts and those of the batch need ranking.
     """
 
     COUNTS_SCHEMA = "grp string, host string, domain string, requests bigint"
+    KEYS = ["grp", "host", "domain"]
     BOARD_SCHEMA = "grp string, pos int, host string, domain string, requests bigint"
 
     def __init__(self, spark: SparkSession, output: str, groups: DataFrame):
         super().__init__(spark, output)
         self.groups = groups
-        self.counts = KeyedTable(spark, f"{output}/counts", self.COUNTS_SCHEMA, ["grp", "host", "domain"])
+        self.counts = KeyedTable(spark, f"{output}/counts", self.COUNTS_SCHEMA, self.KEYS)
         self.board = StoredTable(spark, f"{output}/leaderboard", self.BOARD_SCHEMA)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.merge(host_counts(parse_lines(batch), self.groups), batch_id)
-        self.board.replace(top_hosts_with_others(self.counts.read(), self.groups).drop("pct", "legend"))
+        with cached(host_counts(parse_lines(batch), self.groups)) as arrived:
+            self.counts.merge(arrived, batch_id)
+            self.board.replace(self._next_board(arrived), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.board.read()
 
+    def _next_board(self, arrived: DataFrame) -> DataFrame:
+        board = self.board.read()
+        contenders = union_all([self.counts.read_keys(arrived.select(self.KEYS)), board.where(F.col("pos") <= TOP_N)])
+        leaders = top_hosts(contenders.groupBy(self.KEYS).agg(F.max("requests").alias("requests")))
+        # A board adds up to its group's total. So the rest is the last board, plus the batch, less the leaders.
+        terms = [self.groups.select("grp"), board, arrived, leaders.withColumn("requests", -F.col("requests"))]
+        rest = union_all(terms).groupBy("grp").agg(total("requests").alias("requests"))
+        return union_all([leaders, rest.withColumns({"pos": F.lit(TOP_N + 1), "domain": F.lit(OTHERS)})])
+
 
 class HostSessions(MergingStreamJob):
     """Each host's visits, stored under the date on which they end. A late line may extend one or join two."""
@@ -110,7 +124,7 @@ class HostSessions(MergingStreamJob):
     def __init__(self, spark: SparkSession, output: str, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(spark, output)
         self.gap_seconds = gap_seconds
-        self.sessions = DatedTable(spark, f"{output}/sessions", self.SCHEMA, "end_time", self._join)
+        self.sessions = DatedTable(spark, f"{output}/sessions", self.SCHEMA, "end_time", "host", self._join)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = dated(with_host(parse_lines(batch))).withColumn("requests", F.lit(1))

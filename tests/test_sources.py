@@ -1,7 +1,6 @@
 """Reading files and keeping stored tables. All lines are made up for the tests."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -50,6 +49,18 @@ def test_csv_exports_read_back_unchanged(spark, any_dir, tmp_path, table, layout
     assert_same_rows(read_csv(spark, path, layout), rows, tolerance=0)
 
 
+def test_csv_columns_are_bound_by_each_files_own_header(spark, tmp_path):
+    write_lines(tmp_path / "a [1]+%.csv", ["movieId,userId,rating,timestamp", "500,1,4.0,10"])
+    write_lines(tmp_path / "b.csv.gz", ['note,timestamp,"rating",userId,movieId', '"x, y","","2.5","2",'])
+    assert_same_rows(read_csv(spark, str(tmp_path), RATINGS_CSV), [(1, 500, 4.0, 10), (2, None, 2.5, None)])
+    write_lines(tmp_path / "c.csv", [RATINGS_CSV.header, "1,2,good,4"])
+    with pytest.raises(PySparkException, match="good is no double"):
+        read_csv(spark, str(tmp_path), RATINGS_CSV).collect()
+    write_lines(tmp_path / "d.csv", ["userId,rating,timestamp"])
+    with pytest.raises(ValueError, match="d.csv has no column movieId"):
+        read_csv(spark, str(tmp_path), RATINGS_CSV)
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     write_lines(tmp_path / "movies.csv", ["movieId,title,genres", '1,"A ""B"", C",X'])
     movies = read_csv(spark, str(tmp_path))
@@ -59,11 +70,26 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
 
 def test_publishing_replaces_all_partitions_and_deletes_nothing(spark, tmp_path):
     publish(small_frame(spark, [(1, 1), (2, 2)], COUNTS), tmp_path, ["key"])
-    (earlier,) = StoredTable(spark, tmp_path).current_folders()
     publish(small_frame(spark, [(2, 5)], COUNTS), tmp_path, ["key"])
     assert read_published(spark, tmp_path).collect() == [(2, 5)]
-    assert StoredTable(spark, tmp_path).superseded_folders() == [earlier]
-    assert Path(earlier).is_dir()
+    assert spark.read.parquet(f"{tmp_path}/current").select("key", "n").collect() == [(2, 5)]
+    (earlier,) = StoredTable(spark, tmp_path).superseded_folders()
+    assert_same_rows(spark.read.parquet(earlier), [(1, 1), (2, 2)])
+
+
+@pytest.mark.parametrize("renames_done", [0, 1])
+def test_a_run_that_stops_while_renaming_leaves_a_readable_table(spark, tmp_path, monkeypatch, renames_done):
+    def crash(*_):
+        raise OSError("simulated crash")
+
+    publish(spark.range(1), tmp_path)
+    steps = iter([Folder.rename] * renames_done + [crash])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(Folder, "rename", lambda *arguments: next(steps)(*arguments))
+        publish(spark.range(2), tmp_path)
+    assert read_published(spark, tmp_path).count() == 2
+    publish(spark.range(3), tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/current").count() == 3
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -102,6 +128,19 @@ def test_a_keyed_table_is_rewritten_only_after_updates_pile_up(spark, tmp_path):
         merge(1, batch_id=0)
 
 
+def test_tiny_batches_never_rewrite_a_large_table_and_lookups_open_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, COUNTS, ["key"], bucket_bytes=50_000)
+    table.merge(spark.range(200_000).selectExpr("id AS key", "1 AS n"))
+    (settled,), all_files = table.current_folders(), table.read().inputFiles()
+    for batch_id in range(40):
+        table.merge(small_frame(spark, [(batch_id % 4, 1)], COUNTS), batch_id)
+        assert table.current_folders()[0] == settled and len(table.current_folders()) < 10
+    found = table.read_keys(small_frame(spark, [(3,), (77,), (-1,)], "key int"))
+    assert_same_rows(found, [(3, 11), (77, 1)])
+    assert len(set(found.inputFiles()) & set(all_files)) <= 3 < len(all_files) / 4
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (200_000, 200_040)
+
+
 def test_a_keyed_table_keeps_its_types_when_given_narrower_ones(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, COUNTS, ["key"])
     for _ in range(2):
@@ -123,7 +162,7 @@ def test_an_update_is_refused_if_another_writer_got_in_first(spark, tmp_path):
 
 def test_a_dated_table_leaves_other_dates_files_alone(spark, tmp_path):
     first, second, schema = date(2024, 3, 1), date(2024, 3, 2), "day date, n bigint"
-    table = DatedTable(spark, tmp_path, schema, "day", lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
+    table = DatedTable(spark, tmp_path, schema, "day", "day", lambda rows: rows.groupBy("day").sum().toDF("day", "n"))
     table.merge(small_frame(spark, [(first, 1), (second, 1)], schema))
     untouched = table.current_folders()[0]
     table.merge(small_frame(spark, [(second, 5)], schema))

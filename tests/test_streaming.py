@@ -136,7 +136,9 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
         query.stop()
 
 
-def test_monthly_model_errors(feed, data):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_monthly_model_errors(feed, data, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     expected = f"""
         WITH {STORED_MODEL},
         errors AS (
