@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastetrail.jobs.loading import load_access_log, load_csv
+from tastetrail.jobs.catalog_history import CatalogHistory
+from tastetrail.jobs.loading import load_access_log, load_csv, load_csv_exports
 from tastetrail.jobs.log_report import run_log_report
 from tastetrail.jobs.merging import CurrentRatings, HostDays
 from tastetrail.jobs.ratings_study import run_ratings_study
@@ -64,6 +65,20 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_csv(spark, args.inbox, args.output, CSV_LAYOUTS[args.kind]).as_one_table()
 
 
+def _load_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load CSV exports by the names in their headers, rejecting files that lack a column."""
+    return load_csv_exports(spark, args.inbox, args.output, CSV_LAYOUTS[args.kind]).as_one_table()
+
+
+def _merge_movies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply CSV deliveries to the catalogue, keeping every earlier version of a movie."""
+    history = CatalogHistory(spark, args.table)
+    if args.catalog:
+        history.apply_catalog(spark.read.parquet(args.catalog))
+    history.apply_deliveries(csv_inbox(spark, args.inbox).read())
+    return history.versions()
+
+
 def _merge_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge new log files into the table of daily requests per host."""
     table = HostDays(spark, args.table)
@@ -145,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--seed", type=int, default=DEFAULT_SEED, help="the seed of all random starts")
     command("load-log", _load_log, "inbox", "output")
     command("load-csv", _load_csv, "inbox", "output", kind=list(CSV_LAYOUTS))
+    command("load-exports", _load_exports, "inbox", "output", kind=list(CSV_LAYOUTS))
+    movies = command("merge-movies", _merge_movies, "inbox", "table")
+    movies.add_argument("--catalog", help="a Parquet table of the movies before all deliveries")
     command("merge-log", _merge_log, "inbox", "table")
     merge = command("merge-ratings", _merge_ratings, "inbox", "table")
     merge.add_argument("--history", help="a Parquet table of ratings to merge first")

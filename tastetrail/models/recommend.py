@@ -82,8 +82,9 @@ def with_seen(users: DataFrame, seen: DataFrame | None, catalogue: DataFrame) ->
 def best_in_tiles(users: DataFrame, movies: DataFrame, n_tasks: int, n: int) -> DataFrame:
     """The ``n`` best unseen movies of each user among the movies with the same ``tile`` number."""
     # A tile is small but costly, so tiles are dealt out evenly and not by hash or by bytes.
+    # Naming the columns anew tells the two sides apart where they come from one table.
     user_tiles, movie_tiles = (
-        side.select("tile", *columns).repartitionById(n_tasks, "tile").groupBy("tile")
+        side.select("tile", *columns).toDF("tile", *columns).repartitionById(n_tasks, "tile").groupBy("tile")
         for side, columns in ((users, ["user_id", "features", "seen"]), (movies, ["item_id", "features"]))
     )
     return user_tiles.cogroup(movie_tiles).applyInArrow(lambda left, right: _score_tile(left, right, n), _LIST_SCHEMA)

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tastetrail.functions.ratings import is_usable
-from tastetrail.models import als, evaluation, least_squares, recommend, tuning
+from tastetrail.jobs import promotion
+from tastetrail.jobs.merging import delivered_ratings
+from tastetrail.models import als, evaluation, least_squares, recommend, related, tuning
 from tastetrail.models.biases import fit_biases
 from tastetrail.models.factors import DEFAULT_SEED
 from tastetrail.models.shortlists import approximate_top_movies
@@ -109,6 +111,43 @@ FROM outcomes
 """
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten that the stored model finds most alike."""
+    return related.similar_movies(Inputs(spark, data_dir).table("movie_vectors"))
+
+
+SIMILAR_MOVIES_SQL = f"""
+WITH {STORED_MODEL},
+measured AS (SELECT *, sqrt(list_dot_product(v, v)) AS length FROM items WHERE length > 0),
+pairs AS (
+    SELECT a.item_id, b.item_id AS similar_id, list_dot_product(a.v, b.v) / (a.length * b.length) AS similarity
+    FROM measured a JOIN measured b ON a.item_id <> b.item_id
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_id) AS pos FROM pairs)
+SELECT item_id, pos::INT AS pos, similar_id, similarity FROM ranked WHERE ranked.pos <= 10
+"""
+
+
+def co_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten whose fans overlap most with its own. It needs no model."""
+    return related.co_liked_movies(Inputs(spark, data_dir).ratings())
+
+
+CO_LIKED_MOVIES_SQL = f"""
+WITH fans AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS n
+    FROM (SELECT DISTINCT user_id, item_id FROM ratings WHERE {USABLE} AND {LIKED})
+),
+pairs AS (
+    SELECT a.item_id, b.item_id AS other_id, count(*) AS n_both, n_both / (min(a.n + b.n) - n_both) AS overlap
+    FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY a.item_id, b.item_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY overlap DESC, other_id)::INT AS pos,
+       other_id, n_both, overlap
+FROM pairs QUALIFY pos <= 10
+"""
+
+
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the users whom the stored model does not know, without retraining it."""
     data = Inputs(spark, data_dir)
@@ -176,3 +215,12 @@ def tune_als(
     tuned = tuning.tune_als(train, grid, seed=seed)
     tuned.model.save(output or default_output(spark, "tune_als"))
     return tuned.scores
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Retrain on the whole history, compare with the stored model on the deliveries, and make the better one live."""
+    data, output = Inputs(spark, data_dir), output or default_output(spark, "retrain_and_promote")
+    delivered = delivered_ratings(data.table("rating_lines"))
+    return checkpoint(promotion.retrain_and_promote(data.ratings(), delivered, data.stored_model(), output, seed))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetrail.functions.measures import arg_max, ordered_list
+from tastetrail.jobs.segmentation import SavedSegmentation
 from tastetrail.models import clustering, segments
 from tastetrail.models.als import BASE_CONFIG, BASE_CONFIG_NAME
 from tastetrail.models.factors import DEFAULT_SEED
@@ -202,6 +203,14 @@ def segment_migration(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     return segments.segment_migration(study.segments, study.splits.percents)
 
 
+def publish_study_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Save each time split's vectors, centers, segment sizes and users' segments, and return them as stored."""
+    output = output or default_output(spark, "publish_study_segments")
+    return checkpoint(SavedSegmentation.publish(_base_study(Inputs(spark, data_dir), seed), output).as_one_table())
+
+
 def _base_study(data: Inputs, seed: int) -> Study:
     return Study(data.ratings(), {BASE_CONFIG_NAME: BASE_CONFIG}, seed=seed)
 

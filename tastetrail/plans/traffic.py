@@ -6,7 +6,7 @@ from tastetrail.plans.inputs import Inputs
 from tastetrail.plans.sql_views import GROUP_REQUESTS, GROUP_TOTALS, HOST_SHARES, LEADER_GRID, PARSED_LOG, RANKED_HOSTS
 from tastetrail.session import checkpoint, default_output
 from tastetrail.sources.tables import publish
-from tastetrail.traffic import activity, audits, estimates, groups, heatmaps, views
+from tastetrail.traffic import activity, audits, estimates, groups, heatmaps, incidents, navigation, views
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +318,75 @@ FROM hosts JOIN ranked ON pos = 1 AND ends_with(hosts.host, domain) AND NOT ends
 """
 
 
+_WITH_PATHS = f"""{PARSED_LOG},
+paths AS (
+    SELECT *, string_split(regexp_extract_all(request, '[^ ]+')[2], '?')[1] AS path
+    FROM parsed WHERE time IS NOT NULL AND path IS NOT NULL
+)"""
+
+
+def visit_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visits start, which resource follows which, and where visits end."""
+    return navigation.visit_moves(Inputs(spark, data_dir).requests())
+
+
+VISIT_NAVIGATION_SQL = f"""
+WITH {_WITH_PATHS},
+steps AS (
+    SELECT path,
+           if(epoch(time) - epoch(lag(time) OVER visits) <= 1800, lag(path) OVER visits, NULL) AS came_from,
+           coalesce(epoch(lead(time) OVER visits) - epoch(time) > 1800, true) AS is_last
+    FROM paths WHERE host <> '' WINDOW visits AS (PARTITION BY host ORDER BY time, path)
+),
+moves AS (
+    SELECT came_from AS from_path, path AS to_path FROM steps UNION ALL SELECT path, NULL FROM steps WHERE is_last
+)
+SELECT from_path, to_path, count(*) AS n_moves, 100 * n_moves / sum(n_moves) OVER (PARTITION BY from_path) AS pct
+FROM moves GROUP BY from_path, to_path
+"""
+
+
+def failing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resources whose requests fail, how many visitors that hit, and whether each has worked since."""
+    return navigation.path_failures(Inputs(spark, data_dir).requests())
+
+
+FAILING_PATHS_SQL = f"""
+WITH {_WITH_PATHS}
+SELECT path, count(*) AS requests, count(*) FILTER (status >= 400) AS failures,
+       count(DISTINCT host) FILTER (status >= 400 AND host <> '') AS failed_hosts,
+       min(time) FILTER (status >= 400) AS first_failure, max(time) FILTER (status >= 400) AS last_failure,
+       coalesce(max(time) FILTER (status < 400) > last_failure, false) AS recovered
+FROM paths WHERE status BETWEEN 200 AND 599 GROUP BY path HAVING failures > 0
+"""
+
+
+def traffic_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The server's outages and traffic surges, how long each lasted, and each surge's busiest host."""
+    return incidents.find_incidents(Inputs(spark, data_dir).requests())
+
+
+TRAFFIC_INCIDENTS_SQL = f"""
+WITH {PARSED_LOG},
+timed AS (SELECT host, date_trunc('hour', time) AS slot FROM parsed WHERE time IS NOT NULL),
+slots AS (
+    SELECT slot, count(*) AS n, n > 2 * median(n) OVER (PARTITION BY hour(slot)) AS is_surge,
+           date_diff('hour', slot, lead(slot) OVER (ORDER BY slot)) - 1 AS silent_hours
+    FROM timed GROUP BY slot
+),
+surges AS (
+    SELECT min(slot) AS start_time, max(slot) AS last_slot, count(*) AS n_hours, sum(n)::BIGINT AS requests
+    FROM (SELECT *, slot - to_hours(row_number() OVER (ORDER BY slot)) AS run FROM slots WHERE is_surge) GROUP BY run
+)
+SELECT start_time, 'surge' AS kind, n_hours, requests, (
+    SELECT host FROM timed WHERE host <> '' AND slot BETWEEN start_time AND last_slot
+    GROUP BY host ORDER BY count(*) DESC, host LIMIT 1
+) AS top_host
+FROM surges
+UNION ALL SELECT slot + INTERVAL 1 HOUR, 'outage', silent_hours, 0, NULL FROM slots WHERE silent_hours > 0
+"""
+
+
 def approx_distinct_hosts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of each group's daily visitors, and from those estimate days, months and all time."""
     data = Inputs(spark, data_dir)

@@ -4,12 +4,16 @@ from datetime import date, datetime
 
 import pytest
 
-from tastetrail.jobs.loading import load_access_log, load_csv
+from tastetrail.jobs.catalog_history import CatalogHistory
+from tastetrail.jobs.loading import load_access_log, load_csv, load_csv_exports
 from tastetrail.jobs.log_report import run_log_report
 from tastetrail.jobs.merging import CurrentRatings, HostDays
+from tastetrail.jobs.promotion import live_model, retrain_and_promote
 from tastetrail.jobs.ratings_study import run_ratings_study
+from tastetrail.jobs.segmentation import SavedSegmentation
 from tastetrail.jobs.splitting import read_split, write_splits
 from tastetrail.models.als import AlsConfig
+from tastetrail.models.factors import FactorModel
 from tastetrail.models.study import Study
 from tastetrail.operators.frames import small_frame
 from tastetrail.plans import traffic
@@ -136,4 +140,57 @@ def test_the_study_from_csv_files_reports_what_the_same_fits_on_tables_give(spar
     expected += [(row.train_pct, "cluster_size", row.pos, None, row.n_users) for row in sizes]
     expected += [(pct, f"{side}_genre", *rest) for pct, side, *rest in study.favourite_genres(data.movies()).collect()]
     assert len(sizes) == 9
-    assert_same_rows(read_published(spark, paths[2]), expected)
+    assert_same_rows(read_published(spark, f"{paths[2]}/report"), expected)
+
+    saved = SavedSegmentation(spark, f"{paths[2]}/segmentation")
+    assert_same_rows(saved.user_segments(), study.segments.select("train_pct", "user_id", "cluster_id"))
+    assert_same_rows(saved.sizes().where("n_users > 0"), study.segment_sizes().drop("pos"))
+    assert_same_rows(saved.model(65).predict(data.ratings()), study.models["small", 65].predict(data.ratings()))
+    reassigned = saved.centers(65).assign(saved.model(65).users).select("user_id", "cluster_id")
+    assert_same_rows(reassigned, saved.user_segments().where("train_pct = 65").drop("train_pct"))
+
+
+def test_an_export_that_lacks_a_column_is_rejected_whole(spark, tmp_path):
+    write_lines(tmp_path / "inbox/a.csv", ["timestamp,rating,movieId,userId", "4,NaN,2,1"])
+    write_lines(tmp_path / "inbox/b.csv", ["userId,movieId,timestamp", "1,2,3", "1,2,3"])
+    for _ in range(2):
+        loaded = load_csv_exports(spark, tmp_path / "inbox", tmp_path / "out", RATINGS_CSV)
+    assert_same_rows(loaded.table, [("timestamp,rating,movieId,userId", 1, 2, float("nan"), 4)])
+    assert loaded.quarantine.collect() == [("userId,movieId,timestamp", "rating")] * 2
+    ((path, _, column),) = read_published(spark, tmp_path / "out/rejected_files").collect()
+    assert path.endswith("/b.csv") and column == "rating"
+
+
+def test_a_late_delivery_can_turn_an_unchanged_record_into_a_version(spark, tmp_path):
+    history = CatalogHistory(spark, tmp_path)
+    history.apply_catalog(small_frame(spark, [(1, "Old", None)], SCHEMAS["movies"]))
+    history.apply_deliveries(small_frame(spark, [("1,Old,", "b"), ("junk", "b")], SCHEMAS["movie_lines"]))
+    assert history.versions().collect() == [(1, 1, "Old", None, None, None)]
+    for _ in range(2):
+        history.apply_deliveries(small_frame(spark, [("1,New,X", "a"), ("1,New,", "a")], SCHEMAS["movie_lines"]))
+    versions = [(1, 1, "Old", None, None, "a"), (1, 2, "New", "X", "a", "b"), (1, 3, "Old", None, "b", None)]
+    assert_same_rows(history.versions(), versions)
+    assert history.as_of("a").collect() == [(1, "New", "X")]
+
+
+def test_only_a_finished_run_changes_the_live_model(spark, tmp_path, crash_at_commit):
+    def run(stored_prediction):
+        users = small_frame(spark, [(0, [1.0]), (1, [1.0]), (9, [1.0])], SCHEMAS["user_vectors"])
+        movies = small_frame(spark, [(item, [stored_prediction]) for item in range(3)], SCHEMAS["movie_vectors"])
+        return sorted(retrain_and_promote(history, delivered, FactorModel.of(users, movies), tmp_path).collect())
+
+    def live_prediction():
+        return live_model(spark, tmp_path).predict(history).first().prediction
+
+    pairs = [(user, item, 4.0, 1) for user in range(3) for item in range(8) if user != item]
+    history = small_frame(spark, pairs, SCHEMAS["ratings"])
+    tests = [(0, 0, 4.0, 2), (1, 1, 4.0, 2), (2, 2, 4.0, 2), (9, 0, 1.0, 2), (8, 8, 1.0, 2), (0, 1, 0.5, 2)]
+    delivered = small_frame(spark, tests, SCHEMAS["ratings"])
+    assert run(4.0)[1] == ("stored", 5, 3, 2, 0.0, 0.0, 0.0, True)
+    crash_at_commit("comparison")
+    with pytest.raises(OSError, match="simulated"):
+        run(-4.0)
+    assert live_prediction() == 4.0
+    retrained, stored = run(-4.0)
+    assert (retrained[:4], retrained.is_live, stored.rmse, stored.is_live) == (("retrained", 5, 3, 2), True, 8.0, False)
+    assert 3.5 < live_prediction() < 4.0
