@@ -2,12 +2,13 @@
 
 import base64
 import heapq
+import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
-from itertools import count
+from itertools import count, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,19 @@ from tastetrail.llm.words import Words
 
 # The split pattern that the common 50,000-token byte-level vocabularies were built with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and digits that are newer than Unicode 16. The regex module knows them and tiktoken does not, so
+# they are kept out of both classes.
+NEWER_CHARACTERS = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    "\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    "\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    "\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    "\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    "\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    "\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    "\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    "\U0003D000-\U0003FC3F"
+)
 
 END_OF_WORD = -1
 IDS_AT_ONCE = 2**20
@@ -121,6 +135,14 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def _split(texts: pa.Array, pattern: str) -> Words:
+    """Narrowed classes match slowly, so they are used only for a block in which they make a difference."""
+    words = _matches(texts, pattern)
+    if re.search(f"[{NEWER_CHARACTERS}]", b"".join(filterfalse(bytes.isascii, words.distinct)).decode()):
+        return _matches(texts, "(?V1)" + re.sub(r"\\p\{[LN].?\}", rf"[\g<0>--[{NEWER_CHARACTERS}]]", pattern))
+    return words
+
+
+def _matches(texts: pa.Array, pattern: str) -> Words:
     find_words, slot_of = regex.compile(pattern).findall, defaultdict(count().__next__)
     slots = [np.fromiter(map(slot_of.__getitem__, find_words(text)), np.int32) for text in texts.to_pylist()]
     return Words([word.encode() for word in slot_of], np.concatenate(slots), np.array([len(run) for run in slots]))

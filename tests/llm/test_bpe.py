@@ -1,4 +1,5 @@
 from hashlib import sha256
+from itertools import batched
 
 import pytest
 import tiktoken
@@ -37,6 +38,17 @@ def test_the_digests_of_the_corpus(spark, typical_dir, standard):
     assert_same_rows(queries.token_digests(spark, typical_dir), expected)
 
 
+def test_every_code_point_is_split_as_by_tiktoken(table):
+    # In this made-up vocabulary, two characters are one token exactly if they are one word.
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    pairs = [first + character for first in "a!" for character in characters]
+    ranks = {token: rank for rank, token in enumerate([*map(bytes, zip(range(256))), *map(str.encode, pairs)])}
+    texts = ["\n".join(run) for run in batched(pairs, 50_000)]
+    standard = tiktoken.Encoding("pairs", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = dict(bpe.encode(table("documents", list(enumerate(texts))), bpe.Vocabulary(ranks)).collect())
+    assert all(encoded[at] == standard.encode_ordinary(text) for at, text in enumerate(texts))
+
+
 @given(st.text(min_size=1) | st.text("ab e", min_size=1, max_size=200))
 def test_merging_matches_tiktoken(vocabulary, standard, word):
     assert bpe.merge_bytes(word.encode(), vocabulary.ranks) == standard._encode_single_piece(word)
