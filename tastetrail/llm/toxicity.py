@@ -79,7 +79,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
 
     # A fixed order of the examples makes the fit repeatable to the last digit.
     narrowed = distinct.select("toxic", telling("hashes").alias("terms"), F.xxhash64("hashes", "toxic").alias("order"))
-    table = narrowed.toArrow().sort_by("order")
+    # The limit matters only where different texts share a labelled id.
+    table = narrowed.orderBy("order").limit(config.max_examples).toArrow()
     examples, toxic = _examples(table["terms"].combine_chunks(), terms), table["toxic"].to_numpy()
     machine = FactorizationMachine.fit(examples, toxic, len(terms), config.rank, config.l1, config.l2, config.seed)
     return ToxicityModel(terms, machine)

@@ -32,8 +32,8 @@ def test_many_shards_and_blocks_with_uneven_lengths_and_a_hot_vector(table):
     vectors = draw.normal(size=(3_000, 16)) * draw.lognormal(0, 0.5, (3_000, 1))
     vectors[::3] = vectors[0] * 5
     rows = table("embeddings", list(enumerate(vectors.tolist())))
-    index, wanted = build_index(rows, ForestConfig(trees=8, leaf_size=16, shard_size=1_000)), rows.where("vec_id % 20 = 0")
-    config = SearchConfig(block_size=100, calibration_queries=40)
+    index = build_index(rows, ForestConfig(trees=8, leaf_size=16, shard_size=1_000))
+    wanted, config = rows.where("vec_id % 20 = 0"), SearchConfig(block_size=100, calibration_queries=40)
     exact = exact_search(index, wanted, 10, config)
     assert index.count() == 3
     assert_same_rows(exact, brute_force(vectors, 10))

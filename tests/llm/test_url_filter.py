@@ -44,7 +44,7 @@ def test_the_longest_fitting_rule_wins(spark, table):
 
 
 def test_hosts_are_judged_by_their_own_labels_and_else_by_their_relatives(spark, table):
-    counts = {f"h{at}.{domain}": (bad, 30) for at in range(8) for domain, bad in [("spam.co.uk", 27), ("fine.co.uk", 2)]}
+    counts = {f"h{at}.{name}.co.uk": (bad, 30) for at in range(8) for name, bad in [("spam", 27), ("fine", 2)]}
     counts |= {f"h{at}.site{at % 5}.test": (at % 3, 20) for at in range(30)}
     counts |= {"huge.mixed.test": (2_700, 3_000), "once.fine.co.uk": (1, 1)}
     counts |= {f"h{at}.mixed.test": (1, 20) for at in range(4)}
