@@ -5,13 +5,15 @@ weights, and encoded. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir
 and all but the last return the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastetrail.llm import bpe, line_dedup, near_dedup, queries, toxicity
 from tastetrail.llm.mixing import Mix, MixConfig
 from tastetrail.llm.tables import load_table
-from tastetrail.session import scratch_folder
+from tastetrail.session import create_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to a tokenized training mix.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the results of all stages")
+    args = parser.parse_args()
+    encoded = run(create_session(), args.data_dir, args.output)
+    encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
