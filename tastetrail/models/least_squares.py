@@ -22,9 +22,10 @@ from tastetrail.session import checkpoint
 def user_equations(ratings: DataFrame, movie_vectors: DataFrame, rank: int) -> DataFrame:
     """``n_ratings``, ``gram`` and ``moment`` per user, over the usable ratings whose movie has a vector."""
     movies = movie_vectors.select("item_id", "features")
+    to_movies = Lookup.measure(ratings, movies, "item_id")
     # Gathering the narrow pairs first is a far smaller shuffle than that of partial sums.
-    pairs = pair_totals(ratings).repartition("user_id")
-    return _equations(Lookup.measure(ratings, movies, "item_id").join(pairs, movies), "user_id", rank)
+    pairs = pair_totals(to_movies.join(ratings, movies, "left_semi")).repartition("user_id")
+    return _equations(to_movies.join(pairs, movies), "user_id", rank)
 
 
 def add_equations(equations: DataFrame, key: str, rank: int) -> DataFrame:
