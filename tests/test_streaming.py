@@ -148,7 +148,8 @@ def test_monthly_model_errors(feed, data, set_conf, broadcast_limit):
         SELECT date_trunc('month', {UTC_DATE})::DATE, count(*), count(e), sqrt(avg(e * e)), avg(abs(e))
         FROM errors WHERE {IN_CALENDAR} GROUP BY ALL
     """
-    assert_same_rows(feed("ratings", MonthlyModelErrors, data.stored_model()), run_sql(data.data_dir, expected))
+    errors = feed("ratings", MonthlyModelErrors, data.stored_model(), crash_in="months")
+    assert_same_rows(errors, run_sql(data.data_dir, expected))
 
 
 def test_user_vectors(feed, data):
