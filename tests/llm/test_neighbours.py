@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from tastetrail.llm import queries
 from tastetrail.llm.forest import Forest, Searcher
