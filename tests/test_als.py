@@ -6,7 +6,6 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.sql import functions as F
 
 from tastetrail.functions.ratings import is_usable
 from tastetrail.models.als import MAX_RATINGS_PER_BLOCK, AlsConfig, TrainingSet, block_count, fit_als
