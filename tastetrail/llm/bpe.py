@@ -60,6 +60,11 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}, pattern)
 
+    def token_bytes(self) -> pa.Array:
+        """Each id's bytes, or null if it is unused. One more null at the end stands for all other ids."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row's text, without special tokens.
@@ -70,20 +75,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
     A null or empty text has no ids. Every input row gives one row, also where ids are null or repeated.
     """
-    pattern = vocabulary.pattern
-    ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
-
-    def encode_bucket(word_lists: Iterator[tuple]) -> Iterator[tuple]:
-        @cache
-        def packed_ids(word: bytes) -> bytes:
-            ids = merge_bytes(word, ranks.value)
-            return struct.pack(f"<{len(ids) + 1}i", *ids, END_OF_WORD)
-
-        return ((row.block, row.bucket, pack(map(packed_ids, unpack_words(row.words)))) for row in word_lists)
-
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    blocks = WordBlocks.of(texts, lambda batch: _split(batch, pattern), block_bytes)
-    answers = map_groups(blocks.word_lists(), ["bucket"], encode_bucket, ANSWER_SCHEMA)
+    blocks, answers = _merge_distinct_words(docs, vocabulary, block_bytes)
     return blocks.join_answers(answers, _reassemble, f"{blocks.row_schema}, ids array<int>")
 
 
@@ -93,21 +85,28 @@ def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     The ids are joined to the broadcast token-byte table where they lie, which keeps their order without
     a shuffle. A null array, or one with a null or unknown id, gives null.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    token_bytes = spark.sparkContext.broadcast(pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary()))
+    token_bytes = spark.sparkContext.broadcast(vocabulary.token_bytes())
 
     @F.arrow_udf("binary")
-    def join_token_bytes(arrays: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(arrays).fill_null(0).to_numpy()
-        texts = [pa.array([], pa.binary())]
-        for part in slices(lengths, IDS_AT_ONCE):
-            wanted = arrays[part].flatten().fill_null(-1).to_numpy()
-            tokens = token_bytes.value.take(np.where((wanted < 0) | (wanted > unknown), unknown, wanted))
-            texts.append(pc.binary_join(list_array(lengths[part], tokens), b""))
-        return pc.if_else(arrays.is_valid(), pa.concat_arrays(texts), None)
+    def decoded(arrays: pa.Array) -> pa.Array:
+        return _join_token_bytes(arrays, token_bytes.value)
+
+    return decoded(ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The result of ``encode``, with what ``decode`` makes of its ids in ``decoded``.
+
+    Each block is decoded where it was reassembled, so a task needs one Python worker and not two.
+    """
+    token_bytes = docs.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
 
-    return join_token_bytes(ids)
+    def there_and_back(block: Block, answer: bytes) -> pa.RecordBatch:
+        encoded = _reassemble(block, answer)
+        return encoded.append_column("decoded", _join_token_bytes(encoded["ids"], token_bytes.value))
+
+    blocks, answers = _merge_distinct_words(docs, vocabulary, block_bytes)
+    return blocks.join_answers(answers, there_and_back, f"{blocks.row_schema}, ids array<int>, decoded binary")
 
 
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -134,6 +133,24 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start : ends[start]]] for start in range(size) if ends[start]]
 
 
+def _merge_distinct_words(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> tuple[WordBlocks, DataFrame]:
+    """The texts as blocks of words, and for each block the ids of its distinct words."""
+    pattern = vocabulary.pattern
+    ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
+
+    def encode_bucket(word_lists: Iterator[tuple]) -> Iterator[tuple]:
+        @cache
+        def packed_ids(word: bytes) -> bytes:
+            ids = merge_bytes(word, ranks.value)
+            return struct.pack(f"<{len(ids) + 1}i", *ids, END_OF_WORD)
+
+        return ((row.block, row.bucket, pack(map(packed_ids, unpack_words(row.words)))) for row in word_lists)
+
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    blocks = WordBlocks.of(texts, lambda batch: _split(batch, pattern), block_bytes)
+    return blocks, map_groups(blocks.word_lists(), ["bucket"], encode_bucket, ANSWER_SCHEMA)
+
+
 def _split(texts: pa.Array, pattern: str) -> Words:
     """Narrowed classes match slowly, so they are used only for a block in which they make a difference."""
     words = _matches(texts, pattern)
@@ -155,3 +172,13 @@ def _reassemble(block: Block, answer: bytes) -> pa.RecordBatch:
     by_position = pa.ListArray.from_arrays(offsets, ids[ids != END_OF_WORD]).take(block.words.slots)
     text_offsets = by_position.offsets.take(np.cumsum([0, *block.words.lengths]))
     return block.with_columns(ids=pa.ListArray.from_arrays(text_offsets, by_position.values))
+
+
+def _join_token_bytes(arrays: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    lengths, unknown = pc.list_value_length(arrays).fill_null(0).to_numpy(), len(token_bytes) - 1
+    texts = [pa.array([], pa.binary())]
+    for part in slices(lengths, IDS_AT_ONCE):
+        wanted = arrays[part].flatten().fill_null(-1).to_numpy()
+        tokens = token_bytes.take(np.where((wanted < 0) | (wanted > unknown), unknown, wanted))
+        texts.append(pc.binary_join(list_array(lengths[part], tokens), b""))
+    return pc.if_else(arrays.is_valid(), pa.concat_arrays(texts), None)

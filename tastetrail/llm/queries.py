@@ -27,11 +27,11 @@ URL_RULES = [
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of its ids and of its bytes."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
-    return bpe.encode(load_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.round_trip(load_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

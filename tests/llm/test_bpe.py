@@ -23,10 +23,13 @@ def standard(vocabulary):
 
 @pytest.mark.parametrize("block_bytes", [1, bpe.BLOCK_BYTES])
 def test_odd_rows_are_encoded_as_by_tiktoken_and_decode_to_their_text(spark, table, vocabulary, standard, block_bytes):
-    encoded = bpe.encode(with_clashing_columns(table("documents", odd_documents())), vocabulary, block_bytes)
+    docs = with_clashing_columns(table("documents", odd_documents()))
+    encoded = bpe.encode(docs, vocabulary, block_bytes)
     result = encoded.withColumn("decoded", bpe.decode(spark, F.col("ids"), vocabulary))
     texts = [(doc_id, text or "") for doc_id, text, *_ in odd_documents()]
-    assert_same_rows(result, [(doc_id, standard.encode_ordinary(text), text.encode()) for doc_id, text in texts])
+    expected = [(doc_id, standard.encode_ordinary(text), text.encode()) for doc_id, text in texts]
+    assert_same_rows(result, expected)
+    assert_same_rows(bpe.round_trip(docs, vocabulary, block_bytes), expected)
 
 
 def test_the_digests_of_the_corpus(spark, typical_dir, standard):
@@ -64,6 +67,7 @@ def test_unknown_and_null_ids_decode_to_null(spark, vocabulary):
 
 def test_an_empty_table(table, vocabulary):
     assert bpe.encode(table("documents", []), vocabulary).collect() == []
+    assert bpe.round_trip(table("documents", []), vocabulary).collect() == []
 
 
 def test_a_vocabulary_must_cover_all_bytes():
