@@ -188,10 +188,13 @@ class BloomLanguageModel:
                 lambda block, answer: score_block(block, lambda _: np.frombuffer(answer, np.uint8)),
                 schema,
             )
-        bits = self.shards.sparkSession.sparkContext.broadcast(dict(self.shards.collect()))
+        # Shards are sent on as they arrive, so the whole filter is never collected and copied at once.
+        context = self.shards.sparkSession.sparkContext
+        sent = {shard: context.broadcast(bits) for shard, bits in self.shards.toLocalIterator()}
 
         def probe(keys: np.ndarray) -> np.ndarray:
-            return np.concatenate([config.code.probe(bits.value.get(at, b""), run) for at, run in shard_runs(keys)])
+            runs = shard_runs(keys)
+            return np.concatenate([config.code.probe(sent[at].value if at in sent else b"", run) for at, run in runs])
 
         return blocks.map(lambda block: score_block(block, probe), schema)
 
