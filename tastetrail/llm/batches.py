@@ -43,6 +43,13 @@ def list_array(lengths: Sequence[int], values: pa.Array | np.ndarray) -> pa.List
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers are reused, and each would keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    # NumPy allocates from the same heap as this pool.
+    pa.system_memory_pool().release_unused()
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -20,6 +20,8 @@ from tastetrail.llm.words import scramble
 
 HALF = np.uint64(32)
 LOWER_HALF = np.uint64(2**32 - 1)
+# An item's bit positions take a hundred times the room of its bits.
+ITEMS_AT_ONCE = 2**14
 
 
 def to_keys(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -63,8 +65,8 @@ class LogFrequencyCode:
         bits = np.zeros(64 * math.ceil(levels.sum() * self.bits_per_entry / 64), bool)
         for level in range(1, levels.max(initial=0) + 1):
             fingerprints, levels = fingerprints[levels >= level], levels[levels >= level]
-            for positions in self._positions(fingerprints, level, len(bits)):
-                bits[positions] = True
+            for start in range(0, len(fingerprints), ITEMS_AT_ONCE):
+                bits[self._positions(fingerprints[start : start + ITEMS_AT_ONCE], level, len(bits))] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
     def probe(self, shard: bytes, fingerprints: np.ndarray) -> np.ndarray:

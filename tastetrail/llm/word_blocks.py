@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastetrail.llm.batches import list_array, regroup
+from tastetrail.llm.batches import list_array, regroup, release_memory
 from tastetrail.llm.words import Words, hash_words
 from tastetrail.session import scratch_folder, shuffle_partitions
 
@@ -60,6 +60,7 @@ class WordBlocks:
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in regroup(batches, block_bytes):
                 yield _pack_block(batch.drop_columns("text"), split(batch["text"]), n_buckets)
+                release_memory()
 
         schema = (
             f"rows array<{rows.drop('text').schema.simpleString()}>, lengths binary, slots binary, "
@@ -78,7 +79,10 @@ class WordBlocks:
 
     def map(self, function: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (function(_unpack_block(batch, at)) for batch in batches for at in range(len(batch)))
+            for batch in batches:
+                for at in range(len(batch)):
+                    yield function(_unpack_block(batch, at))
+                    release_memory()
 
         return self.table.mapInArrow(run, schema)
 
@@ -92,7 +96,9 @@ class WordBlocks:
 
         def run(stored: pa.Table, replies: pa.Table) -> pa.Table:
             answer = b"".join(map(unpack, replies.sort_by("bucket")["answer"].to_pylist()))
-            return pa.Table.from_batches([function(_unpack_block(stored, 0), answer)])
+            result = function(_unpack_block(stored, 0), answer)
+            release_memory()
+            return pa.Table.from_batches([result])
 
         return self.table.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
