@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tastetrail.functions.vectors import to_matrix
@@ -21,7 +21,7 @@ N_CLUSTERS = 20
 CANDIDATE_CLUSTER_COUNTS = (5, 10, 20, 40)
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
-# Every task holds all centers, here as in MLlib.
+# The most centers that a task holds. Fitting and refining need all of them in every task, here as in MLlib.
 MAX_CENTERS = 100_000
 MAX_USERS_PER_PARTITION = 500_000
 
@@ -38,7 +38,7 @@ class Centers:
         """Read ``cluster_id`` and ``center``."""
         rows = centers.select("cluster_id", "center").orderBy("cluster_id").take(MAX_CENTERS + 1)
         if len(rows) > MAX_CENTERS:
-            raise ValueError(f"A segmentation can have {MAX_CENTERS} centers at most.")
+            raise ValueError(f"A task holds {MAX_CENTERS} centers at most. Use assign_to_nearest for more.")
         return cls(np.array([row.cluster_id for row in rows], dtype=np.int64), np.array([row.center for row in rows]))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -50,19 +50,52 @@ class Centers:
 
         NumPy does this about ten times as fast as Spark's interpreted array functions.
         """
-        ids, vectors = self.ids, self.vectors
 
         @F.arrow_udf("cluster_id bigint, sq_distance double")
         def nearest(features: pa.Array) -> pa.Array:
-            best_ids, best = np.zeros(len(features), dtype=np.int64), np.full(len(features), np.inf)
-            for cluster_id, distances in zip(ids, _sq_distances(to_matrix(features), vectors), strict=True):
-                best_ids[distances < best] = cluster_id
-                best = np.minimum(best, distances)
-            return pa.StructArray.from_arrays([best_ids, best], ["cluster_id", "sq_distance"])
+            return pa.StructArray.from_arrays(self.nearest(to_matrix(features)), ["cluster_id", "sq_distance"])
 
-        placeable = users if len(ids) else users.where(F.lit(False))
+        placeable = users if len(self.ids) else users.where(F.lit(False))
         return placeable.withColumn("_nearest", nearest("features")).select(*users.columns, "_nearest.*")
 
+    def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of a matrix, the id of its nearest center and the squared distance to that."""
+        best_ids, best = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.inf)
+        for cluster_id, distances in zip(self.ids, _sq_distances(points, self.vectors), strict=True):
+            best_ids[distances < best] = cluster_id
+            best = np.minimum(best, distances)
+        return best_ids, best
+
+
+def assign_to_nearest(users: DataFrame, centers: DataFrame, centers_per_task: int = MAX_CENTERS) -> DataFrame:
+    """``Centers.assign`` for a table with any number of centers. Each ``user_id`` must occur once.
+
+    Centers that are too many for one task are dealt into tiles, each of which meets every block of users
+    and reports its nearest. The result is the same either way.
+    """
+    n_tiles = math.ceil(centers.count() / centers_per_task)
+    if n_tiles <= 1:
+        return Centers.from_frame(centers).assign(users)
+
+    def nearest_in_tile(block: pa.Table, tile: pa.Table) -> pa.Table:
+        if not len(block) or not len(tile):
+            return pa.table({})
+        tile = tile.sort_by("cluster_id")
+        offered = Centers(tile["cluster_id"].to_numpy(), to_matrix(tile["center"]))
+        found = offered.nearest(to_matrix(block["features"]))
+        return pa.table([block["user_id"], *found], ["user_id", "cluster_id", "sq_distance"])
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        rows = rows.withColumn(own, F.pmod(F.hash(key), F.lit(counts[own])))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))).groupBy(*counts)
+
+    counts = {"block": max(1, _partition_count(users.count())), "tile": n_tiles}
+    blocks = dealt(users.select("user_id", "features"), "user_id", "block", "tile")
+    tiles = dealt(centers.select("cluster_id", "center"), "cluster_id", "tile", "block")
+    found = blocks.cogroup(tiles).applyInArrow(nearest_in_tile, "user_id bigint, cluster_id bigint, sq_distance double")
+    best = found.groupBy("user_id").agg(F.min(F.struct("sq_distance", "cluster_id")).alias("_nearest"))
+    return users.join(best, "user_id").select(*users.columns, "_nearest.cluster_id", "_nearest.sq_distance")
+
 
 def fit_centers(users: DataFrame, k: int = N_CLUSTERS, seed: int = DEFAULT_SEED) -> Centers:
     """Fit up to ``k`` centers, numbered from 0, from MLlib's parallel k-means++ start."""

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastetrail.models.clustering import Centers
+from tastetrail.models.clustering import Centers, assign_to_nearest
 from tastetrail.models.factors import FactorModel
 from tastetrail.ratings.splits import TimeSplits
 from tastetrail.sources.catalog import load_table
@@ -59,4 +59,4 @@ class Inputs:
 
     def stored_segments(self) -> DataFrame:
         """The users of the stored model, each assigned to the nearest stored center."""
-        return self.stored_centers().assign(self.user_vectors())
+        return assign_to_nearest(self.user_vectors(), self.table("segment_centers"))
