@@ -6,7 +6,7 @@ Without any training text, every token has probability 1, and every score is 0.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -177,8 +177,7 @@ class BloomLanguageModel:
 
         def score_block(block: Block, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
             ends, keys = zip(*_ngram_keys(block.words, config.order, n_shards), strict=True)
-            distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-            levels = np.split(levels_of(distinct)[where], np.cumsum([len(run) for run in keys[:-1]], dtype=int))
+            levels = _levels_by_position(keys, levels_of)
             probabilities = _smooth(zip(ends, map(config.code.counts, levels), strict=True), block, totals, config)
             return block.with_columns(score=sum_by_text(np.log10(probabilities), block.words.lengths + 1))
 
@@ -263,6 +262,20 @@ def _ngram_keys(words: Words, order: int, n_shards: int) -> Iterator[tuple[np.nd
         yield ends, to_keys(scramble(hashes[ends]), n_shards)
 
 
+def _levels_by_position(runs: Sequence[np.ndarray], levels_of: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
+    """The level of every key in some runs. ``levels_of`` is asked once, for the distinct keys in ascending order.
+
+    ``np.unique`` with an inverse would hold several more copies of the keys.
+    """
+    keys = np.concatenate(runs)
+    order = np.argsort(keys)
+    keys.sort()
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    levels = np.empty(len(keys), np.uint8)
+    levels[order] = np.repeat(levels_of(keys[starts]), np.diff(starts, append=len(keys)))
+    return np.split(levels, np.cumsum([len(run) for run in runs[:-1]], dtype=int))
+
+
 def _smooth(
     ngrams: Iterator[tuple[np.ndarray, np.ndarray]], block: Block, totals: Totals, config: NgramConfig
 ) -> np.ndarray:
