@@ -6,8 +6,10 @@ Without any training text, every token has probability 1, and every score is 0.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,17 @@ from pyspark.sql import functions as F
 from tastetrail.llm.batches import list_array, map_groups
 from tastetrail.llm.bloom import LogFrequencyCode, by_shard, shard_runs, to_keys
 from tastetrail.llm.columns import text_or_empty
-from tastetrail.llm.word_blocks import ANSWER_SCHEMA, BLOCK_BYTES, Block, WordBlocks, bucket_of, pack, unpack_words
+from tastetrail.llm.word_blocks import (
+    ANSWER_SCHEMA,
+    BLOCK_BYTES,
+    WORD_SEPARATOR,
+    Block,
+    WordBlocks,
+    bucket_of,
+    pack,
+    unpack,
+    unpack_words,
+)
 from tastetrail.llm.words import Words, hash_words, lower_case_words, positions_within, scramble, sum_by_text
 from tastetrail.operators.frames import union_all
 from tastetrail.session import checkpoint
@@ -27,6 +39,7 @@ from tastetrail.session import checkpoint
 PSEUDO_COUNT = 0.5
 # Stands in for the hash of a word at the end of a text, and before its start.
 BOUNDARY = np.uint64(1)
+WORDS_PER_ROW = 2**13
 NGRAMS_PER_SHARD = 2**21
 MAX_BROADCAST_BYTES = 128 * 2**20
 
@@ -60,7 +73,11 @@ class Totals:
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """Exact word ``counts`` (``bucket``, ``word``, ``occurrences``): the yardstick for the n-gram model."""
+    """Exact word counts: the yardstick for the n-gram model.
+
+    A row of ``counts`` holds some ``words`` of one ``bucket`` with their ``occurrences``. Both are packed,
+    as a row per word and block would fill the shuffle and the heap.
+    """
 
     counts: DataFrame
     n_buckets: int
@@ -73,12 +90,16 @@ class UnigramModel:
         def count_words(block: Block) -> pa.RecordBatch:
             slots, occurrences = np.unique(_training_words(block).slots, return_counts=True)
             seen = [block.words.distinct[slot] for slot in slots.tolist()]
-            columns = [bucket_of(seen, n_buckets), pa.array(seen, pa.binary()), occurrences]
-            return pa.record_batch(columns, ["bucket", "word", "occurrences"])
-
-        partial = blocks.map(count_words, "bucket int, word binary, occurrences bigint")
-        counts = checkpoint(partial.groupBy("bucket", "word").agg(F.sum("occurrences").alias("occurrences")))
-        n_words, n_distinct = counts.agg(F.coalesce(F.sum("occurrences"), F.lit(0)), F.count("*")).first()
+            buckets, starts = np.unique(bucket_of(seen, n_buckets), return_index=True)
+            runs = [slice(start, end) for start, end in pairwise([*starts, len(seen)])]
+            words = pa.array([pack(seen[run], WORD_SEPARATOR) for run in runs], pa.binary())
+            numbers = pa.array([_pack_counts(occurrences[run]) for run in runs], pa.binary())
+            return pa.record_batch([buckets, words, numbers], ["bucket", "words", "occurrences"])
+
+        schema = "bucket int, words binary, occurrences binary"
+        partial = blocks.map(count_words, schema)
+        counts = checkpoint(map_groups(partial, ["bucket"], _add_up_counts, f"{schema}, tokens bigint, types bigint"))
+        n_words, n_distinct = (total or 0 for total in counts.agg(F.sum("tokens"), F.sum("types")).first())
         n_texts = blocks.table.select(F.inline("rows")).where("training").count()
         return cls(counts, n_buckets, Totals(n_texts, n_words + n_texts, n_distinct + (n_texts > 0)))
 
@@ -238,14 +259,31 @@ def _training_words(block: Block) -> Words:
     return Words(distinct, slots[np.repeat(training, lengths)], lengths[training])
 
 
+def _pack_counts(counts: Sequence[int] | np.ndarray) -> bytes:
+    return pack([np.asarray(counts, "<i8").tobytes()])
+
+
+def _counted_words(row: tuple) -> Iterator[tuple[bytes, int]]:
+    return zip(unpack_words(row.words), np.frombuffer(unpack(row.occurrences), "<i8").tolist(), strict=True)
+
+
+def _add_up_counts(rows: Iterator[tuple]) -> Iterator[tuple]:
+    known = defaultdict(int)
+    for row in rows:
+        for word, occurrences in _counted_words(row):
+            known[word] += occurrences
+    for entries in batched(known.items(), WORDS_PER_ROW):
+        words, counts = zip(*entries, strict=True)
+        yield row.bucket, pack(words, WORD_SEPARATOR), _pack_counts(counts), sum(counts), len(counts)
+
+
 def _look_up_counts(rows: Iterator[tuple]) -> Iterator[tuple]:
     known = {}
     for row in rows:
         if row.block is None:
-            known[row.word] = row.occurrences
+            known.update(_counted_words(row))
         else:
-            counts = np.array([known.get(word, 0) for word in unpack_words(row.words)], "<i8")
-            yield row.block, row.bucket, pack([counts])
+            yield row.block, row.bucket, _pack_counts([known.get(word, 0) for word in unpack_words(row.words)])
 
 
 def _ngram_keys(words: Words, order: int, n_shards: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
