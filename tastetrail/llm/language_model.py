@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastetrail.llm.batches import list_array, map_groups
+from tastetrail.llm.batches import list_array, map_groups, slices
 from tastetrail.llm.bloom import LogFrequencyCode, by_shard, shard_runs, to_keys
 from tastetrail.llm.columns import text_or_empty
 from tastetrail.llm.word_blocks import (
@@ -41,6 +42,8 @@ PSEUDO_COUNT = 0.5
 BOUNDARY = np.uint64(1)
 WORDS_PER_ROW = 2**13
 NGRAMS_PER_SHARD = 2**21
+# Smoothing takes about a hundred bytes a token, so a block is scored a few texts at a time.
+TOKENS_AT_ONCE = 2**16
 MAX_BROADCAST_BYTES = 128 * 2**20
 
 
@@ -168,7 +171,7 @@ class BloomLanguageModel:
         n_shards = max(1, math.ceil(config.order * totals.tokens / ngrams_per_shard))
 
         def count_ngrams(block: Block) -> pa.RecordBatch:
-            ngrams = _ngram_keys(_training_words(block), config.order, n_shards)
+            ngrams = _ngram_keys(_HashedTexts.of(_training_words(block)), config.order, n_shards)
             keys, counts = np.unique(np.concatenate([keys for _, keys in ngrams]), return_counts=True)
             shards, sizes, fingerprints = by_shard(keys)
             columns = [shards, list_array(sizes, fingerprints), list_array(sizes, counts.astype(np.int32))]
@@ -196,11 +199,17 @@ class BloomLanguageModel:
         config, totals, n_shards = self.config, self.totals, self.n_shards
         schema = f"{blocks.row_schema}, score double"
 
+        def score_texts(texts: _HashedTexts, known: np.ndarray, levels: np.ndarray) -> np.ndarray:
+            ngrams = _ngram_keys(texts, config.order, n_shards)
+            counted = ((ends, config.code.counts(levels[_places(keys, known)])) for ends, keys in ngrams)
+            return sum_by_text(np.log10(_smooth(counted, texts.lengths, totals, config)), texts.lengths + 1)
+
         def score_block(block: Block, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
-            ends, keys = zip(*_ngram_keys(block.words, config.order, n_shards), strict=True)
-            levels = _levels_by_position(keys, levels_of)
-            probabilities = _smooth(zip(ends, map(config.code.counts, levels), strict=True), block, totals, config)
-            return block.with_columns(score=sum_by_text(np.log10(probabilities), block.words.lengths + 1))
+            texts = _HashedTexts.of(block.words)
+            known = _distinct_keys(texts, config.order, n_shards)
+            levels = levels_of(known)
+            scores = [score_texts(part, known, levels) for part in texts.parts()]
+            return block.with_columns(score=np.concatenate(scores))
 
         if self.size() > max_broadcast_bytes:
             return blocks.join_answers(
@@ -222,8 +231,7 @@ class BloomLanguageModel:
         config, n_shards = self.config, self.n_shards
 
         def ask(block: Block) -> pa.RecordBatch:
-            ngrams = _ngram_keys(block.words, config.order, n_shards)
-            distinct, _ = np.unique(np.concatenate([keys for _, keys in ngrams]), return_counts=True)
+            distinct = _distinct_keys(_HashedTexts.of(block.words), config.order, n_shards)
             shards, sizes, fingerprints = by_shard(distinct)
             runs = [run.tobytes() for run in np.split(fingerprints, np.cumsum(sizes)[:-1])]
             return pa.record_batch({"shard": shards, "block": np.full(len(shards), block.number), "asked": runs})
@@ -286,13 +294,31 @@ def _look_up_counts(rows: Iterator[tuple]) -> Iterator[tuple]:
             yield row.block, row.bucket, _pack_counts([known.get(word, 0) for word in unpack_words(row.words)])
 
 
-def _ngram_keys(words: Words, order: int, n_shards: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class _HashedTexts(NamedTuple):
+    """``Words`` with hashes in place of the distinct words."""
+
+    hashes: np.ndarray
+    slots: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> "_HashedTexts":
+        return cls(hash_words(words.distinct), words.slots, words.lengths)
+
+    def parts(self) -> Iterator["_HashedTexts"]:
+        """The same texts, a few at a time. None is cut."""
+        bounds = np.append(0, np.cumsum(self.lengths))
+        for part in slices(self.lengths + 1, TOKENS_AT_ONCE):
+            yield _HashedTexts(self.hashes, self.slots[bounds[part.start] : bounds[part.stop]], self.lengths[part])
+
+
+def _ngram_keys(texts: _HashedTexts, order: int, n_shards: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For n from 1 to ``order``: which tokens end an n-gram, and the keys of those n-grams.
 
     An n-gram may begin with the boundary before its text, but reaches no further back.
     """
-    hashes = tokens = np.insert(hash_words(words.distinct)[words.slots], np.cumsum(words.lengths), BOUNDARY)
-    positions = positions_within(words.lengths + 1)
+    hashes = tokens = np.insert(texts.hashes[texts.slots], np.cumsum(texts.lengths), BOUNDARY)
+    positions = positions_within(texts.lengths + 1)
     for n in range(1, order + 1):
         if n > 1:
             hashes = scramble(np.where(positions == 0, BOUNDARY, np.roll(hashes, 1))) ^ tokens
@@ -300,27 +326,33 @@ def _ngram_keys(words: Words, order: int, n_shards: int) -> Iterator[tuple[np.nd
         yield ends, to_keys(scramble(hashes[ends]), n_shards)
 
 
-def _levels_by_position(runs: Sequence[np.ndarray], levels_of: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
-    """The level of every key in some runs. ``levels_of`` is asked once, for the distinct keys in ascending order.
+def _distinct_keys(texts: _HashedTexts, order: int, n_shards: int) -> np.ndarray:
+    """The keys of all n-grams in one or more texts, each once, in ascending order."""
+    return _union(_union(keys for _, keys in _ngram_keys(part, order, n_shards)) for part in texts.parts())
 
-    ``np.unique`` with an inverse would hold several more copies of the keys.
-    """
-    keys = np.concatenate(runs)
-    order = np.argsort(keys)
+
+def _union(runs: Iterator[np.ndarray]) -> np.ndarray:
+    """The distinct keys in ascending order. ``np.unique`` would hold more copies of them."""
+    keys = np.concatenate(list(runs))
     keys.sort()
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    levels = np.empty(len(keys), np.uint8)
-    levels[order] = np.repeat(levels_of(keys[starts]), np.diff(starts, append=len(keys)))
-    return np.split(levels, np.cumsum([len(run) for run in runs[:-1]], dtype=int))
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
+
+def _places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each key stands among the ascending ``known`` ones. Searching in order spares the processor's cache."""
+    order = np.argsort(keys)
+    places = np.empty_like(order)
+    places[order] = np.searchsorted(known, keys[order])
+    return places
 
 
 def _smooth(
-    ngrams: Iterator[tuple[np.ndarray, np.ndarray]], block: Block, totals: Totals, config: NgramConfig
+    ngrams: Iterator[tuple[np.ndarray, np.ndarray]], lengths: np.ndarray, totals: Totals, config: NgramConfig
 ) -> np.ndarray:
     """Each token's probability, from the counts of the n-grams that end in it, shortest first."""
     _, counts = next(ngrams)
     probabilities = totals.probability(counts)
-    is_first = positions_within(block.words.lengths + 1) == 0
+    is_first = positions_within(lengths + 1) == 0
     for ends, probed in ngrams:
         contexts = np.where(is_first, totals.texts, np.roll(counts, 1))[ends]
         # No n-gram is more common than its parts, which cancels many false positives.

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tastetrail.llm import queries
 from tastetrail.llm.bloom import LogFrequencyCode
-from tastetrail.llm.language_model import BloomLanguageModel, NgramConfig, UnigramModel, score_corpus, tokenize
+from tastetrail.llm.language_model import (
+    TOKENS_AT_ONCE,
+    BloomLanguageModel,
+    NgramConfig,
+    UnigramModel,
+    score_corpus,
+    tokenize,
+)
 from tastetrail.llm.tables import load_table
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import ngram_scores, unigram_scores
@@ -57,6 +64,18 @@ def test_broadcast_and_shuffled_probes_both_match_a_dictionary(table, order):
     assert_same_rows(model.score(blocks, max_broadcast_bytes=0).select("doc_id", "score"), expected)
 
 
+def test_a_block_that_is_scored_in_parts_matches_a_dictionary(table):
+    lengths = [5, 0, TOKENS_AT_ONCE + 10, 0, 7, TOKENS_AT_ONCE, 3, 0]
+    texts = [prose(at, length, vocabulary=12) for at, length in enumerate(lengths)]
+    config = NgramConfig(3, code=LogFrequencyCode(bits_per_entry=48))
+    blocks = tokenize(table("documents", list(enumerate(texts))).coalesce(1), F.col("doc_id") < 4)
+    assert blocks.table.count() == 1
+    model = BloomLanguageModel.fit(blocks, UnigramModel.fit(blocks).totals, config)
+    expected = list(enumerate(ngram_scores(texts, texts[:4], config)))
+    assert_same_rows(model.score(blocks).select("doc_id", "score"), expected)
+    assert_same_rows(model.score(blocks, max_broadcast_bytes=0).select("doc_id", "score"), expected)
+
+
 def test_a_model_prefers_its_word_order_in_another_corpus(table):
     phrases = [prose(at, 6) for at in range(30)]
     texts = [" ".join(random.Random(at).choices(phrases, k=10)) for at in range(101)]
