@@ -195,6 +195,7 @@ class BloomLanguageModel:
 
         The filter is broadcast if it measures ``max_broadcast_bytes`` or less. Otherwise each block's
         distinct n-grams are shuffled to their shards and probed there. The scores are the same.
+        A broadcast filter is released once the scores are on shared storage, so no later job pays for its memory.
         """
         config, totals, n_shards = self.config, self.totals, self.n_shards
         schema = f"{blocks.row_schema}, score double"
@@ -225,7 +226,11 @@ class BloomLanguageModel:
             runs = shard_runs(keys)
             return np.concatenate([config.code.probe(sent[at].value if at in sent else b"", run) for at, run in runs])
 
-        return blocks.map(lambda block: score_block(block, probe), schema)
+        try:
+            return checkpoint(blocks.map(lambda block: score_block(block, probe), schema))
+        finally:
+            for shard in sent.values():
+                shard.destroy()
 
     def _probe_at_shards(self, blocks: WordBlocks) -> DataFrame:
         config, n_shards = self.config, self.n_shards

@@ -19,6 +19,7 @@ from tastetrail.llm.tables import load_table
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import ngram_scores, unigram_scores
 from tests.llm.made_up import odd_documents, prose, with_clashing_columns
+from tests.test_recovery import lose_executor_state
 
 
 def test_the_filter_never_reads_low_and_seldom_high():
@@ -76,6 +77,23 @@ def test_a_block_that_is_scored_in_parts_matches_a_dictionary(table):
     assert_same_rows(model.score(blocks, max_broadcast_bytes=0).select("doc_id", "score"), expected)
 
 
+def test_scores_outlive_the_released_filter_and_the_executors(spark, table, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recorded(value):
+        sent.append(broadcast(value))
+        return sent[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recorded)
+    result = score_corpus(table("documents", [(at, prose(at, 20)) for at in range(9)]), F.col("doc_id") < 6)
+    assert sent
+    assert not any(shard._jbroadcast.isValid() for shard in sent)
+    before = result.collect()
+    lose_executor_state(spark)
+    assert len(before) == 9
+    assert_same_rows(result, before, tolerance=0)
+
+
 def test_a_model_prefers_its_word_order_in_another_corpus(table):
     phrases = [prose(at, 6) for at in range(30)]
     texts = [" ".join(random.Random(at).choices(phrases, k=10)) for at in range(101)]
