@@ -130,11 +130,11 @@ def refine_centers(
     return centers, iterations
 
 
-def cluster_costs(users: DataFrame, centers: Centers) -> DataFrame:
-    """Every center with its ``n_users`` and their ``cost``, the sum of squared distances to it."""
-    costs = centers.assign(users).groupBy("cluster_id")
+def cluster_costs(users: DataFrame, centers: DataFrame) -> DataFrame:
+    """Each of any number of centers with its ``n_users`` and their ``cost``, the sum of squared distances to it."""
+    costs = assign_to_nearest(users, centers).groupBy("cluster_id")
     costs = costs.agg(F.count("*").alias("n_users"), F.sum("sq_distance").alias("cost"))
-    return centers.to_frame(users.sparkSession).join(costs, "cluster_id", "left").fillna(0, ["n_users", "cost"])
+    return centers.select("cluster_id", "center").join(costs, "cluster_id", "left").fillna(0, ["n_users", "cost"])
 
 
 def cluster_silhouettes(assigned: DataFrame) -> DataFrame:

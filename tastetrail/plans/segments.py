@@ -29,7 +29,7 @@ ASSIGN_CLUSTERS_SQL = f"WITH {STORED_SEGMENTS} SELECT user_id, cluster_id, sq_di
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the users of every stored segment, empty ones included, marking the three largest."""
     data = Inputs(spark, data_dir)
-    sizes = clustering.cluster_costs(data.user_vectors(), data.stored_centers()).select("cluster_id", "n_users")
+    sizes = clustering.cluster_costs(data.user_vectors(), data.table("segment_centers")).select("cluster_id", "n_users")
     return segments.rank_by_size(sizes).withColumn("in_top_three", F.col("pos") <= segments.TOP_SEGMENTS)
 
 
@@ -161,7 +161,8 @@ def refine_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored centers to fit the current user vectors, keeping the segments' ids."""
     data = Inputs(spark, data_dir)
     centers, iterations = clustering.refine_centers(data.user_vectors(), data.stored_centers())
-    return clustering.cluster_costs(data.user_vectors(), centers).withColumn("rounds", F.lit(iterations))
+    costs = clustering.cluster_costs(data.user_vectors(), centers.to_frame(spark))
+    return costs.withColumn("rounds", F.lit(iterations))
 
 
 def fit_user_clusters(
