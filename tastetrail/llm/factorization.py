@@ -5,18 +5,28 @@ over their pairs. So two features can count for more, or for less, together than
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from itertools import cycle
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
+from tastetrail.llm.batches import slices
+
 STEPS = 400
+# Full steps from the start would make the many pairs of a long example swamp all others.
+WARM_UP_STEPS = 50
+# Factors pull only on each other, so they need time to grow before they bear their whole penalty.
+GROWTH_STEPS = 100
 BATCH_EXAMPLES = 4_096
+FEATURES_AT_ONCE = 2**16
 STEP_SIZE = 0.15
 # Adam's decay rates for the gradient and for its square.
 DECAYS = (0.9, 0.99)
 # Each step hides this share of the features, so that one which was only seen beside others also counts alone.
 DROPOUT = 0.2
+# Penalties treat a feature as if it were in so many more examples, so rare ones cannot cheaply memorise theirs.
+PRIOR_EXAMPLES = 30
 
 
 class Examples(NamedTuple):
@@ -26,17 +36,29 @@ class Examples(NamedTuple):
     features: np.ndarray
     size: int
 
-    def sum_by_example(self, per_feature: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, per_feature[self.features], self.size)
+    def where(self, kept: np.ndarray) -> "Examples":
+        return Examples(self.rows[kept], self.features[kept], self.size)
+
+
+class StoredExamples:
+    """Examples whose features lie in a file, so memory does not grow with their length. Append all, then read."""
 
-    def sum_by_feature(self, per_example: np.ndarray, n_features: int) -> np.ndarray:
-        return np.bincount(self.features, per_example[self.rows], n_features)
+    def __init__(self, file: BinaryIO, n_features: int):
+        self.n_features, self._file, self._offsets = n_features, file, [0]
 
-    def thinned(self, batch: slice, draw: np.random.Generator) -> "Examples":
-        """A run of the examples, without a random share of their features."""
-        start, end = np.searchsorted(self.rows, [batch.start, batch.stop])
-        shown = start + np.flatnonzero(draw.random(end - start) >= DROPOUT)
-        return Examples(self.rows[shown] - batch.start, self.features[shown].astype(np.intp), batch.stop - batch.start)
+    def append(self, features: np.ndarray) -> None:
+        self._file.write(features.astype(np.uint32).tobytes())
+        self._offsets.append(self._offsets[-1] + len(features))
+
+    def runs(self, start: int, stop: int) -> Iterator[tuple[slice, Examples]]:
+        """The examples from ``start`` up to ``stop``, a few at a time, with their positions."""
+        lengths = np.diff(self._offsets[start : stop + 1])
+        for part in slices(lengths, FEATURES_AT_ONCE):
+            size = part.stop - part.start
+            rows = np.repeat(np.arange(size), lengths[part])
+            self._file.seek(4 * self._offsets[start + part.start])
+            features = np.frombuffer(self._file.read(4 * len(rows)), np.uint32).astype(np.intp)
+            yield slice(start + part.start, start + part.stop), Examples(rows, features, size)
 
 
 class FactorizationMachine(NamedTuple):
@@ -48,52 +70,133 @@ class FactorizationMachine(NamedTuple):
 
     @classmethod
     def fit(
-        cls, examples: Examples, labels: np.ndarray, n_features: int, rank: int, l1: float, l2: float, seed: int
+        cls,
+        examples: StoredExamples,
+        labels: np.ndarray,
+        shares: np.ndarray,
+        rank: int,
+        l1: float,
+        l2: float,
+        seed: int,
     ) -> "FactorizationMachine":
-        """Minimise the summed log loss, plus ``l1`` times the absolute weights and ``l2 / 2`` the squared factors.
+        """Minimise the penalised log loss, in which example ``i`` counts ``shares[i]`` times.
+
+        A weight costs ``l1 * scale * log(1 + |w|)``, and a factor ``scale**2 * log(1 + |v|) + l2 / 2 * |v|**2``.
+        The scale grows with a feature's frequency, as does the pull that chance alone has on it. So most
+        values rest at exactly 0, though every feature takes part in every step.
 
         Both labels carry half of the loss, however rare one is. The bias also sees half an example of
         each, so it is finite for any labels, and 0 without any. The examples should be in a random order.
         """
-        labels = labels.astype(int)
-        counts = np.bincount(labels, minlength=2)
-        prior, importance = np.log((counts[1] + 0.5) / (counts[0] + 0.5)), len(labels) / (2 * counts[labels])
+        labels, n_features = labels.astype(int), examples.n_features
+        counts = np.bincount(labels, shares, 2)
+        prior, importance = np.log((counts[1] + 0.5) / (counts[0] + 0.5)), shares * counts.sum() / (2 * counts[labels])
         draw = np.random.default_rng(seed)
-        model = cls(np.array(prior), np.zeros(n_features), draw.normal(0, 0.01, (rank, n_features)))
-        means, squares = ([np.zeros_like(values) for values in model] for _ in DECAYS)
-        n_batches = math.ceil(examples.size / BATCH_EXAMPLES)
-        for step, start in zip(range(1, STEPS + 1), cycle(range(n_batches))):
-            batch = slice(start * examples.size // n_batches, (start + 1) * examples.size // n_batches)
-            shown = examples.thinned(batch, draw)
-            gradients = model._gradients(shown, labels[batch], n_batches * importance[batch], l1, l2)
-            size = STEP_SIZE * min(1, 2 - 2 * step / STEPS) * np.sqrt(1 - DECAYS[1] ** step) / (1 - DECAYS[0] ** step)
-            for values, gradient, mean, square in zip(model, gradients, means, squares, strict=True):
-                mean += (1 - DECAYS[0]) * (gradient - mean)
-                square += (1 - DECAYS[1]) * (gradient**2 - square)
-                values -= size * mean / (np.sqrt(square) + 1e-8)
-        return model
+        rates = _feature_rates(examples, shares)
+        scales = (float(counts.sum()) * rates * (1 - rates) + PRIOR_EXAMPLES) ** 0.25
+        bias = _Descent(np.full((1, 1), prior), np.zeros(1))
+        weights = _Descent(np.zeros((1, n_features), np.float32), l1 * scales)
+        factors = _Descent(draw.normal(0, 0.01, (rank, n_features)).astype(np.float32), scales**2)
+        model = cls(bias.values.reshape(()), weights.values[0], factors.values)
+        n_batches = math.ceil(len(labels) / BATCH_EXAMPLES)
+        for step, batch in zip(range(1, STEPS + 1), cycle(range(n_batches))):
+            runs = examples.runs(batch * len(labels) // n_batches, (batch + 1) * len(labels) // n_batches)
+            in_use = weights.in_use | factors.in_use
+            by_bias, by_weight, by_factor = model._gradients(runs, labels, n_batches * importance, rates, in_use, draw)
+            paired = np.flatnonzero(factors.in_use)
+            by_factor[:, paired] += model.factors[:, paired] * (l2 - by_weight[:, paired])
+            bias.advance(by_bias + _sigmoid(bias.values) - 0.5, step)
+            weights.advance(by_weight, step)
+            factors.advance(by_factor, step, min(1, step / GROWTH_STEPS) ** 2)
+        return model._centered(model.factors @ (rates * (1 - DROPOUT)))
 
     def probabilities(self, examples: Examples) -> np.ndarray:
         return self._forward(examples)[0]
 
     def _forward(self, examples: Examples) -> tuple[np.ndarray, list[np.ndarray]]:
         """The sum over pairs is half of: the squared sum, less the sum of squares. That takes linear time."""
-        sums = [examples.sum_by_example(factor) for factor in self.factors]
-        alone = examples.sum_by_example(self.weights - (self.factors**2).sum(axis=0) / 2)
-        return _sigmoid(self.bias + alone + sum(total**2 for total in sums) / 2), sums
+        rows, features, size = examples
+        alone, sums = self.weights.take(features), []
+        for factor in self.factors:
+            present = factor.take(features)
+            alone -= present**2 / 2
+            sums.append(np.bincount(rows, present, size))
+        return _sigmoid(self.bias + np.bincount(rows, alone, size) + sum(total**2 for total in sums) / 2), sums
+
+    def _centered(self, center: np.ndarray) -> "FactorizationMachine":
+        """The machine that scores as this one would with ``center`` taken from every example's sum of factors."""
+        return self._replace(bias=self.bias + center @ center / 2, weights=self.weights - center @ self.factors)
 
     def _gradients(
-        self, examples: Examples, labels: np.ndarray, importance: np.ndarray, l1: float, l2: float
-    ) -> tuple[np.ndarray, ...]:
-        probabilities, sums = self._forward(examples)
-        errors, n_features = importance * (probabilities - labels), len(self.weights)
-        by_feature = examples.sum_by_feature(errors, n_features)
-        pulls = np.reshape([examples.sum_by_feature(errors * total, n_features) for total in sums], self.factors.shape)
-        return (
-            errors.sum() + _sigmoid(self.bias) - 0.5,
-            by_feature + l1 * np.sign(self.weights),
-            pulls + self.factors * (l2 - by_feature),
-        )
+        self,
+        runs: Iterable[tuple[slice, Examples]],
+        labels: np.ndarray,
+        importance: np.ndarray,
+        rates: np.ndarray,
+        in_use: np.ndarray,
+        draw: np.random.Generator,
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss's pull on the bias, the weights and the factors, the last still with each one's pull on itself.
+
+        Sums of factors are taken around their mean. Otherwise the factors of common features would act as
+        a second set of weights, and drown out the real pairs.
+        """
+        shown_rates = rates * (1 - DROPOUT)
+        center = self.factors @ shown_rates
+        machine, totals = self._centered(center), np.zeros(1 + len(center), np.float32)
+        gradients = np.zeros((len(totals), len(rates)), np.float32)
+        for part, run in runs:
+            shown = draw.random(len(run.rows), np.float32) >= DROPOUT
+            probabilities, sums = machine._forward(run.where(np.flatnonzero(shown & in_use.take(run.features))))
+            errors = importance[part] * (probabilities - labels[part])
+            offsets = [total - mean for total, mean in zip(sums, center, strict=True)]
+            pulls = (errors * np.array([np.ones(run.size), *offsets])).astype(np.float32)
+            totals += pulls.sum(axis=1)
+            lengths, present = np.diff(np.searchsorted(run.rows, np.arange(run.size + 1))), shown.astype(np.float32)
+            for gradient, pull in zip(gradients, pulls, strict=True):
+                if pull.any():
+                    np.add.at(gradient, run.features, np.repeat(pull, lengths) * present)
+        for gradient, total in zip(gradients[1:], totals[1:], strict=True):
+            gradient -= total * shown_rates
+        return totals[0], gradients[:1], gradients[1:]
+
+
+class _Descent:
+    """Adam on the columns of ``values``, in place. Column ``i`` costs ``penalties[i] * log(1 + its length)``."""
+
+    def __init__(self, values: np.ndarray, penalties: np.ndarray):
+        self.values, self.in_use, self._penalties = values, values.any(axis=0), penalties
+        self._means, self._squares = np.zeros_like(values), np.zeros_like(penalties)
+
+    def advance(self, gradient: np.ndarray, step: int, penalty_share: float = 1) -> None:
+        self._means -= gradient
+        self._means *= DECAYS[0]
+        self._means += gradient
+        self._squares *= DECAYS[1]
+        self._squares += (1 - DECAYS[1]) / max(1, len(gradient)) * _squared_lengths(gradient)
+        penalties = self._penalties * (penalty_share * (1 - DECAYS[0] ** step))
+        # Any other column is 0, and its penalty would shrink it straight back.
+        moving = np.flatnonzero(self.in_use | (_squared_lengths(self._means) > penalties**2))
+        size = STEP_SIZE * min(step / WARM_UP_STEPS, 1, 2 - 2 * step / STEPS)
+        size *= math.sqrt(1 - DECAYS[1] ** step) / (1 - DECAYS[0] ** step)
+        rates = size / (np.sqrt(self._squares[moving]) + 1e-8)
+        moved = self.values.take(moving, axis=1) - rates * self._means.take(moving, axis=1)
+        lengths = np.sqrt(_squared_lengths(moved))
+        shrunk = np.maximum(0, lengths - rates * penalties[moving] / (1 + lengths))
+        self.values[:, moving] = moved * (shrunk / (lengths + 1e-12))
+        self.in_use[moving] = shrunk > 0
+
+
+def _feature_rates(examples: StoredExamples, shares: np.ndarray) -> np.ndarray:
+    """The part of the examples that has each feature."""
+    counts = np.zeros(examples.n_features)
+    for part, run in examples.runs(0, len(shares)):
+        np.add.at(counts, run.features, shares[part][run.rows])
+    return (counts / shares.sum()).astype(np.float32)
+
+
+def _squared_lengths(columns: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", columns, columns)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

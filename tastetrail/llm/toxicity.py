@@ -5,6 +5,8 @@ so one insult weighs as much in a long text as in a short one. The pairwise part
 is toxic only in combination, such as an insult beside the name of a group.
 """
 
+import tempfile
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,27 +15,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastetrail.functions.vectors import from_matrix
+from tastetrail.llm.batches import release_memory, slices
 from tastetrail.llm.columns import text_or_empty
-from tastetrail.llm.factorization import Examples, FactorizationMachine
+from tastetrail.llm.factorization import FEATURES_AT_ONCE, Examples, FactorizationMachine, StoredExamples
+from tastetrail.llm.minhash import MinHashConfig, band_keys, min_hashes
 from tastetrail.session import checkpoint
 
 THRESHOLD = 0.7
 TERM = r"[\p{L}\p{M}\p{N}]+"
 STEM_LETTERS = 4
+# A text needs to meet only the bulk of its near copies, so few bands are enough.
+NEAR_COPIES = MinHashConfig(percent=80, samples=128, max_bands=16, miss_rate=0.1)
 
 
 @dataclass(frozen=True)
 class ToxicityConfig:
-    """The fit sees a seeded sample of at most ``max_examples`` labels, and keeps at most ``max_terms`` terms.
+    """The fit sees a seeded sample of at most ``max_examples`` labels.
 
-    Those two bound what it gathers in one process. Terms are ranked by the G statistic of their
-    association with the label, and need ``min_evidence``; 10.83 is significance at 0.001. Among many examples
-    even a trifling association is significant, so a term must also change the odds by ``min_odds_ratio``,
-    up or down. ``rank`` is the length of a term's factors; 0 gives a linear model.
+    A term's association with the label needs a G statistic of ``min_evidence``; 10.83 is significance at 0.001.
+    Among many examples even a trifling association is significant, so a term must also change the odds by
+    ``min_odds_ratio``, up or down. ``rank`` is the length of a term's factors; 0 gives a linear model.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 2_000
     min_evidence: float = 10.83
     min_odds_ratio: float = 2.0
     rank: int = 4
@@ -62,28 +67,28 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = ToxicityConfig()) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
-    Null ids and labels are ignored, and texts with the same terms and label count once. With one
-    label only, all texts score near it; with none, they score 0.5.
+    Null ids and labels are ignored, and texts with the same terms and label count once. Near copies with
+    the same label count about once together. With one label only, all texts score near it; with none, they
+    score 0.5. The fit runs in this process: the sample lies in a temporary file, and its distinct terms in memory.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     sample = known.orderBy(F.xxhash64(F.lit(config.seed), "doc_id"), "toxic").limit(config.max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     hashes = F.sort_array(hashed_terms(text_or_empty())).alias("hashes")
-    distinct = checkpoint(labelled.select("toxic", hashes).distinct())
-    terms = _telling_terms(distinct, config)
-
-    @F.arrow_udf("array<int>")
-    def telling(arrays: pa.Array) -> pa.Array:
-        rows, features, size = _examples(arrays, terms)
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(size + 1)).astype(np.int32), terms[features])
-
-    # A fixed order of the examples makes the fit repeatable to the last digit.
-    narrowed = distinct.select("toxic", telling("hashes").alias("terms"), F.xxhash64("hashes", "toxic").alias("order"))
+    order = F.xxhash64("hashes", "toxic")
+    distinct = checkpoint(labelled.select("toxic", hashes).distinct().withColumn("order", order))
     # The limit matters only where different texts share a labelled id.
-    table = narrowed.orderBy("order").limit(config.max_examples).toArrow()
-    examples, toxic = _examples(table["terms"].combine_chunks(), terms), table["toxic"].to_numpy()
-    machine = FactorizationMachine.fit(examples, toxic, len(terms), config.rank, config.l1, config.l2, config.seed)
-    return ToxicityModel(terms, machine)
+    last = distinct.select("order").orderBy("order").limit(config.max_examples).agg(F.max("order")).first()[0]
+    texts = distinct.where(F.col("order") <= F.lit(last))
+    terms = _telling_terms(texts, config)
+    with tempfile.TemporaryFile() as file:
+        examples = StoredExamples(file, len(terms))
+        toxic, shares = _gather(texts, terms, examples)
+        machine = FactorizationMachine.fit(examples, toxic, shares, config.rank, config.l1, config.l2, config.seed)
+    release_memory()
+    # A term whose values are all exactly 0 changes no score.
+    used = (machine.weights != 0) | machine.factors.any(axis=0)
+    return ToxicityModel(terms[used], machine._replace(weights=machine.weights[used], factors=machine.factors[:, used]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -98,6 +103,38 @@ def hashed_terms(text: Column) -> Column:
     return F.array_distinct(F.flatten(pairs))
 
 
+def _gather(texts: DataFrame, terms: np.ndarray, examples: StoredExamples) -> tuple[np.ndarray, np.ndarray]:
+    """Stream the texts into ``examples``, as positions in the sorted ``terms``. Return their labels and shares."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(pc.list_value_length(batch["hashes"]).to_numpy(), FEATURES_AT_ONCE):
+                sets = [hashes.values.to_numpy().view(np.uint32) for hashes in batch["hashes"][part]]
+                bands = from_matrix(band_keys(min_hashes(sets, NEAR_COPIES), NEAR_COPIES))
+                as_bytes = [hashes.tobytes() for hashes in sets]
+                yield pa.record_batch({"toxic": batch["toxic"][part], "bands": bands, "hashes": as_bytes})
+
+    # A fixed order of the examples makes the fit repeatable to the last digit.
+    packed = texts.orderBy("order").mapInArrow(pack, "toxic boolean, bands array<bigint>, hashes binary")
+    toxic, bands = [], []
+    for row in packed.toLocalIterator():
+        hashes = np.frombuffer(row.hashes, np.int32)
+        examples.append(np.searchsorted(terms, hashes[np.isin(hashes, terms, assume_unique=True)]))
+        toxic.append(row.toxic)
+        bands.append(np.array(row.bands))
+    labels = np.array(toxic, bool)
+    return labels, 1 / _count_near_copies(np.array(bands), labels)
+
+
+def _count_near_copies(bands: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each text, the size of the largest group that shares its label and one of its MinHash bands."""
+    copies = np.ones(len(labels))
+    for keys in bands.T:
+        _, groups, sizes = np.unique(keys ^ labels, return_inverse=True, return_counts=True)
+        copies = np.maximum(copies, sizes[groups])
+    return copies
+
+
 def _telling_terms(examples: DataFrame, config: ToxicityConfig) -> np.ndarray:
     n_all, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     occurrences = examples.select("toxic", F.explode("hashes").alias("term"))
@@ -107,7 +144,7 @@ def _telling_terms(examples: DataFrame, config: ToxicityConfig) -> np.ndarray:
     evidence = 2 * (with_term + without - _log_likelihood(F.lit(n_toxic), F.lit(n_all)))
     effect = _log_odds(F.col("toxic"), F.col("all")) - _log_odds(n_toxic - F.col("toxic"), n_all - F.col("all"))
     telling = counts.where((evidence >= config.min_evidence) & (F.exp(F.abs(effect)) >= config.min_odds_ratio))
-    return np.array([row.term for row in telling.orderBy(evidence.desc(), "term").take(config.max_terms)], np.int32)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _log_odds(toxic: Column, total: Column) -> Column:

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -17,6 +17,11 @@ def scores(table, model, texts):
     return [score for _, score in sorted(rows.collect())]
 
 
+def fit(table, cases):
+    docs = table("documents", [(at, text) for at, (text, _) in enumerate(cases)])
+    return fit_toxicity(docs, table("labels", [(at, 1, toxic) for at, (_, toxic) in enumerate(cases)]))
+
+
 def test_the_fast_sum_equals_the_sum_over_pairs():
     draw = np.random.default_rng(1)
     machine = FactorizationMachine(np.array(0.3), draw.normal(size=5), draw.normal(size=(3, 5)))
@@ -41,6 +46,29 @@ def test_pairs_are_learned_that_no_linear_model_can_express(table):
     assert verdicts(ToxicityConfig(rank=0)) != list(cases.values())
 
 
+def test_thousands_of_insults_are_all_learned(table):
+    # The insults are made up.
+    insults = ["".join(letters) for letters in product("bdfgkpz", repeat=4)]
+    rude = [(f"{prose(at, 3)} {insult}", 1) for at, insult in enumerate(insults * 9)]
+    model = fit(table, rude + [(prose(len(rude) + at, 4), 0) for at in range(len(rude))])
+    assert min(scores(table, model, insults)) >= 0.7
+    assert max(scores(table, model, [prose(10**6 + at, 4) for at in range(100)])) < 0.7
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_near_copies_that_hold_a_third_of_the_labels_count_about_once(table, label):
+    # The insults are made up, and so is the long text, of which each copy has one word replaced.
+    insults = ["".join(letters) for letters in product("bz", repeat=4)]
+    cases = [(f"{prose(at, 20)} {insult}", 1) for at, insult in enumerate(insults * 10)]
+    cases += [(prose(1_000 + at, 20), 0) for at in range(440)]
+    words = prose(2_000, 3_500).split()
+    copies = [(" ".join([*words[:at], f"edit{at}", *words[at + 1 :]]), label) for at in range(300)]
+    texts = [*insults, "", *(prose(3_000 + at, 20) for at in range(50))]
+    found = scores(table, fit(table, cases + copies), texts)
+    assert [score >= 0.7 for score in found] == [text in insults for text in texts]
+    assert found == pytest.approx(scores(table, fit(table, cases + copies[:1]), texts), abs=0.1)
+
+
 def test_held_out_accuracy_on_the_corpus(spark, larger_dir):
     scored = queries.toxicity_scores(spark, larger_dir).where("held_out")
     outcomes = scored.join(load_table(spark, larger_dir, "labels"), "doc_id").groupBy("toxic").avg("predicted")
