@@ -31,16 +31,13 @@ NEAR_COPIES = MinHashConfig(percent=80, samples=128, max_bands=16, miss_rate=0.1
 
 @dataclass(frozen=True)
 class ToxicityConfig:
-    """The fit sees a seeded sample of at most ``max_examples`` labels.
+    """The fit sees a seeded sample of at most ``max_examples`` labels, and every term of their texts.
 
-    A term's association with the label needs a G statistic of ``min_evidence``; 10.83 is significance at 0.001.
-    Among many examples even a trifling association is significant, so a term must also change the odds by
-    ``min_odds_ratio``, up or down. ``rank`` is the length of a term's factors; 0 gives a linear model.
+    ``rank`` is the length of a term's factors; 0 gives a linear model. ``l1`` restrains the terms' own
+    weights, and ``l2`` their factors.
     """
 
     max_examples: int = 50_000
-    min_evidence: float = 10.83
-    min_odds_ratio: float = 2.0
     rank: int = 4
     l1: float = 0.3
     l2: float = 3.0
@@ -80,7 +77,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
     # The limit matters only where different texts share a labelled id.
     last = distinct.select("order").orderBy("order").limit(config.max_examples).agg(F.max("order")).first()[0]
     texts = distinct.where(F.col("order") <= F.lit(last))
-    terms = _telling_terms(texts, config)
+    terms = np.sort(texts.select(F.explode("hashes").alias("term")).distinct().toArrow()["term"].to_numpy())
     with tempfile.TemporaryFile() as file:
         examples = StoredExamples(file, len(terms))
         toxic, shares = _gather(texts, terms, examples)
@@ -118,8 +115,7 @@ def _gather(texts: DataFrame, terms: np.ndarray, examples: StoredExamples) -> tu
     packed = texts.orderBy("order").mapInArrow(pack, "toxic boolean, bands array<bigint>, hashes binary")
     toxic, bands = [], []
     for row in packed.toLocalIterator():
-        hashes = np.frombuffer(row.hashes, np.int32)
-        examples.append(np.searchsorted(terms, hashes[np.isin(hashes, terms, assume_unique=True)]))
+        examples.append(np.searchsorted(terms, np.frombuffer(row.hashes, np.int32)))
         toxic.append(row.toxic)
         bands.append(np.array(row.bands))
     labels = np.array(toxic, bool)
@@ -135,27 +131,6 @@ def _count_near_copies(bands: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return copies
 
 
-def _telling_terms(examples: DataFrame, config: ToxicityConfig) -> np.ndarray:
-    n_all, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    occurrences = examples.select("toxic", F.explode("hashes").alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("all"), F.count_if("toxic").alias("toxic"))
-    with_term = _log_likelihood(F.col("toxic"), F.col("all"))
-    without = _log_likelihood(n_toxic - F.col("toxic"), n_all - F.col("all"))
-    evidence = 2 * (with_term + without - _log_likelihood(F.lit(n_toxic), F.lit(n_all)))
-    effect = _log_odds(F.col("toxic"), F.col("all")) - _log_odds(n_toxic - F.col("toxic"), n_all - F.col("all"))
-    telling = counts.where((evidence >= config.min_evidence) & (F.exp(F.abs(effect)) >= config.min_odds_ratio))
-    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
-
-
-def _log_odds(toxic: Column, total: Column) -> Column:
-    return F.log((toxic + 0.5) / (total - toxic + 0.5))
-
-
-def _log_likelihood(toxic: Column, total: Column) -> Column:
-    """Of so many toxic examples among ``total``, under their own rate."""
-    return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0.0) for count in (toxic, total - toxic))
-
-
 def _examples(hashes: pa.Array, terms: np.ndarray) -> Examples:
     features = pc.index_in(hashes.flatten(), value_set=pa.array(terms))
     rows = pc.list_parent_indices(hashes).filter(features.is_valid())

@@ -34,16 +34,28 @@ def test_the_fast_sum_equals_the_sum_over_pairs():
 
 def test_pairs_are_learned_that_no_linear_model_can_express(table):
     # The insults and groups are made up. Each insult offends one group only.
-    cases = {"blarg zorps": 1, "snerk quibs": 1, "blarg quibs": 0, "snerk zorps": 0, "hello": 0}
+    cases = {"blarg zorps": 1, "snerk quibs": 1, "blarg quibs": 0, "snerk zorps": 0}
     drawn = random.Random(1).choices(list(cases), k=1_000)
     docs = table("documents", [(at, f"{prose(at, 20)} {case}!") for at, case in enumerate(drawn)])
     labels = table("labels", [(at, 1, cases[case]) for at, case in enumerate(drawn)])
 
-    def verdicts(config):
-        return [int(score >= 0.7) for score in scores(table, fit_toxicity(docs, labels, config), cases)]
+    def verdicts(config, texts):
+        return {
+            text: int(score >= 0.7)
+            for text, score in zip(texts, scores(table, fit_toxicity(docs, labels, config), texts), strict=True)
+        }
 
-    assert verdicts(ToxicityConfig()) == list(cases.values())
-    assert verdicts(ToxicityConfig(rank=0)) != list(cases.values())
+    expected = cases | dict.fromkeys([None, "", "hello", prose(5_000, 20), prose(5_001, 500)], 0)
+    assert verdicts(ToxicityConfig(), expected) == expected
+    assert verdicts(ToxicityConfig(rank=0), cases) != cases
+
+
+def test_pairs_are_found_in_long_texts_beside_a_plain_insult(table):
+    # The insults and groups are made up. Texts with any one of them are toxic as often as all others.
+    cases = {"blarg zorps": 1, "snerk quibs": 1, "blarg quibs": 0, "snerk zorps": 0, "grunk": 1, "": 0}
+    model = fit(table, [(f"{prose(at, 300)} {case}", cases[case]) for at, case in enumerate(list(cases) * 200)])
+    found = scores(table, model, [f"{prose(5_000 + at, 300)} {case}" for at, case in enumerate(cases)])
+    assert [int(score >= 0.7) for score in found] == list(cases.values())
 
 
 def test_thousands_of_insults_are_all_learned(table):
