@@ -10,6 +10,7 @@ from tastetrail.session import cached
 from tastetrail.sources.csv import CsvExports, CsvLayout, parse_records
 from tastetrail.sources.tables import publish
 from tastetrail.sources.text import csv_inbox, log_inbox
+from tastetrail.sources.writing import unsorted_writes
 from tastetrail.traffic.parsing import REQUEST_COLUMNS, parse_lines
 
 
@@ -29,10 +30,12 @@ def load_access_log(spark: SparkSession, inbox: str, output: str) -> DataFrame:
 
     Rows are rebalanced by date before they are written. Otherwise every task would leave a tiny
     file for each date of its few late lines; and unlike a repartition, this splits a busy date.
+    It cannot split what one gzip file holds of a date, so the rows are written as they come, unsorted.
     """
     requests = parse_lines(log_inbox(spark, inbox).read()).select(REQUEST_COLUMNS)
     by_date = requests.withColumn("log_date", F.col("time").cast("date")).hint("rebalance", "log_date")
-    return publish(by_date, output, ["log_date"])
+    with unsorted_writes(spark):
+        return publish(by_date, output, ["log_date"])
 
 
 def load_csv(spark: SparkSession, inbox: str, output: str, layout: CsvLayout) -> CsvLoad:

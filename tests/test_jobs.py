@@ -26,6 +26,7 @@ from tastetrail.traffic.activity import field_coverage_by_date
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import log_line, write_lines
+from tests.usage import stages_of
 
 
 @pytest.fixture
@@ -56,6 +57,12 @@ def test_loading_keeps_every_log_line_under_its_date(spark, awkward_dir, gzip_lo
     assert leap_day.collect() == [(date(2024, 2, 29), 1, 1, 1, 1, 10)]
 
 
+def test_loading_writes_requests_without_holding_them_in_memory(spark, gzip_log, tmp_path):
+    stages = stages_of(spark, lambda: load_access_log(spark, gzip_log, tmp_path / "requests"))
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_csv_rerun_replaces_the_table_and_the_quarantine(spark, tmp_path):
     write_lines(tmp_path / "inbox/a.csv", [RATINGS_CSV.header, "1,2,3.5,4", "1;2;4;5"])
     loaded = load_csv(spark, tmp_path / "inbox", tmp_path / "out", RATINGS_CSV)

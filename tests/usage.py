@@ -27,7 +27,9 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    # A long session forgets the stages that it skipped.
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(core.statusStore().lastStageAttempt, known)
     return [stage for stage in stages if stage.numCompleteTasks()]
 
 
