@@ -1,9 +1,16 @@
 """The ratings job's use of disk."""
 
+from itertools import pairwise
+
+from tastetrail import session
 from tastetrail.jobs.ratings_study import run_ratings_study
-from tastetrail.models.als import AlsConfig
-from tastetrail.sources.csv import MOVIES_CSV, RATINGS_CSV, write_csv
-from tests.usage import random_ratings, stages_of
+from tastetrail.models import blocks
+from tastetrail.models.als import AlsConfig, TrainingSet
+from tastetrail.models.study import Study
+from tastetrail.sources import csv
+from tastetrail.sources.csv import MOVIES_CSV, RATINGS_CSV, read_csv, write_csv
+from tests.compare import assert_same_rows
+from tests.usage import added_bytes, checkpoint_files, random_ratings, stages_of
 
 
 def test_no_step_of_the_job_shuffles_more_than_twice_its_largest_model(spark, no_broadcast, tmp_path):
@@ -13,3 +20,45 @@ def test_no_step_of_the_job_shuffles_more_than_twice_its_largest_model(spark, no
     configs = {"narrow": AlsConfig(rank=2, max_iter=1), "wide": AlsConfig(rank=200, max_iter=1)}
     stages = stages_of(spark, lambda: run_ratings_study(spark, ratings, movies, output, configs=configs))
     assert max(stage.shuffleWriteBytes() for stage in stages) < 2 * 600 * 200 * 4
+
+
+def test_the_blocks_of_a_group_share_one_copy_of_the_vectors(spark):
+    train = TrainingSet(random_ratings(spark, 40_000, 1000, 100), user_blocks=4, movie_blocks=4)
+    stages = stages_of(spark, lambda: train.fit(AlsConfig(rank=100, max_iter=2)))
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 1.5 * 1000 * 100 * 4
+
+
+def test_grouping_blocks_changes_neither_vectors_nor_errors(spark, monkeypatch):
+    def results(blocks_per_group):
+        monkeypatch.setattr(blocks, "MAX_BLOCKS_PER_GROUP", blocks_per_group)
+        configs = {"small": AlsConfig(rank=3, max_iter=2)}
+        study = Study(random_ratings(spark, 600, 90, 40), configs, [50], user_blocks=5, movie_blocks=3)
+        return sorted(study.models["small", 50].users.collect()), study.errors().collect()
+
+    (vectors, errors), (expected_vectors, expected_errors) = results(2), results(1)
+    assert vectors == expected_vectors
+    assert_same_rows(errors, expected_errors)
+
+
+def test_a_rating_is_kept_by_user_and_by_movie_in_under_six_bytes(spark):
+    before = checkpoint_files(spark)
+    train = TrainingSet(random_ratings(spark, 100_000, 1000, 500))
+    assert added_bytes(before, checkpoint_files(spark)) < 6 * train.n_ratings
+
+
+def test_large_shuffles_of_ratings_take_turns(spark, monkeypatch):
+    monkeypatch.setattr(session, "LARGE_STEP_BYTES", 1, raising=False)
+    stages = stages_of(spark, lambda: TrainingSet(random_ratings(spark, 200_000, 1000, 500)))
+    written = sorted(each.submissionTime().get().getTime() for each in stages if each.shuffleWriteRecords() == 200_000)
+    read = sorted(each.completionTime().get().getTime() for each in stages if each.shuffleReadRecords() == 200_000)
+    times = [time for lifetime in zip(written, read, strict=True) for time in lifetime]
+    assert len(times) == 4
+    assert all(earlier <= later for earlier, later in pairwise(times))
+
+
+def test_compressed_exports_are_cut_into_files_and_read_back_unchanged(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv, "MAX_ROWS_PER_COMPRESSED_FILE", 400)
+    ratings, folder = random_ratings(spark, 1000, 50, 20).coalesce(1), tmp_path / "ratings"
+    write_csv(ratings, str(folder), RATINGS_CSV, "gzip")
+    assert len(list(folder.glob("part-*.csv.gz"))) == 3
+    assert_same_rows(read_csv(spark, str(folder), RATINGS_CSV), ratings)
