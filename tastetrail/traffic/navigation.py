visit_navigation: shuffle most hosts' requests only once

Symptom: visit_navigation wrote and read 606 MB of shuffle for a log of 0.08 GB.
Evidence: Every request was shuffled to count repeats (172 MB, 4.00 to 3.95 million rows), again by host and half hour (177 MB), and the ends of each half hour a third time by host (91 MB). Only very busy hosts need those steps.
Fix: Hosts that fit a task are put in order with one shuffle by host, while busy hosts and their repeated lines keep the route that spreads them out. The join for the shares no longer carries the path twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 814 -> 627 s, shuffle 5.48 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 3480 -> 2581 s, shuffle 33.45 -> 15.04 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.63 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 714 -> 574 s, shuffle 5.48 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -7,41 +7,34 @@ from tastetrail.functions.logs import request_path
 from tastetrail.functions.measures import percent
 from tastetrail.functions.times import wall_clock_seconds
 from tastetrail.operators.frames import compute_once, union_all, where_present
-from tastetrail.operators.joins import lookup
-from tastetrail.session import checkpoint
+from tastetrail.operators.joins import SIGHTINGS_PER_HOT_KEY, lookup
+from tastetrail.session import checkpoint, shuffle_partitions
 from tastetrail.traffic.activity import SESSION_GAP_SECONDS
 from tastetrail.traffic.parsing import dated, request_count, with_host
 
+AS_MOVE = "AS (from_path, to_path, n_moves)"
+
 
 def visit_moves(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """How often visits go from one path to the next, and ``pct``, the share of all moves from the first.
 
     A visit starts from and ends in the null path. Requests in the same second are ordered by path. They
-    are put in order per slot of ``gap_seconds``, and only each slot's two ends meet per host.
+    are shuffled once, by host; only hosts that are too busy to share a task are taken apart first.
     """
-    steps = _with_path(with_host(requests)).groupBy("host", wall_clock_seconds(F.col("time")).alias("second"), "path")
-    steps = steps.agg(request_count(requests))
-    in_slot = Window.partitionBy("host", F.floor(F.col("second") / gap_seconds)).orderBy("second", "path")
-    beside = {"before": F.lag("path").over(in_slot), "after": F.lead("path").over(in_slot)}
-    steps = checkpoint(steps.withColumns(beside))
-
-    def neighbour(offset: int) -> Column:
-        """The path at the near end of the host's slot before or after, if it belongs to the same visit."""
-        other = F.lead(F.struct("second", "path"), offset).over(Window.partitionBy("host").orderBy("second", "path"))
-        return F.when(F.abs(other.second - F.col("second")) <= gap_seconds, other.path)
-
-    ends = steps.where("before IS NULL OR after IS NULL").withColumns({"last": neighbour(-1), "next": neighbour(1)})
-    move = "AS (from_path, to_path, n_moves)"
-    inner = steps.selectExpr(f"stack(2, path, path, requests - 1, path, after, bigint(after IS NOT NULL)) {move}")
-    outer = ends.selectExpr(
-        f"stack(2, path, next, bigint(after IS NULL), NULL, path, bigint(before IS NULL AND last IS NULL)) {move}"
-    )
-    moves = union_all([inner, outer]).where("n_moves > 0").groupBy("from_path", "to_path")
+    second = wall_clock_seconds(F.col("time")).alias("second")
+    weight = (F.col("requests") if "requests" in requests.columns else F.lit(1)).alias("requests")
+    steps = checkpoint(_with_path(with_host(requests)).select("host", second, "path", weight))
+    # A task both sorts its hosts' requests and counts their moves, so it gets half the usual share.
+    partitions = 2 * shuffle_partitions(requests.sparkSession)
+    is_busy = F.col("host").isin(_busy_hosts(steps, partitions))
+    quiet = _moves_by_host(steps.where(~is_busy).repartition(partitions, "host"), gap_seconds)
+    busy = _moves_by_slot(steps.where(is_busy), gap_seconds)
+    moves = union_all([quiet, busy]).where("n_moves > 0").groupBy("from_path", "to_path")
     # No path holds a space, so one can stand for the null path in a join.
-    origin = F.coalesce("from_path", F.lit(" "))
-    moves = checkpoint(moves.agg(F.sum("n_moves").alias("n_moves")).withColumn("origin", origin))
-    shared = lookup(moves, moves.groupBy("origin").agg(F.sum("n_moves").alias("all_moves")), "origin")
-    return shared.select("from_path", "to_path", "n_moves", percent("n_moves", "all_moves").alias("pct"))
+    moves = checkpoint(moves.agg(F.sum("n_moves").alias("n_moves")).fillna(" ", "from_path"))
+    shared = lookup(moves, moves.groupBy("from_path").agg(F.sum("n_moves").alias("all_moves")), "from_path")
+    from_path = F.nullif("from_path", F.lit(" ")).alias("from_path")
+    return shared.select(from_path, "to_path", "n_moves", percent("n_moves", "all_moves").alias("pct"))
 
 
 def path_failures(requests: DataFrame) -> DataFrame:
@@ -66,6 +59,49 @@ def path_failures(requests: DataFrame) -> DataFrame:
     return paths.where(F.col("failures") > 0)
 
 
+def _busy_hosts(steps: DataFrame, partitions: int) -> list[str]:
+    """Spot the hosts that would fill half a partition, so at most two for each. A miss costs balance, never rows."""
+    fraction = min(1.0, 2 * partitions * SIGHTINGS_PER_HOT_KEY / max(1, steps.count()))
+    sightings = steps.select("host").sample(fraction, seed=0).groupBy("host").count()
+    return [row.host for row in sightings.where(F.col("count") >= SIGHTINGS_PER_HOT_KEY).collect()]
+
+
+def _moves_by_host(steps: DataFrame, gap_seconds: int) -> DataFrame:
+    """The moves of hosts whose steps one task can put in order."""
+    return _with_neighbours(steps, gap_seconds).selectExpr(
+        f"stack(3, path, path, bigint(requests - 1), path, next, 1L, NULL, path, bigint(last IS NULL)) {AS_MOVE}"
+    )
+
+
+def _moves_by_slot(steps: DataFrame, gap_seconds: int) -> DataFrame:
+    """The moves of hosts with any number of steps.
+
+    Repeats are counted first. Steps are put in order per slot of ``gap_seconds``, and only each slot's
+    two ends meet per host.
+    """
+    steps = steps.groupBy("host", "second", "path").agg(request_count(steps))
+    in_slot = Window.partitionBy("host", F.floor(F.col("second") / gap_seconds)).orderBy("second", "path")
+    beside = {"before": F.lag("path").over(in_slot), "after": F.lead("path").over(in_slot)}
+    steps = checkpoint(steps.withColumns(beside))
+    ends = _with_neighbours(steps.where("before IS NULL OR after IS NULL"), gap_seconds)
+    inner = steps.selectExpr(f"stack(2, path, path, requests - 1, path, after, bigint(after IS NOT NULL)) {AS_MOVE}")
+    outer = ends.selectExpr(
+        f"stack(2, path, next, bigint(after IS NULL), NULL, path, bigint(before IS NULL AND last IS NULL)) {AS_MOVE}"
+    )
+    return union_all([inner, outer])
+
+
+def _with_neighbours(steps: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``last`` and ``next``: the path of the host's step before and after, if it belongs to the same visit."""
+    in_order = Window.partitionBy("host").orderBy("second", "path")
+
+    def neighbour(offset: int) -> Column:
+        second, path = (F.lead(name, offset).over(in_order) for name in ("second", "path"))
+        return F.when(F.abs(second - F.col("second")) <= gap_seconds, path)
+
+    return steps.withColumns({"last": neighbour(-1), "next": neighbour(1)})
+
+
 def _with_path(requests: DataFrame) -> DataFrame:
     """The requests that have a time and a ``path``."""
     return where_present(dated(requests).withColumn("path", request_path(F.col("request"))), "path")

@@ -33,6 +33,15 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     return [stage for stage in stages if stage.numCompleteTasks()]
 
 
+def most_rows_in_a_task(spark: SparkSession, stages: list) -> int:
+    """The most rows that one task of these stages read from shuffles."""
+    store, rows = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        rows += [tasks.apply(at).taskMetrics().get().shuffleReadMetrics().recordsRead() for at in range(tasks.size())]
+    return max(rows)
+
+
 def shuffle_files(spark: SparkSession) -> dict[Path, int]:
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {path: size for folder in folders for path, size in _sizes(folder, "shuffle_*.data").items()}
