co_liked_movies: shuffle lists of likes instead of pairs

Symptom: co_liked_movies wrote 242 MB of shuffle and read 249 MB for 13 MB of ratings.
Evidence: 210 MB were 23.5 million partial counts of movie pairs. Work was dealt out by user, so the same pair turned up in many tasks and little could be added up before the shuffle.
Fix: Movies are divided into blocks, whose number follows the shuffle partitions, and each user's likes go to one task per two blocks. That task counts and scores its pairs to the end. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 516 -> 298 s, shuffle 3.04 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 206 -> 108 MB; at 6 GB of input CPU 1738 -> 752 s, shuffle 11.28 -> 9.12 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 554 -> 470 MB; with hot keys, at 1 GB of input CPU 390 -> 283 s, shuffle 1.84 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 172 -> 108 MB.

@@ -1,5 +1,7 @@
 """Lists of related movies, from a model's vectors or from shared fans."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,26 +30,50 @@ def similar_movies(movie_vectors: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
 
 
 def co_liked_movies(ratings: DataFrame, n: int = LIST_LENGTH, likes_per_chunk: int = LIKES_PER_CHUNK) -> DataFrame:
-    """For each movie, the ``n`` others with the highest ``overlap``: fans of both, over fans of either.
-
-    A user's likes are cut into chunks, and each two chunks are paired up in a task of their own. So one
-    who likes the whole catalogue keeps the whole cluster busy. Pairs are counted before they are shuffled.
-    """
+    """For each movie, the ``n`` others with the highest ``overlap``: fans of both, over fans of either."""
     fans = checkpoint(ratings.where(has_ids() & is_liked()).select("user_id", "item_id").distinct())
-    chunk = F.floor((F.row_number().over(Window.partitionBy("user_id").orderBy("item_id")) - 1) / likes_per_chunk)
-    chunks = fans.withColumn("chunk", chunk).groupBy("user_id", "chunk").agg(F.collect_list("item_id").alias("items"))
-    meetings = chunks.join(chunks.toDF("user_id", "later", "others"), "user_id").where("chunk <= later")
-    pairs = (
-        meetings.repartition(shuffle_partitions(ratings.sparkSession), "user_id", "chunk", "later")
-        .select(F.explode("items").alias("low"), "others")
-        .select("low", F.explode("others").alias("high"))
-        .where("low < high")
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("n_both"))
-        .selectExpr("stack(2, low, high, high, low) AS (item_id, other_id)", "n_both")
-    )
+    pairs = _common_fans(fans, likes_per_chunk)
     sizes = broadcast_if_small(checkpoint(fans.groupBy("item_id").count()))
     sized = pairs.join(sizes.toDF("other_id", "other_fans"), "other_id").join(sizes.toDF("item_id", "fans"), "item_id")
-    scored = sized.withColumn("overlap", F.expr("n_both / (fans + other_fans - n_both)"))
+    scored = sized.selectExpr(
+        "stack(2, item_id, other_id, other_id, item_id) AS (item_id, other_id)",
+        "n_both",
+        "n_both / (fans + other_fans - n_both) AS overlap",
+    )
     best = top_k(scored, n, [F.desc("overlap"), "other_id"], ["item_id"])
     return best.select("item_id", "pos", "other_id", "n_both", "overlap")
+
+
+def _common_fans(fans: DataFrame, likes_per_chunk: int) -> DataFrame:
+    """``n_both`` for every two movies with a common fan, in one of their two orders.
+
+    Movies are divided into blocks, and each two blocks make a tile. A tile's task gets every user's likes
+    in its blocks and counts its pairs to the end, so lists of likes are shuffled and pairs are not. One
+    who likes the whole catalogue is spread over all tiles, and a hit over as many as there are blocks.
+    """
+    partitions = shuffle_partitions(fans.sparkSession)
+    # A task both counts and ranks its pairs, so there are two tiles for each of the usual partitions.
+    n_blocks = math.ceil(2 * math.sqrt(partitions))
+    n_tiles = n_blocks * (n_blocks + 1) // 2
+    position = F.row_number().over(Window.partitionBy("user_id", "block").orderBy("item_id"))
+    chunks = (
+        fans.withColumn("block", F.pmod(F.hash("item_id"), F.lit(n_blocks)))
+        .withColumn("chunk", F.floor((position - 1) / likes_per_chunk))
+        .groupBy("user_id", "block", "chunk")
+        .agg(F.collect_list("item_id").alias("items"))
+        # Chunks multiply on their way to the tiles, so their partitions must not be merged for being small.
+        .repartition(partitions, "user_id")
+    )
+    meetings = chunks.join(chunks.toDF("user_id", "other_block", "other_chunk", "others"), "user_id")
+    tile = F.expr("int(other_block * (other_block + 1) DIV 2 + block)").alias("tile")
+    return (
+        meetings.where("block < other_block OR (block = other_block AND chunk <= other_chunk)")
+        .select(tile, F.expr("block < other_block").alias("blocks_differ"), "items", "others")
+        .repartitionById(n_tiles, "tile")
+        .withColumn("item_id", F.explode("items"))
+        .withColumn("other_id", F.explode("others"))
+        .where("blocks_differ OR item_id < other_id")
+        .groupBy("tile", "item_id", "other_id")
+        .agg(F.count("*").alias("n_both"))
+        .drop("tile")
+    )
