@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tastetrail.operators.frames import small_frame
 from tastetrail.operators.joins import broadcast_if_small, fits_broadcast
+from tastetrail.session import checkpoint
 from tastetrail.sources.filesystem import Folder
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -245,9 +246,10 @@ class DatedTable(StoredTable):
         super().__init__(spark, path, schema)
         self._dated_by, self._key, self._combine = dated_by, key, combine
 
-    def read(self, since: str = "") -> DataFrame:
-        """The current rows, or only those from an ISO date onwards."""
-        return self._scan([folder for folder in self._head().folders if _date_of(folder) >= since])
+    def read(self, since: str = "", without: Collection[str] = ()) -> DataFrame:
+        """The current rows, or only those from an ISO date onwards, leaving out the dates in ``without``."""
+        later = [folder for folder in self._head().folders if _date_of(folder) >= since]
+        return self._scan([folder for folder in later if _date_of(folder) not in without])
 
     def dates_of(self, rows: DataFrame) -> set[str]:
         """The ISO dates under which rows belong."""
@@ -274,9 +276,15 @@ class DatedTable(StoredTable):
         dates = self.dates_of(rows) if dates is None else dates
         touched = [folder for folder in head.folders if _date_of(folder) in dates]
         kept = [folder for folder in head.folders if _date_of(folder) not in dates]
-        stored, changed = self._scan(touched), broadcast_if_small(rows.select(self._key).distinct())
-        updated = self._combine(stored.join(changed, self._key, "left_semi").unionByName(rows))
-        merged = updated.unionByName(stored.join(changed, self._key, "left_anti"))
+        stored, key = self._scan(touched), F.col(self._key)
+        changed = rows.where(key.isNotNull()).select(key.alias("_changed")).distinct()
+        # Without stored rows Spark drops both joins, and the keys are never computed.
+        if touched:
+            changed = broadcast_if_small(checkpoint(changed))
+        # Plain equality would add a null filter to one join only, and the two could not share a scan and shuffle.
+        has_changed = key.eqNullSafe(F.col("_changed"))
+        updated = self._combine(stored.join(changed, has_changed, "left_semi").unionByName(rows))
+        merged = updated.unionByName(stored.join(changed, has_changed, "left_anti"))
         # Rebalancing packs quiet dates into few files and splits a busy date over many tasks.
         folder = self._write(merged.withColumn("date", self._date()).hint("rebalance", "date"), ["date"])
         written = [f"{folder}/{name}" for name in self._root.names(folder)]

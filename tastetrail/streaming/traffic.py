@@ -145,4 +145,5 @@ class HostSessions(MergingStreamJob):
         if not near:
             return set()
         runs_through = F.arrays_overlap(iso_dates(F.col("start_time"), F.col("end_time")), F.lit(near))
-        return {*near, *self.sessions.dates_of(self.sessions.read(since=min(near)).where(runs_through))}
+        others = self.sessions.read(since=min(near), without=near)
+        return {*near, *self.sessions.dates_of(others.where(runs_through))}

@@ -169,3 +169,13 @@ def test_a_dated_table_leaves_other_dates_files_alone(spark, tmp_path):
     assert untouched in table.current_folders()
     assert_same_rows(table.read(), [(first, 1), (second, 6)])
     assert_same_rows(table.read(since="2024-03-02"), [(second, 6)])
+
+
+def test_a_dated_table_passes_stored_rows_with_a_null_key_through(spark, tmp_path):
+    day, schema = date(2024, 3, 1), "key string, day date, n bigint"
+    table = DatedTable(
+        spark, tmp_path, schema, "day", "key", lambda rows: rows.groupBy("key", "day").sum().toDF("key", "day", "n")
+    )
+    table.merge(small_frame(spark, [(None, day, 1), ("", day, 1), ("a", day, 1)], schema))
+    table.merge(small_frame(spark, [(None, day, 5), ("", day, 5), ("", day, 5)], schema))
+    assert_same_rows(table.read(), [(None, day, 1), (None, day, 5), ("", day, 11), ("a", day, 1)])

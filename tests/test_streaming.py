@@ -23,6 +23,7 @@ from tests import brute_force
 from tests.brute_force import USER
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import log_line, write_lines, write_parquet
+from tests.usage import stages_of
 
 
 @pytest.fixture
@@ -112,6 +113,28 @@ def test_a_late_line_joins_sessions_that_end_days_apart(spark, tmp_path):
     assert job.result().collect() == [("h", datetime(2024, 3, 1, 23, 40), datetime(2024, 3, 4, 23, 50), 146)]
 
 
+@pytest.mark.parametrize(("broadcast_limit", "scans"), [("-1", 1), ("10m", 2)])
+def test_a_batch_scans_stored_sessions_only_to_merge_them(spark, tmp_path, set_conf, broadcast_limit, scans):
+    def batch(hosts):
+        return small_frame(spark, [(log_line(f"h{host}"), "made-up.gz") for host in hosts], SCHEMAS["access_log"])
+
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    job, n_stored = HostSessions(spark, tmp_path), 1000
+    job.merge_batch(batch(range(n_stored)), 0)
+    stages = stages_of(spark, lambda: job.merge_batch(batch([0, n_stored]), 1))
+    assert sum(stage.inputRecords() for stage in stages) < (scans + 0.5) * n_stored
+    assert_same_rows(job.result().groupBy("requests").count(), [(1, n_stored), (2, 1)])
+
+
+def test_sessions_count_repeated_lines_and_skip_unreadable_ones(spark, tmp_path, no_broadcast):
+    job, unreadable = HostSessions(spark, tmp_path), [None, "", log_line(""), log_line("h", "no time")]
+    batches = [[log_line("h"), log_line("H"), *unreadable], [], unreadable, [log_line("h")] * 2]
+    for batch_id, lines in enumerate(batches):
+        job.merge_batch(small_frame(spark, [(line, "made-up.gz") for line in lines], SCHEMAS["access_log"]), batch_id)
+    at = datetime(2024, 3, 5, 10)
+    assert_same_rows(job.result(), [("h", at, at, 3), ("H", at, at, 1)])
+
+
 def test_latest_ratings(feed, data):
     expected = f"""
         SELECT user_id, item_id, first(rating ORDER BY ts DESC NULLS LAST, rating DESC), max(ts), count(*)
